@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from churnguard.functions.binning import assign_bin, equal_width_edges
 from churnguard.functions.parsing import valid_number
+from churnguard.workspace import materialize
 
 DRIFT_THRESHOLD = 0.1
 
@@ -79,6 +80,7 @@ def psi_bins(
     eps: float = 1e-4,
     new_value: str | Column | None = None,
     base_grouped: bool = False,
+    materialize_samples: bool = False,
 ) -> DataFrame:
     """Per (group and) bin: bin, n_base, share_base, n_new, share_new, psi.
 
@@ -86,16 +88,26 @@ def psi_bins(
     at eps when exactly 0 and are null when their sample is empty. With
     base_grouped, the baseline is split by the same `by` columns; otherwise the
     whole baseline is compared with each group of the new sample.
+    materialize_samples computes each sample's values once (for samples that
+    come from expensive plans, such as model scores).
     """
     by = list(by)
     b = _values(base, value, by if base_grouped else ())
     n = _values(new, new_value if new_value is not None else value, by)
+    if materialize_samples:
+        b, n = materialize(b), materialize(n)
+    if not by:
+        return _psi_bins_single(b, n, num_bins, eps)
     ranges = pooled_ranges(b, n, by, num_bins, eps, base_grouped)
     base_hist = _histogram(b, ranges, by, by if base_grouped else (), num_bins, "_hb")
     new_hist = _histogram(n, ranges, by, by, num_bins, "_hn")
     bins = new.sparkSession.range(1, num_bins + 1).select(F.col("id").cast("int").alias("bin"))
     grid = ranges.select(*by, F.col("n_base").alias("_tb"), F.col("n_new").alias("_tn")).crossJoin(bins)
     t = grid.join(base_hist, by + ["bin"], "left").join(new_hist, by + ["bin"], "left")
+    return _shares(t, by, num_bins, eps)
+
+
+def _shares(t: DataFrame, by: Sequence[str], num_bins: int, eps: float) -> DataFrame:
     nb = F.coalesce(F.col("_hb"), F.lit(0)).cast("bigint")
     nn = F.coalesce(F.col("_hn"), F.lit(0)).cast("bigint")
     sb = _floor_zero(F.try_divide(nb.cast("double"), F.col("_tb").cast("double")), eps)
@@ -105,6 +117,34 @@ def psi_bins(
     return t.withColumn("psi", psi)
 
 
+def _psi_bins_single(b: DataFrame, n: DataFrame, num_bins: int, eps: float) -> DataFrame:
+    """Ungrouped PSI from one tagged union: one aggregate for the range, one for the bins."""
+    s = b.select(F.lit(True).alias("_is_base"), "_x").unionByName(n.select(F.lit(False).alias("_is_base"), "_x"))
+    r = s.agg(
+        F.min("_x").alias("lo"),
+        F.max("_x").alias("hi"),
+        F.count_if(F.col("_is_base")).alias("_tb"),
+        F.count_if(~F.col("_is_base")).alias("_tn"),
+    )
+    edges = equal_width_edges(F.col("lo"), F.col("hi"), num_bins, eps)
+    r = r.select("_tb", "_tn", *[edges[i].alias(f"_e{i}") for i in range(1, num_bins)])
+    inner = [F.col(f"_e{i}") for i in range(1, num_bins)]
+    hist = (
+        s.crossJoin(F.broadcast(r))
+        .groupBy(assign_bin(F.col("_x"), inner).alias("bin"))
+        .agg(
+            F.count_if(F.col("_is_base")).alias("_hb"),
+            F.count_if(~F.col("_is_base")).alias("_hn"),
+            F.first("_tb").alias("_tb"),
+            F.first("_tn").alias("_tn"),
+        )
+    )
+    bins = b.sparkSession.range(1, num_bins + 1).select(F.col("id").cast("int").alias("bin"))
+    totals = r.select("_tb", "_tn")
+    t = bins.crossJoin(totals).join(hist.drop("_tb", "_tn"), "bin", "left")
+    return _shares(t, [], num_bins, eps)
+
+
 def drift_gate(psi: Column, threshold: float = DRIFT_THRESHOLD) -> Column:
     """True when PSI is strictly above the threshold; false when it is null."""
     return F.coalesce(psi > F.lit(threshold), F.lit(False))
@@ -120,13 +160,14 @@ def psi_report(
     threshold: float = DRIFT_THRESHOLD,
     new_value: str | Column | None = None,
     base_grouped: bool = False,
+    materialize_samples: bool = False,
 ) -> DataFrame:
     """Per group (or one row): n_base, n_new, psi and drifted = psi > threshold.
 
     psi is 0 when all values are equal and null when a sample is empty.
     """
     by = list(by)
-    table = psi_bins(base, new, value, by, num_bins, eps, new_value, base_grouped)
+    table = psi_bins(base, new, value, by, num_bins, eps, new_value, base_grouped, materialize_samples)
     return psi_summary(table, by, threshold)
 
 

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from churnguard import presets
 from churnguard.functions.draws import uniform
 from churnguard.functions.parsing import nan_to_null
-from churnguard.operators.prepare import category_domain, coerce_numeric, mean_row, string_columns
-from churnguard.workspace import ensure_checkpoint_dir
+from churnguard.operators.prepare import coerce_numeric, dense_positions, long_values, mean_row, string_columns
+from churnguard.workspace import materialize
 
 DRIFT_CHANCE = 0.3
 BIAS = 0.0
-# Domains up to this many values are broadcast for the redraw join.
-BROADCAST_DOMAIN_LIMIT = 200_000
+# Domains up to this many values are broadcast as arrays for the redraw.
+ARRAY_DOMAIN_LIMIT = 100_000
 
 
 def _noise(key: str, column: str, bias: float, seed: int):
@@ -71,27 +71,49 @@ def perturb_categorical(
     """A picked cell, null included, becomes the domain value at position
     floor(u * k), k the number of distinct non-null values of the column; it may
     keep its value. Null is never drawn. The domain is fitted on df unless given.
+
+    Domains of up to ARRAY_DOMAIN_LIMIT values are gathered into one broadcast
+    row of position-ordered arrays and looked up by index in a single
+    projection; a larger domain (an identifier, say) is joined on position.
     """
     columns = list(columns)
     if not columns:
         return df
     if domain is None:
-        domain = category_domain(df, columns)
-    ensure_checkpoint_dir(df.sparkSession)
-    domain = domain.checkpoint()
-    sizes = {r["column"]: r["k"] for r in domain.groupBy("column").agg(F.max("size").alias("k")).collect()}
+        values = materialize(long_values(df, columns).where(F.col("value").isNotNull()))
+        sizes = {r["column"]: r["k"] for r in values.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect()}
+        domain = dense_positions(values, size=sum(sizes.values()))
+    else:
+        sizes = {r["column"]: r["k"] for r in domain.groupBy("column").agg(F.max("size").alias("k")).collect()}
+    small = [c for c in columns if 0 < sizes.get(c, 0) <= ARRAY_DOMAIN_LIMIT]
+    large = [c for c in columns if sizes.get(c, 0) > ARRAY_DOMAIN_LIMIT]
+    if large:
+        domain = materialize(domain)
+
+    def target(i: int, c: str):
+        draw = F.floor(uniform(key, f"{c}:choice", seed) * F.lit(sizes[c])).cast("int")
+        return F.when(_picked(key, c, chance, seed), draw)
+
     out = df
-    for i, c in enumerate(columns):
-        k = sizes.get(c, 0)
-        if k == 0:
-            continue
+    if small:
+        arrays = domain.agg(*[
+            F.transform(
+                F.array_sort(F.collect_list(F.when(F.col("column") == F.lit(c), F.struct("position", "value")))),
+                lambda e: e["value"],
+            ).alias(f"_dom{i}")
+            for i, c in enumerate(small)
+        ])
+        out = out.crossJoin(F.broadcast(arrays))
+        repl = {}
+        for i, c in enumerate(small):
+            pos = target(i, c)
+            repl[c] = F.when(pos.isNotNull(), F.element_at(F.col(f"_dom{i}"), pos + 1)).otherwise(F.col(c))
+        out = out.withColumns(repl).drop(*[f"_dom{i}" for i in range(len(small))])
+    for i, c in enumerate(large):
         pos, val = f"_pos{i}", f"_val{i}"
-        picked = _picked(key, c, chance, seed)
-        out = out.withColumn(pos, F.when(picked, F.floor(uniform(key, f"{c}:choice", seed) * F.lit(k)).cast("int")))
         d = domain.where(F.col("column") == F.lit(c)).select(F.col("position").alias(pos), F.col("value").alias(val))
-        if k <= BROADCAST_DOMAIN_LIMIT:
-            d = F.broadcast(d)
-        out = out.join(d, pos, "left").withColumn(c, F.when(F.col(pos).isNotNull(), F.col(val)).otherwise(F.col(c))).drop(pos, val)
+        out = out.withColumn(pos, target(i, c)).join(d, pos, "left")
+        out = out.withColumn(c, F.when(F.col(pos).isNotNull(), F.col(val)).otherwise(F.col(c))).drop(pos, val)
     return out.select(*df.columns)
 
 

@@ -77,9 +77,19 @@ def model_state(
     return weights.join(maps, ["model_name", "version"], "left")
 
 
-def state_size_ok(codes: DataFrame, limit: int = MAX_STATE_CODES) -> DataFrame:
-    """Versions whose dictionary is too large to broadcast (empty when all fit)."""
-    return codes.groupBy("model_name", "version").count().where(F.col("count") > limit)
+def load_state(state: DataFrame, limit: int = MAX_STATE_CODES) -> DataFrame:
+    """Load model states into a local table, as a fitted model lives with the driver.
+
+    A state holds weights and dictionaries only, so it is small; a version
+    whose dictionary has more than `limit` entries is refused rather than
+    loaded. The result costs nothing to broadcast again in later plans.
+    """
+    rows = state.collect()
+    for r in rows:
+        n = sum(len(r[c] or {}) for c in state.columns if c.startswith("_map_"))
+        if n > limit:
+            raise ValueError(f"model {r['model_name']} v{r['version']} has {n} codes, over the limit of {limit}")
+    return state.sparkSession.createDataFrame(rows, state.schema)
 
 
 def latest_version(versions: DataFrame, model_name: str = presets.MODEL_NAME) -> DataFrame:

@@ -33,7 +33,9 @@ def exact_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int = 42,
     per draw bucket (a small aggregate), the bucket where the running count
     crosses the cut is found on that aggregate, and only that bucket's rows are
     ranked. Rows in earlier buckets are test, in later buckets train. No global
-    sort of the table and no single-partition exchange of its rows take place.
+    sort of the table and no single-partition exchange of its rows take place;
+    the bucket counts (at most 2^16 rows) are the only thing ordered as a whole,
+    and the cut (one bucket number and a count) is computed once, eagerly.
     The key must be unique for the result to be repeatable.
     """
     shift = 32 - BUCKET_BITS
@@ -47,20 +49,21 @@ def exact_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int = 42,
         F.sum("_n").over(Window.partitionBy()).alias("_total"),
     ).withColumn("_k", F.ceil(F.lit(test_size) * F.col("_total")))
     cut = running.where(F.col("_cum") >= F.col("_k")).agg(
-        F.min_by(F.struct(F.col("_b").alias("_cut_b"), (F.col("_k") - F.col("_cum") + F.col("_n")).alias("_need")), F.col("_b")).alias("_cut")
-    ).select("_cut._cut_b", "_cut._need")
-
-    joined = keyed.crossJoin(F.broadcast(cut))
-    clear = joined.where(F.col("_cut_b").isNull() | (F.col("_b") != F.col("_cut_b"))).withColumn(
-        "side", F.when(F.col("_b") < F.col("_cut_b"), "test").otherwise("train")
+        F.min_by(F.struct(F.col("_b").alias("b"), (F.col("_k") - F.col("_cum") + F.col("_n")).alias("need")), F.col("_b")).alias("cut")
+    ).first()["cut"]
+    if cut is None:
+        return df.withColumn("side", F.lit("train"))
+    cut_b, need = cut["b"], cut["need"]
+    clear = keyed.where(F.col("_b") != F.lit(cut_b)).withColumn(
+        "side", F.when(F.col("_b") < F.lit(cut_b), "test").otherwise("train")
     )
     edge = (
-        joined.where(F.col("_b") == F.col("_cut_b"))
+        keyed.where(F.col("_b") == F.lit(cut_b))
         .withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy("_h", key)))
-        .withColumn("side", F.when(F.col("_rn") <= F.col("_need"), "test").otherwise("train"))
+        .withColumn("side", F.when(F.col("_rn") <= F.lit(need), "test").otherwise("train"))
         .drop("_rn")
     )
-    return clear.unionByName(edge).drop("_h", "_b", "_cut_b", "_need")
+    return clear.unionByName(edge).drop("_h", "_b")
 
 
 def test_count(n: int, test_size: float = 0.2) -> int:

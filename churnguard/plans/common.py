@@ -32,7 +32,7 @@ def latest_state(spark: SparkSession, folder: str, model_name: str = presets.MOD
     """Scoring state (one row) of a registered version; the latest when version is None."""
     versions = scoring.select_version(table(spark, folder, "model_versions"), model_name, version)
     codes = table(spark, folder, "model_codes")
-    return scoring.model_state(versions, codes)
+    return scoring.load_state(scoring.model_state(versions, codes))
 
 
 def test_side(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from churnguard.functions.parsing import nan_to_null, parse_decimal, valid_numbe
 from churnguard.operators import drift, scoring
 from churnguard.operators.perturb import simulate_drift
 from churnguard.plans.common import latest_state, prepared, scratch, table, test_side
+from churnguard.workspace import materialize
 
 PSI_FEATURES = ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"]
 
@@ -117,7 +118,7 @@ def feature_psi(base: DataFrame, new: DataFrame, features: list[str]) -> DataFra
 def drift_extract_psi(spark: SparkSession, folder: str) -> DataFrame:
     """Make a drifted copy of churn_base and report the PSI it causes per numeric feature."""
     base = table(spark, folder, "churn_base")
-    drifted = simulate_drift(base)
+    drifted = materialize(simulate_drift(base))
     return feature_psi(base, drifted, ["tenure", "MonthlyCharges", "TotalCharges"])
 
 
@@ -145,10 +146,10 @@ def check_model_drift_frames(base: DataFrame, new: DataFrame, state: DataFrame,
         new_test.write.parquet(f"{work}/test_new")
         new_test = new.sparkSession.read.parquet(f"{work}/test_new")
     encoded_base, _, _ = prepared(base)
-    base_test = test_side(encoded_base)
+    base_test = test_side(materialize(encoded_base))
     sb = scoring.score_encoded(base_test, state)
     sn = scoring.score_encoded(new_test, state)
-    bins = drift.psi_bins(sb, sn, "score")
+    bins = drift.psi_bins(sb, sn, "score", materialize_samples=True)
     if work is not None:
         bins.write.parquet(f"{work}/psi_table")
         bins = new.sparkSession.read.parquet(f"{work}/psi_table")
@@ -175,7 +176,7 @@ def check_model_drift_stable(spark: SparkSession, folder: str) -> DataFrame:
     new = test_side(table(spark, folder, "churn_candidate"))
     sb = scoring.score_raw(base, state)
     sn = scoring.score_raw(new, state)
-    summary = drift.psi_report(sb, sn, "score")
+    summary = drift.psi_report(sb, sn, "score", materialize_samples=True)
     return summary.crossJoin(F.broadcast(state.select(F.col("version").alias("model_version")))).select(
         "model_version", "n_base", "n_new", "psi", "drifted"
     )

@@ -20,6 +20,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(folder: str, name: str) -> str:
+    """A stream source path for table `name`: a pattern matching exactly its file
+    (or folder), since a file stream watches folders or patterns, not single files."""
+    return f"{folder.rstrip('/')}/{name}[.]parquet"
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table, with a declared schema when one is given (no inference)."""
     reader = spark.read

@@ -10,7 +10,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROOT_NAME = "churnguard"
 
@@ -40,3 +40,13 @@ def new_run_id() -> str:
 def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A new folder for one run of a job: <shared>/churnguard/<job>/<run id>."""
     return f"{shared_root(spark)}/{ROOT_NAME}/{job}/{run_id or new_run_id()}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute df once into the shared checkpoint folder and cut its lineage.
+
+    Used where a frame built from several stages is read more than once, so
+    that the stages run once and a lost executor recomputes from the files.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
