@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnguard.workspace import ensure_checkpoint_dir
+from churnguard.workspace import materialize
 
 
 def _as_col(c: str | Column) -> Column:
@@ -36,8 +36,7 @@ def global_order(
     spark = df.sparkSession
     order_cols = [_as_col(c) for c in order]
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ensure_checkpoint_dir(spark)
-    ranged = df.repartitionByRange(parts, *order_cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    ranged = materialize(df.repartitionByRange(parts, *order_cols).withColumn("_pid", F.spark_partition_id()))
 
     totals = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), *[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnguard.functions.parsing import nan_to_null, parse_decimal, parse_int
-from churnguard.workspace import ensure_checkpoint_dir
+from churnguard.workspace import materialize
 
 # Dictionaries up to this many entries are applied as broadcast maps in one
 # projection; larger ones are applied with one join per column.
@@ -131,12 +131,7 @@ def _ranged(values: DataFrame, group: str, value: str) -> DataFrame:
     """Range partition (group, value) pairs and freeze each row's partition id."""
     spark = values.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ensure_checkpoint_dir(spark)
-    return (
-        values.repartitionByRange(parts, group, value)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint()
-    )
+    return materialize(values.repartitionByRange(parts, group, value).withColumn("_pid", F.spark_partition_id()))
 
 
 def _range_positions(values: DataFrame, group: str, value: str) -> DataFrame:
@@ -177,8 +172,7 @@ def dense_positions(values: DataFrame, group: str = "column", value: str = "valu
     has at most one row per (range, group) and is broadcast.
     """
     if size is None:
-        ensure_checkpoint_dir(values.sparkSession)
-        values = values.checkpoint()
+        values = materialize(values)
         size = values.count()
     if size <= WINDOW_RANK_LIMIT:
         return _window_positions(values, group, value)
@@ -193,8 +187,7 @@ def category_domain(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def fit_dictionary_sized(df: DataFrame, columns: Sequence[str], style: str = "dense") -> tuple[DataFrame, int]:
     """fit_dictionary, also returning the number of dictionary entries."""
-    ensure_checkpoint_dir(df.sparkSession)
-    pairs = long_values(df, columns).checkpoint()
+    pairs = materialize(long_values(df, columns))
     size = pairs.count()
     positions = dense_positions(pairs.where(F.col("value").isNotNull()), size=size)
     nulls = pairs.where(F.col("value").isNull()).select("column", F.lit(1).alias("_has_null"))
@@ -215,7 +208,7 @@ def fit_dictionary(df: DataFrame, columns: Sequence[str], style: str = "dense")
     style='dense': dense rank from 1 in byte order with null first, so null is a
     category with code 1 when the column has one.
     style='codes': position from 0 over non-null values; null maps to -1.
-    The distinct pairs are checkpointed once, so the table is scanned once.
+    The distinct pairs are written once, so the table is scanned once.
     """
     return fit_dictionary_sized(df, columns, style)[0]
 
@@ -259,7 +252,9 @@ def encode(
     Matching is exact. A null takes the null code when the dictionary lists one;
     any value not listed gets 1 + the highest code of its column. Small
     dictionaries are applied as broadcast maps in a single projection; a
-    dictionary over max_map_entries is applied with one join per column.
+    dictionary over max_map_entries is applied with one join per column. The
+    maps of a small dictionary are built once and held as a local one-row
+    table, so later plans broadcast them without recomputing them.
     `size`, the number of dictionary entries, saves counting them when known.
     """
     columns = list(columns)
@@ -267,6 +262,7 @@ def encode(
         size = dictionary.count()
     if size <= max_map_entries:
         maps = dictionary_maps(dictionary, columns)
+        maps = df.sparkSession.createDataFrame(maps.collect(), maps.schema)
         out = df.crossJoin(F.broadcast(maps))
         out = out.withColumns({c: map_lookup(F.col(c).cast("string"), i) for i, c in enumerate(columns)})
         return out.drop(*[f"_{k}{i}" for i in range(len(columns)) for k in ("map", "null", "over")])
@@ -306,16 +302,19 @@ def prepare_extract(
     whole-table mean; the identifier is dropped; each text column becomes its
     dense rank (null first). Float columns keep their values with NaN as null.
     Returns (prepared, dictionary, fill) where fill is a one-row table with the
-    TotalCharges fill value.
+    TotalCharges fill value. The fill value and the dictionary are fitted
+    eagerly (two aggregates); the prepared table is then a single projection.
     """
     df = coerce_numeric(df, [total_charges], to="int")
     df = nan_as_null(df, float_columns)
     fill = mean_row(df, [total_charges], prefix="_fill_").select(
         F.col("_fill_" + total_charges).cast("int").alias("fill_value")
     )
-    filled = df.crossJoin(F.broadcast(fill)).withColumn(
-        total_charges, F.coalesce(F.col(total_charges), F.col("fill_value"))
-    ).drop("fill_value", identifier)
+    fill = df.sparkSession.createDataFrame(fill.collect(), fill.schema)
+    value = fill.first()["fill_value"]
+    filled = df.withColumn(
+        total_charges, F.coalesce(F.col(total_charges), F.lit(value).cast("int"))
+    ).drop(identifier)
     dictionary, size = fit_dictionary_sized(df, text_columns, style="dense")
     return encode(filled, dictionary, text_columns, size=size), dictionary, fill
 

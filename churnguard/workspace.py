@@ -43,10 +43,13 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute df once into the shared checkpoint folder and cut its lineage.
+    """Write df once as Parquet in the shared folder and read it back, cutting its lineage.
 
     Used where a frame built from several stages is read more than once, so
-    that the stages run once and a lost executor recomputes from the files.
+    that the stages run once and a lost executor re-reads the files instead of
+    recomputing them. (A reliable checkpoint would compute the plan twice.)
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/{ROOT_NAME}/materialized/{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
