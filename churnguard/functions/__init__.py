@@ -1,4 +1,5 @@
-"""Column expressions: number parsing, repeatable draws and equal-width binning."""
+"""Column expressions: number parsing, repeatable draws and equal-width binning,
+written as Spark SQL text so wide expressions cost one JVM call each."""
 
 from churnguard.functions.binning import assign_bin, equal_width_edges
 from churnguard.functions.draws import draw_bits, uniform

@@ -10,20 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TWO_POW_32 = 4294967296.0
+from churnguard.functions.sql import q, text
 
 
-def _key_text(key: str | Column) -> Column:
-    k = F.col(key) if isinstance(key, str) else key
-    return k.cast("string")
+def draw_bits_sql(key: str, salt: str, seed: int = 42) -> str:
+    """SQL for the draw as an unsigned 32-bit integer (bigint in 0 .. 2^32 - 1)."""
+    body = f"concat_ws(':', {text(str(seed))}, {text(salt)}, CAST({q(key)} AS STRING))"
+    return f"CAST(conv(substr(md5({body}), 1, 8), 16, 10) AS BIGINT)"
 
 
-def draw_bits(key: str | Column, salt: str, seed: int = 42) -> Column:
-    """The draw as an unsigned 32-bit integer (bigint in 0 .. 2^32 - 1)."""
-    text = F.concat_ws(":", F.lit(str(seed)), F.lit(salt), _key_text(key))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+def uniform_sql(key: str, salt: str, seed: int = 42) -> str:
+    """SQL for the draw as a double in [0, 1)."""
+    return f"({draw_bits_sql(key, salt, seed)} / 4294967296D)"
 
 
-def uniform(key: str | Column, salt: str, seed: int = 42) -> Column:
-    """The draw as a double in [0, 1)."""
-    return draw_bits(key, salt, seed) / F.lit(TWO_POW_32)
+def draw_bits(key: str, salt: str, seed: int = 42) -> Column:
+    return F.expr(draw_bits_sql(key, salt, seed))
+
+
+def uniform(key: str, salt: str, seed: int = 42) -> Column:
+    return F.expr(uniform_sql(key, salt, seed))

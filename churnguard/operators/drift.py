@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnguard.functions.binning import assign_bin, equal_width_edges
-from churnguard.functions.parsing import valid_number
+from churnguard.functions.binning import assign_bin_sql, equal_width_edges_sql
+from churnguard.functions.sql import dbl
 from churnguard.workspace import materialize
 
 DRIFT_THRESHOLD = 0.1
@@ -26,7 +26,17 @@ DRIFT_THRESHOLD = 0.1
 
 def _values(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> DataFrame:
     v = F.col(value) if isinstance(value, str) else value
-    return df.select(*by, v.cast("double").alias("_x")).where(valid_number(F.col("_x")))
+    return df.select(*by, v.cast("double").alias("_x")).where("_x IS NOT NULL AND NOT isnan(_x)")
+
+
+def _edge_columns(num_bins: int, eps: float, inner_only: bool = False) -> list[Column]:
+    edges = equal_width_edges_sql("lo", "hi", num_bins, eps)
+    idx = range(1, num_bins) if inner_only else range(num_bins + 1)
+    return [F.expr(edges[i]).alias(f"_e{i}") for i in idx]
+
+
+def _bin_expr(num_bins: int) -> Column:
+    return F.expr(assign_bin_sql("_x", [f"_e{i}" for i in range(1, num_bins)])).alias("bin")
 
 
 def pooled_ranges(
@@ -53,24 +63,18 @@ def pooled_ranges(
         F.least("_blo", "_nlo").alias("lo"),
         F.greatest("_bhi", "_nhi").alias("hi"),
     )
-    edges = equal_width_edges(F.col("lo"), F.col("hi"), num_bins, eps)
-    return r.select("*", *[e.alias(f"_e{i}") for i, e in enumerate(edges)])
+    return r.select("*", *_edge_columns(num_bins, eps))
 
 
 def _histogram(values: DataFrame, ranges: DataFrame, by: Sequence[str], join_on: Sequence[str], num_bins: int, name: str) -> DataFrame:
     """Counts per (group, bin). Rows join their group's edges on join_on; with no
     join columns every row is binned once per group (a shared baseline)."""
-    inner = [F.col(f"_e{i}") for i in range(1, num_bins)]
     edges_only = F.broadcast(ranges.select(*by, *[f"_e{i}" for i in range(1, num_bins)]))
     joined = values.join(edges_only, list(join_on)) if join_on else values.crossJoin(edges_only)
-    binned = joined.select(*by, assign_bin(F.col("_x"), inner).alias("bin"))
+    binned = joined.select(*by, _bin_expr(num_bins))
     return binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias(name))
 
 
-def _floor_zero(share: Column, eps: float) -> Column:
-    return F.when(share == 0, F.lit(eps)).otherwise(share)
-
-
 def psi_bins(
     base: DataFrame,
     new: DataFrame,
@@ -101,53 +105,43 @@ def psi_bins(
     ranges = pooled_ranges(b, n, by, num_bins, eps, base_grouped)
     base_hist = _histogram(b, ranges, by, by if base_grouped else (), num_bins, "_hb")
     new_hist = _histogram(n, ranges, by, by, num_bins, "_hn")
-    bins = new.sparkSession.range(1, num_bins + 1).select(F.col("id").cast("int").alias("bin"))
+    bins = new.sparkSession.range(1, num_bins + 1).selectExpr("CAST(id AS INT) AS bin")
     grid = ranges.select(*by, F.col("n_base").alias("_tb"), F.col("n_new").alias("_tn")).crossJoin(bins)
     t = grid.join(base_hist, by + ["bin"], "left").join(new_hist, by + ["bin"], "left")
     return _shares(t, by, num_bins, eps)
 
 
 def _shares(t: DataFrame, by: Sequence[str], num_bins: int, eps: float) -> DataFrame:
-    nb = F.coalesce(F.col("_hb"), F.lit(0)).cast("bigint")
-    nn = F.coalesce(F.col("_hn"), F.lit(0)).cast("bigint")
-    sb = _floor_zero(F.try_divide(nb.cast("double"), F.col("_tb").cast("double")), eps)
-    sn = _floor_zero(F.try_divide(nn.cast("double"), F.col("_tn").cast("double")), eps)
-    t = t.select(*by, "bin", nb.alias("n_base"), sb.alias("share_base"), nn.alias("n_new"), sn.alias("share_new"))
-    psi = (F.col("share_base") - F.col("share_new")) * F.log(F.col("share_base") / F.col("share_new"))
-    return t.withColumn("psi", psi)
+    def share(n: str, total: str) -> str:
+        s = f"try_divide(CAST(coalesce({n}, 0) AS DOUBLE), CAST({total} AS DOUBLE))"
+        return f"CASE WHEN {s} = 0 THEN {dbl(eps)} ELSE {s} END"
+
+    t = t.selectExpr(
+        *by, "bin",
+        "CAST(coalesce(_hb, 0) AS BIGINT) AS n_base", f"{share('_hb', '_tb')} AS share_base",
+        "CAST(coalesce(_hn, 0) AS BIGINT) AS n_new", f"{share('_hn', '_tn')} AS share_new",
+    )
+    return t.selectExpr("*", "(share_base - share_new) * ln(share_base / share_new) AS psi")
 
 
 def _psi_bins_single(b: DataFrame, n: DataFrame, num_bins: int, eps: float) -> DataFrame:
     """Ungrouped PSI from one tagged union: one aggregate for the range, one for the bins."""
-    s = b.select(F.lit(True).alias("_is_base"), "_x").unionByName(n.select(F.lit(False).alias("_is_base"), "_x"))
-    r = s.agg(
-        F.min("_x").alias("lo"),
-        F.max("_x").alias("hi"),
-        F.count_if(F.col("_is_base")).alias("_tb"),
-        F.count_if(~F.col("_is_base")).alias("_tn"),
-    )
-    edges = equal_width_edges(F.col("lo"), F.col("hi"), num_bins, eps)
-    r = r.select("_tb", "_tn", *[edges[i].alias(f"_e{i}") for i in range(1, num_bins)])
-    inner = [F.col(f"_e{i}") for i in range(1, num_bins)]
+    s = b.selectExpr("true AS _is_base", "_x").unionByName(n.selectExpr("false AS _is_base", "_x"))
+    r = s.selectExpr("min(_x) AS lo", "max(_x) AS hi", "count_if(_is_base) AS _tb", "count_if(NOT _is_base) AS _tn")
+    r = r.select("_tb", "_tn", *_edge_columns(num_bins, eps, inner_only=True))
     hist = (
         s.crossJoin(F.broadcast(r))
-        .groupBy(assign_bin(F.col("_x"), inner).alias("bin"))
-        .agg(
-            F.count_if(F.col("_is_base")).alias("_hb"),
-            F.count_if(~F.col("_is_base")).alias("_hn"),
-            F.first("_tb").alias("_tb"),
-            F.first("_tn").alias("_tn"),
-        )
+        .groupBy(_bin_expr(num_bins))
+        .agg(F.expr("count_if(_is_base)").alias("_hb"), F.expr("count_if(NOT _is_base)").alias("_hn"))
     )
-    bins = b.sparkSession.range(1, num_bins + 1).select(F.col("id").cast("int").alias("bin"))
-    totals = r.select("_tb", "_tn")
-    t = bins.crossJoin(totals).join(hist.drop("_tb", "_tn"), "bin", "left")
+    bins = b.sparkSession.range(1, num_bins + 1).selectExpr("CAST(id AS INT) AS bin")
+    t = bins.crossJoin(r.select("_tb", "_tn")).join(hist, "bin", "left")
     return _shares(t, [], num_bins, eps)
 
 
-def drift_gate(psi: Column, threshold: float = DRIFT_THRESHOLD) -> Column:
-    """True when PSI is strictly above the threshold; false when it is null."""
-    return F.coalesce(psi > F.lit(threshold), F.lit(False))
+def drift_gate(psi: str = "psi", threshold: float = DRIFT_THRESHOLD) -> Column:
+    """True when PSI (the named column) is strictly above the threshold; false when it is null."""
+    return F.expr(f"coalesce({psi} > {dbl(threshold)}, false)")
 
 
 def psi_report(
@@ -174,23 +168,16 @@ def psi_report(
 def psi_summary(table: DataFrame, by: Sequence[str] = (), threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """Reduce a psi_bins table to one row per group: n_base, n_new, psi, drifted."""
     by = list(by)
-    aggs = [
-        F.sum("n_base").cast("bigint").alias("n_base"),
-        F.sum("n_new").cast("bigint").alias("n_new"),
-        F.sum("psi").alias("psi"),
-    ]
+    aggs = [F.expr("CAST(sum(n_base) AS BIGINT)").alias("n_base"), F.expr("CAST(sum(n_new) AS BIGINT)").alias("n_new"), F.expr("sum(psi)").alias("psi")]
     out = table.groupBy(*by).agg(*aggs) if by else table.agg(*aggs)
-    return out.withColumn("drifted", drift_gate(F.col("psi"), threshold))
+    return out.withColumn("drifted", drift_gate("psi", threshold))
 
 
 def psi_totals(table: DataFrame) -> DataFrame:
     """Column totals of a PSI table; the psi total is the PSI value."""
-    return table.agg(
-        F.sum("n_base").cast("bigint").alias("n_base"),
-        F.sum("share_base").alias("share_base"),
-        F.sum("n_new").cast("bigint").alias("n_new"),
-        F.sum("share_new").alias("share_new"),
-        F.sum("psi").alias("psi"),
+    return table.selectExpr(
+        "CAST(sum(n_base) AS BIGINT) AS n_base", "sum(share_base) AS share_base",
+        "CAST(sum(n_new) AS BIGINT) AS n_new", "sum(share_new) AS share_new", "sum(psi) AS psi",
     )
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnguard import presets
-from churnguard.functions.draws import uniform
-from churnguard.functions.parsing import nan_to_null
+from churnguard.functions.draws import uniform_sql
+from churnguard.functions.parsing import nan_to_null_sql
+from churnguard.functions.sql import dbl, q, text
 from churnguard.operators.prepare import coerce_numeric, dense_positions, long_values, mean_row, string_columns
 from churnguard.workspace import materialize
 
@@ -26,12 +27,12 @@ BIAS = 0.0
 ARRAY_DOMAIN_LIMIT = 100_000
 
 
-def _noise(key: str, column: str, bias: float, seed: int):
-    return F.lit(bias - 1.0) + F.lit(2.0) * uniform(key, f"{column}:noise", seed)
+def _noise(key: str, column: str, bias: float, seed: int) -> str:
+    return f"({dbl(bias - 1.0)} + 2D * {uniform_sql(key, f'{column}:noise', seed)})"
 
 
-def _picked(key: str, column: str, chance: float, seed: int):
-    return uniform(key, f"{column}:pick", seed) < F.lit(chance)
+def _picked(key: str, column: str, chance: float, seed: int) -> str:
+    return f"({uniform_sql(key, f'{column}:pick', seed)} < {dbl(chance)})"
 
 
 def perturb_float(
@@ -40,14 +41,14 @@ def perturb_float(
 ) -> DataFrame:
     """A picked cell becomes max(0, round(x + r * scale, 2)), scale = rel_scale * the
     column's mean before noise; a picked null becomes 0. NaN is treated as null."""
-    df = df.withColumns({c: nan_to_null(c) for c in columns})
+    df = df.withColumns({c: F.expr(nan_to_null_sql(q(c))) for c in columns})
     means = mean_row(df, columns)
     out = df.crossJoin(F.broadcast(means))
     repl = {}
     for c in columns:
-        scale = F.lit(rel_scale) * F.col("_mean_" + c)
-        moved = F.greatest(F.lit(0.0), F.round(F.col(c) + _noise(key, c, bias, seed) * scale, 2))
-        repl[c] = F.when(_picked(key, c, chance, seed), moved).otherwise(F.col(c))
+        scale = f"({dbl(rel_scale)} * {q('_mean_' + c)})"
+        moved = f"greatest(0D, round({q(c)} + {_noise(key, c, bias, seed)} * {scale}, 2))"
+        repl[c] = F.expr(f"CASE WHEN {_picked(key, c, chance, seed)} THEN {moved} ELSE {q(c)} END")
     return out.withColumns(repl).drop(*["_mean_" + c for c in columns])
 
 
@@ -58,9 +59,8 @@ def perturb_int(
     """A picked cell becomes max(0, x + trunc(r * scale)); a picked null becomes 0."""
     repl = {}
     for c in columns:
-        step = (_noise(key, c, bias, seed) * F.lit(scale)).cast("int")
-        moved = F.greatest(F.lit(0), F.col(c) + step)
-        repl[c] = F.when(_picked(key, c, chance, seed), moved).otherwise(F.col(c))
+        moved = f"greatest(0, {q(c)} + CAST({_noise(key, c, bias, seed)} * {scale} AS INT))"
+        repl[c] = F.expr(f"CASE WHEN {_picked(key, c, chance, seed)} THEN {moved} ELSE {q(c)} END")
     return df.withColumns(repl)
 
 
@@ -81,39 +81,36 @@ def perturb_categorical(
         return df
     if domain is None:
         values = materialize(long_values(df, columns).where(F.col("value").isNotNull()))
-        sizes = {r["column"]: r["k"] for r in values.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect()}
+        sizes = {r["column"]: r["k"] for r in values.groupBy("column").count().withColumnRenamed("count", "k").collect()}
         domain = dense_positions(values, size=sum(sizes.values()))
     else:
-        sizes = {r["column"]: r["k"] for r in domain.groupBy("column").agg(F.max("size").alias("k")).collect()}
+        sizes = {r["column"]: r["k"] for r in domain.groupBy("column").agg(F.expr("max(size)").alias("k")).collect()}
     small = [c for c in columns if 0 < sizes.get(c, 0) <= ARRAY_DOMAIN_LIMIT]
     large = [c for c in columns if sizes.get(c, 0) > ARRAY_DOMAIN_LIMIT]
     if large:
         domain = materialize(domain)
 
-    def target(i: int, c: str):
-        draw = F.floor(uniform(key, f"{c}:choice", seed) * F.lit(sizes[c])).cast("int")
-        return F.when(_picked(key, c, chance, seed), draw)
+    def target(c: str) -> str:
+        draw = f"CAST(floor({uniform_sql(key, f'{c}:choice', seed)} * {sizes[c]}) AS INT)"
+        return f"(CASE WHEN {_picked(key, c, chance, seed)} THEN {draw} END)"
 
     out = df
     if small:
-        arrays = domain.agg(*[
-            F.transform(
-                F.array_sort(F.collect_list(F.when(F.col("column") == F.lit(c), F.struct("position", "value")))),
-                lambda e: e["value"],
-            ).alias(f"_dom{i}")
+        arrays = domain.agg(F.expr("named_struct(" + ", ".join(
+            f"'_dom{i}', transform(array_sort(collect_list(CASE WHEN `column` = {text(c)} THEN struct(position, value) END)), e -> e.value)"
             for i, c in enumerate(small)
-        ])
+        ) + ")").alias("_s")).selectExpr("_s.*")
         out = out.crossJoin(F.broadcast(arrays))
         repl = {}
         for i, c in enumerate(small):
-            pos = target(i, c)
-            repl[c] = F.when(pos.isNotNull(), F.element_at(F.col(f"_dom{i}"), pos + 1)).otherwise(F.col(c))
+            pos = target(c)
+            repl[c] = F.expr(f"CASE WHEN {pos} IS NOT NULL THEN element_at(_dom{i}, {pos} + 1) ELSE {q(c)} END")
         out = out.withColumns(repl).drop(*[f"_dom{i}" for i in range(len(small))])
     for i, c in enumerate(large):
         pos, val = f"_pos{i}", f"_val{i}"
-        d = domain.where(F.col("column") == F.lit(c)).select(F.col("position").alias(pos), F.col("value").alias(val))
-        out = out.withColumn(pos, target(i, c)).join(d, pos, "left")
-        out = out.withColumn(c, F.when(F.col(pos).isNotNull(), F.col(val)).otherwise(F.col(c))).drop(pos, val)
+        d = domain.where(f"`column` = {text(c)}").selectExpr(f"position AS {pos}", f"value AS {val}")
+        out = out.withColumn(pos, F.expr(target(c))).join(d, pos, "left")
+        out = out.withColumn(c, F.expr(f"CASE WHEN {pos} IS NOT NULL THEN {val} ELSE {q(c)} END")).drop(pos, val)
     return out.select(*df.columns)
 
 

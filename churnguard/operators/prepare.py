@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnguard.functions.parsing import nan_to_null, parse_decimal, parse_int
+from churnguard.functions.parsing import nan_to_null_sql, parse_decimal_sql, parse_int_sql
+from churnguard.functions.sql import q, text
 from churnguard.workspace import materialize
 
 # Dictionaries up to this many entries are applied as broadcast maps in one
@@ -31,15 +32,15 @@ def coerce_numeric(df: DataFrame, columns: Sequence[str], to: str = "double") ->
     to='double' keeps the parsed value; to='int' truncates toward zero and
     nulls values outside the int range.
     """
-    parse = parse_int if to == "int" else parse_decimal
-    return df.withColumns({c: parse(c) for c in columns})
+    parse = parse_int_sql if to == "int" else parse_decimal_sql
+    return df.withColumns({c: F.expr(parse(q(c))) for c in columns})
 
 
 def nan_as_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn NaN into null in the given (default: all floating) columns."""
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    return df.withColumns({c: nan_to_null(c) for c in columns})
+    return df.withColumns({c: F.expr(nan_to_null_sql(q(c))) for c in columns})
 
 
 def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -52,21 +53,18 @@ def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 
 def mean_row(df: DataFrame, columns: Sequence[str], prefix: str = "_mean_") -> DataFrame:
     """One-row DataFrame with the mean of each column (nulls skipped)."""
-    return df.agg(*[F.avg(c).alias(prefix + c) for c in columns])
+    return df.selectExpr(*[f"avg({q(c)}) AS {q(prefix + c)}" for c in columns])
 
 
 def column_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: column, n (non-null values), mean. NaN counts as null."""
     aggs = []
-    for c in columns:
-        v = nan_to_null(F.col(c).cast("double"))
-        aggs += [F.count(v).alias(f"n{len(aggs)}"), F.avg(v).alias(f"m{len(aggs) + 1}")]
-    row = df.agg(*aggs)
-    entries = [
-        F.struct(F.lit(c).alias("column"), F.col(f"n{2 * i}").alias("n"), F.col(f"m{2 * i + 1}").alias("mean"))
-        for i, c in enumerate(columns)
-    ]
-    return row.select(F.inline(F.array(*entries)))
+    for i, c in enumerate(columns):
+        v = nan_to_null_sql(f"CAST({q(c)} AS DOUBLE)")
+        aggs += [f"count({v}) AS n{i}", f"avg({v}) AS m{i}"]
+    row = df.selectExpr(*aggs)
+    entries = ", ".join(f"named_struct('column', {text(c)}, 'n', n{i}, 'mean', m{i})" for i, c in enumerate(columns))
+    return row.selectExpr(f"inline(array({entries}))")
 
 
 def impute_mean(df: DataFrame, columns: Sequence[str], fill_column_suffix: str | None = None) -> DataFrame:
@@ -81,11 +79,11 @@ def impute_mean(df: DataFrame, columns: Sequence[str], fill_column_suffix: str |
     out = df.crossJoin(F.broadcast(means))
     fills = {}
     for c in columns:
-        m = F.col("_mean_" + c)
-        fills[c] = m.cast(types[c]) if isinstance(types[c], T.IntegralType) else m
-    out = out.withColumns({c: F.coalesce(F.col(c), fills[c]) for c in columns})
+        m = q("_mean_" + c)
+        fills[c] = f"CAST({m} AS {types[c].simpleString()})" if isinstance(types[c], T.IntegralType) else m
+    out = out.withColumns({c: F.expr(f"coalesce({q(c)}, {fills[c]})") for c in columns})
     if fill_column_suffix is not None:
-        out = out.withColumns({c + fill_column_suffix: fills[c] for c in columns})
+        out = out.withColumns({c + fill_column_suffix: F.expr(fills[c]) for c in columns})
     return out.drop(*["_mean_" + c for c in columns])
 
 
@@ -97,16 +95,16 @@ def fill_with_mean_of(df: DataFrame, source: str, columns: Sequence[str] | None
     """
     columns = list(columns) if columns is not None else [c for c in df.columns if c != source] + [source]
     means = mean_row(df, [source], prefix="_fill_")
-    m = F.col("_fill_" + source)
+    m = q("_fill_" + source)
     out = df.crossJoin(F.broadcast(means))
     types = {f.name: f.dataType for f in df.schema.fields}
     repl = {}
     for c in columns:
         t = types[c]
         if isinstance(t, T.StringType):
-            repl[c] = F.coalesce(F.col(c), m.cast("string"))
+            repl[c] = F.expr(f"coalesce({q(c)}, CAST({m} AS STRING))")
         elif isinstance(t, T.NumericType):
-            repl[c] = F.coalesce(F.col(c).cast("double"), m)
+            repl[c] = F.expr(f"coalesce(CAST({q(c)} AS DOUBLE), {m})")
     return out.withColumns(repl).drop("_fill_" + source)
 
 
@@ -115,11 +113,7 @@ def fill_with_mean_of(df: DataFrame, source: str, columns: Sequence[str] | None
 
 def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct (column, value) pairs of the given columns, nulls included."""
-    return (
-        df.select(*[F.col(c).cast("string") for c in columns])
-        .unpivot([], list(columns), "column", "value")
-        .distinct()
-    )
+    return df.selectExpr(*[f"CAST({q(c)} AS STRING) AS {q(c)}" for c in columns]).unpivot([], list(columns), "column", "value").distinct()
 
 
 # Up to this many distinct (column, value) pairs, positions come from one window
@@ -219,24 +213,22 @@ def dictionary_maps(dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
     The overflow code, 1 + the highest code, is what a value missing from the
     dictionary gets.
     """
-    aggs = []
+    fields = []
     for i, c in enumerate(columns):
-        is_c = F.col("column") == F.lit(c)
-        aggs += [
-            F.map_from_entries(
-                F.collect_list(F.when(is_c & F.col("value").isNotNull(), F.struct("value", "code")))
-            ).alias(f"_map{i}"),
-            F.min(F.when(is_c & F.col("value").isNull(), F.col("code"))).alias(f"_null{i}"),
-            (F.coalesce(F.max(F.when(is_c, F.col("code"))), F.lit(0)) + 1).alias(f"_over{i}"),
+        is_c = f"`column` = {text(c)}"
+        fields += [
+            f"'_map{i}', map_from_entries(collect_list(CASE WHEN {is_c} AND value IS NOT NULL THEN struct(value, code) END))",
+            f"'_null{i}', min(CASE WHEN {is_c} AND value IS NULL THEN code END)",
+            f"'_over{i}', coalesce(max(CASE WHEN {is_c} THEN code END), 0) + 1",
         ]
-    return dictionary.agg(*aggs)
+    return dictionary.agg(F.expr("named_struct(" + ", ".join(fields) + ")").alias("_s")).selectExpr("_s.*")
 
 
-def map_lookup(raw: Column, i: int) -> Column:
-    """Code of a raw value from the i-th map of a dictionary_maps row."""
-    over = F.col(f"_over{i}")
-    return F.when(raw.isNull(), F.coalesce(F.col(f"_null{i}"), over)).otherwise(
-        F.coalesce(F.try_element_at(F.col(f"_map{i}"), raw), over)
+def map_lookup_sql(raw: str, i: int) -> str:
+    """SQL for the code of a raw value from the i-th map of a dictionary_maps row."""
+    return (
+        f"(CASE WHEN {raw} IS NULL THEN coalesce(_null{i}, _over{i}) "
+        f"ELSE coalesce(try_element_at(_map{i}, {raw}), _over{i}) END)"
     )
 
 
@@ -264,7 +256,7 @@ def encode(
         maps = dictionary_maps(dictionary, columns)
         maps = df.sparkSession.createDataFrame(maps.collect(), maps.schema)
         out = df.crossJoin(F.broadcast(maps))
-        out = out.withColumns({c: map_lookup(F.col(c).cast("string"), i) for i, c in enumerate(columns)})
+        out = out.withColumns({c: F.expr(map_lookup_sql(f"CAST({q(c)} AS STRING)", i)) for i, c in enumerate(columns)})
         return out.drop(*[f"_{k}{i}" for i in range(len(columns)) for k in ("map", "null", "over")])
     overflow = dictionary.groupBy("column").agg((F.max("code") + 1).alias("_over"))
     out = df
@@ -310,10 +302,10 @@ def prepare_extract(
     fill = mean_row(df, [total_charges], prefix="_fill_").select(
         F.col("_fill_" + total_charges).cast("int").alias("fill_value")
     )
-    fill = df.sparkSession.createDataFrame(fill.collect(), fill.schema)
     value = fill.first()["fill_value"]
+    fill = df.sparkSession.createDataFrame([(value,)], "fill_value int")
     filled = df.withColumn(
-        total_charges, F.coalesce(F.col(total_charges), F.lit(value).cast("int"))
+        total_charges, F.expr(f"coalesce({q(total_charges)}, CAST({'NULL' if value is None else value} AS INT))")
     ).drop(identifier)
     dictionary, size = fit_dictionary_sized(df, text_columns, style="dense")
     return encode(filled, dictionary, text_columns, size=size), dictionary, fill

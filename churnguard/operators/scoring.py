@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnguard import presets
-from churnguard.functions.parsing import nan_to_null, parse_int
+from churnguard.functions.parsing import nan_to_null_sql, parse_int_sql
+from churnguard.functions.sql import q, text
 
 # The largest dictionary (entries per model version) that scoring broadcasts.
 MAX_STATE_CODES = 200_000
@@ -57,23 +58,25 @@ def model_state(
     contribute to the margin. Codes are deduplicated per (model, version,
     feature, value), keeping the smallest code.
     """
-    pos = {f: F.array_position("feature_names", F.lit(f)).cast("int") for f in features}
-    weights = versions.select(
+    weights = versions.selectExpr(
         *STATE_META,
-        *[F.when(pos[f] > 0, F.element_at("weights", pos[f])).alias(_w(f)) for f in features],
+        *[
+            f"CASE WHEN array_position(feature_names, {text(f)}) > 0 "
+            f"THEN element_at(weights, CAST(array_position(feature_names, {text(f)}) AS INT)) END AS {q(_w(f))}"
+            for f in features
+        ],
     )
-    entries = codes.groupBy("model_name", "version", "feature", "value").agg(F.min("code").alias("code"))
-    aggs = []
+    entries = codes.groupBy("model_name", "version", "feature", "value").agg(F.expr("min(code)").alias("code"))
+    fields = []
     for f in string_features:
-        is_f = F.col("feature") == F.lit(f)
-        aggs += [
-            F.map_from_entries(
-                F.collect_list(F.when(is_f & F.col("value").isNotNull(), F.struct("value", "code")))
-            ).alias(_m(f)),
-            F.min(F.when(is_f & F.col("value").isNull(), F.col("code"))).alias(_n(f)),
-            (F.coalesce(F.max(F.when(is_f, F.col("code"))), F.lit(0)) + 1).alias(_o(f)),
+        is_f = f"feature = {text(f)}"
+        fields += [
+            f"{text(_m(f))}, map_from_entries(collect_list(CASE WHEN {is_f} AND value IS NOT NULL THEN struct(value, code) END))",
+            f"{text(_n(f))}, min(CASE WHEN {is_f} AND value IS NULL THEN code END)",
+            f"{text(_o(f))}, coalesce(max(CASE WHEN {is_f} THEN code END), 0) + 1",
         ]
-    maps = entries.groupBy("model_name", "version").agg(*aggs)
+    maps = entries.groupBy("model_name", "version").agg(F.expr("named_struct(" + ", ".join(fields) + ")").alias("_s"))
+    maps = maps.selectExpr("model_name", "version", "_s.*")
     return weights.join(maps, ["model_name", "version"], "left")
 
 
@@ -126,65 +129,62 @@ def attach_model_in_effect(df: DataFrame, state: DataFrame, at: str) -> DataFram
     `state` comes from model_state over effective_intervals rows; it has one row
     per version and is broadcast. Rows before the first registration get no model.
     """
-    cond = (F.col(at) >= F.col("_valid_from")) & (F.col("_valid_to").isNull() | (F.col(at) < F.col("_valid_to")))
+    cond = F.expr(f"{q(at)} >= _valid_from AND (_valid_to IS NULL OR {q(at)} < _valid_to)")
     return df.join(F.broadcast(state), cond, "left")
 
 
-def encoded_features(
+def encoded_sql(
     raw: DataFrame,
     features: Sequence[str] = presets.FEATURES,
     string_features: Sequence[str] = presets.STRING_FEATURES,
     total_charges: str = presets.TOTAL_CHARGES,
-) -> dict[str, Column]:
-    """Expressions for each feature's encoded value, given state columns on the row.
+) -> dict[str, str]:
+    """SQL for each feature's encoded value, given state columns on the row.
 
     Text features become their code in the state's map (null takes the null
     code; an unlisted value takes the overflow code). TotalCharges is parsed to
     int and a null becomes the model's fill value. Other numeric features pass
     through with NaN as null.
     """
+    types = dict(raw.dtypes)
     out = {}
     for f in features:
-        c = F.col(f)
+        c = q(f)
         if f in string_features:
-            over = F.col(_o(f))
-            out[f] = F.when(c.isNull(), F.coalesce(F.col(_n(f)), over)).otherwise(
-                F.coalesce(F.try_element_at(F.col(_m(f)), c), over)
-            )
+            over = q(_o(f))
+            out[f] = f"(CASE WHEN {c} IS NULL THEN coalesce({q(_n(f))}, {over}) ELSE coalesce(try_element_at({q(_m(f))}, {c}), {over}) END)"
         elif f == total_charges:
-            out[f] = F.coalesce(parse_int(c), F.col("fill_total_charges"))
+            out[f] = f"coalesce({parse_int_sql(c)}, fill_total_charges)"
+        elif types.get(f) in ("double", "float"):
+            out[f] = nan_to_null_sql(c)
         else:
-            out[f] = nan_to_null(c) if dict(raw.dtypes).get(f) in ("double", "float") else c
+            out[f] = c
     return out
 
 
-def margin_expr(features: Sequence[str] = presets.FEATURES, values: dict[str, Column] | None = None) -> Column:
+def margin_sql(features: Sequence[str] = presets.FEATURES, values: dict[str, str] | None = None) -> str:
     """intercept + sum of weight * value over the features the model lists."""
-    total = F.col("intercept")
+    terms = ["intercept"]
     for f in features:
-        v = values[f] if values else F.col(f)
-        total = total + F.when(F.col(_w(f)).isNotNull(), F.col(_w(f)) * v.cast("double")).otherwise(F.lit(0.0))
-    return total
+        v = values[f] if values else q(f)
+        w = q(_w(f))
+        terms.append(f"(CASE WHEN {w} IS NOT NULL THEN {w} * CAST({v} AS DOUBLE) ELSE 0D END)")
+    return "(" + " + ".join(terms) + ")"
 
 
-def p_positive_expr(margin: Column) -> Column:
-    """Platt probability of the positive class, 1 / (1 + exp(A * margin + B))."""
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("platt_a") * margin + F.col("platt_b")))
+P_POSITIVE_SQL = "1D / (1D + exp(platt_a * margin + platt_b))"
+SCORE_SQL = f"1D - ({P_POSITIVE_SQL})"
+PREDICTION_SQL = "CASE WHEN margin > 0 THEN element_at(label_values, 2) WHEN margin <= 0 THEN element_at(label_values, 1) END"
 
 
-def prediction_expr(margin: Column) -> Column:
-    """label_values[1] when the margin is positive, label_values[0] otherwise; null margin gives null."""
-    return F.when(margin > 0, F.element_at("label_values", 2)).when(margin <= 0, F.element_at("label_values", 1))
-
-
-def score_columns(margin: Column) -> dict[str, Column]:
-    p = p_positive_expr(margin)
-    return {
-        "margin": margin,
-        "p_positive": p,
-        "score": F.lit(1.0) - p,
-        "prediction": prediction_expr(margin),
-    }
+def _scored(rows: DataFrame, keep: Sequence[str], margin: str) -> DataFrame:
+    """Margin first, then probability (Platt), first-class score and label."""
+    kept = [q(k) for k in keep]
+    m = rows.selectExpr(*kept, "version AS model_version", f"{margin} AS margin", "platt_a", "platt_b", "label_values")
+    return m.selectExpr(
+        *kept, "model_version", "margin",
+        f"{P_POSITIVE_SQL} AS p_positive", f"{SCORE_SQL} AS score", f"{PREDICTION_SQL} AS prediction",
+    )
 
 
 def score_raw(
@@ -200,21 +200,17 @@ def score_raw(
     broadcast to every row; with attach=False the rows already carry state columns.
     """
     rows = raw.crossJoin(F.broadcast(state)) if attach else raw
-    values = encoded_features(raw, features)
-    margin = margin_expr(features, values)
-    cols = score_columns(margin)
-    return rows.select(*keep, F.col("version").alias("model_version"), *[v.alias(k) for k, v in cols.items()])
+    return _scored(rows, keep, margin_sql(features, encoded_sql(raw, features)))
 
 
 def encode_raw(raw: DataFrame, state: DataFrame, keep: Sequence[str] = (presets.KEY,), features: Sequence[str] = presets.FEATURES) -> DataFrame:
     """Encode raw rows with one model version's dictionary and fill value."""
     rows = raw.crossJoin(F.broadcast(state))
-    values = encoded_features(raw, features)
-    return rows.select(*keep, *[values[f].alias(f) for f in features])
+    enc = encoded_sql(raw, features)
+    return rows.selectExpr(*[q(k) for k in keep], *[f"{enc[f]} AS {q(f)}" for f in features])
 
 
 def score_encoded(encoded: DataFrame, state: DataFrame, keep: Sequence[str] = (presets.KEY,), features: Sequence[str] = presets.FEATURES) -> DataFrame:
     """Score rows whose features are already encoded (each table's own codes)."""
     rows = encoded.crossJoin(F.broadcast(state.select(*STATE_META, *[_w(f) for f in features])))
-    cols = score_columns(margin_expr(features))
-    return rows.select(*keep, F.col("version").alias("model_version"), *[v.alias(k) for k, v in cols.items()])
+    return _scored(rows, keep, margin_sql(features))

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnguard.functions.draws import draw_bits, uniform
+from churnguard.functions.draws import draw_bits_sql, uniform_sql
 
 # The exact split counts rows in 2^16 draw buckets; only the one bucket that
 # straddles the cut is ranked row by row.
@@ -23,7 +23,7 @@ def split_approx(df: DataFrame, key: str, test_size: float = 0.2, seed: int = 42
 
     A row's side never depends on other rows; the test share is near test_size.
     """
-    return df.withColumn("side", F.when(uniform(key, salt, seed) < F.lit(test_size), "test").otherwise("train"))
+    return df.withColumn("side", F.expr(f"CASE WHEN {uniform_sql(key, salt, seed)} < {test_size!r}D THEN 'test' ELSE 'train' END"))
 
 
 def exact_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int = 42, salt: str = "split") -> DataFrame:
@@ -39,7 +39,7 @@ def exact_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int = 42,
     The key must be unique for the result to be repeatable.
     """
     shift = 32 - BUCKET_BITS
-    keyed = df.withColumn("_h", draw_bits(key, salt, seed)).withColumn("_b", F.shiftright(F.col("_h"), shift))
+    keyed = df.withColumn("_h", F.expr(draw_bits_sql(key, salt, seed))).withColumn("_b", F.expr(f"shiftright(_h, {shift})"))
 
     counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     running = counts.select(

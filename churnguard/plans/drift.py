@@ -3,12 +3,12 @@ the model's score drift that decides whether to retrain."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnguard import presets
-from churnguard.functions.binning import assign_bin, equal_width_edges
-from churnguard.functions.parsing import nan_to_null, parse_decimal, valid_number
+from churnguard.functions.binning import assign_bin_sql, equal_width_edges_sql
+from churnguard.functions.parsing import parse_decimal
 from churnguard.operators import drift, scoring
 from churnguard.operators.perturb import simulate_drift
 from churnguard.plans.common import latest_state, prepared, scratch, table, test_side
@@ -44,16 +44,16 @@ def pooled_range(spark: SparkSession, folder: str) -> DataFrame:
     """Smallest and largest MonthlyCharges over both extracts."""
     base, new = _charges(spark, folder)
     both = base.select(presets.MONTHLY_CHARGES).unionByName(new.select(presets.MONTHLY_CHARGES))
-    x = F.col(presets.MONTHLY_CHARGES)
-    return both.where(valid_number(x)).agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
+    x = presets.MONTHLY_CHARGES
+    return both.where(f"{x} IS NOT NULL AND NOT isnan({x})").selectExpr(f"min({x}) AS lo", f"max({x}) AS hi")
 
 
 def equal_width_edges_job(spark: SparkSession, folder: str, num_bins: int = 10, eps: float = 1e-4) -> DataFrame:
     """The 11 PSI bin edges over the pooled MonthlyCharges range."""
     r = pooled_range(spark, folder)
-    edges = equal_width_edges(F.col("lo"), F.col("hi"), num_bins, eps)
-    entries = [F.struct(F.lit(i).alias("i"), e.alias("edge")) for i, e in enumerate(edges)]
-    return r.select(F.inline(F.array(*entries)))
+    edges = equal_width_edges_sql("lo", "hi", num_bins, eps)
+    entries = ", ".join(f"named_struct('i', {i}, 'edge', {e})" for i, e in enumerate(edges))
+    return r.selectExpr(f"inline(array({entries}))")
 
 
 def _sides(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,31 +65,24 @@ def assign_bins(spark: SparkSession, folder: str, num_bins: int = 10, eps: float
     """Every row of both extracts with its right-closed MonthlyCharges bin."""
     rows = _sides(spark, folder)
     r = pooled_range(spark, folder)
-    edges = equal_width_edges(F.col("lo"), F.col("hi"), num_bins, eps)
-    r = r.select(*[edges[i].alias(f"_e{i}") for i in range(1, num_bins)])
-    x = nan_to_null(F.col(presets.MONTHLY_CHARGES))
-    inner = [F.col(f"_e{i}") for i in range(1, num_bins)]
-    return rows.crossJoin(F.broadcast(r)).select(
-        "side", presets.KEY, presets.MONTHLY_CHARGES, assign_bin(x, inner).alias("bin")
-    )
+    edges = equal_width_edges_sql("lo", "hi", num_bins, eps)
+    r = r.selectExpr(*[f"{edges[i]} AS _e{i}" for i in range(1, num_bins)])
+    binned = assign_bin_sql(presets.MONTHLY_CHARGES, [f"_e{i}" for i in range(1, num_bins)])
+    return rows.crossJoin(F.broadcast(r)).selectExpr("side", presets.KEY, presets.MONTHLY_CHARGES, f"{binned} AS bin")
 
 
 def bin_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per side and bin, all 20 (side, bin) pairs present."""
     t = psi_table(spark, folder)
-    return t.select(
-        F.inline(F.array(
-            F.struct(F.lit("base").alias("side"), F.col("bin"), F.col("n_base").alias("n")),
-            F.struct(F.lit("new").alias("side"), F.col("bin"), F.col("n_new").alias("n")),
-        ))
+    return t.selectExpr(
+        "inline(array(named_struct('side', 'base', 'bin', bin, 'n', n_base), named_struct('side', 'new', 'bin', bin, 'n', n_new)))"
     )
 
 
 def bin_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each bin's share of its side before the zero floor."""
     h = bin_histogram(spark, folder)
-    total = F.sum("n").over(Window.partitionBy("side"))
-    return h.select("side", "bin", "n", F.try_divide(F.col("n").cast("double"), total.cast("double")).alias("share"))
+    return h.selectExpr("side", "bin", "n", "try_divide(CAST(n AS DOUBLE), CAST(sum(n) OVER (PARTITION BY side) AS DOUBLE)) AS share")
 
 
 def feature_psi_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +146,7 @@ def check_model_drift_frames(base: DataFrame, new: DataFrame, state: DataFrame,
     if work is not None:
         bins.write.parquet(f"{work}/psi_table")
         bins = new.sparkSession.read.parquet(f"{work}/psi_table")
-    summary = drift.psi_summary(bins).crossJoin(F.broadcast(state.select(F.col("version").alias("model_version"))))
+    summary = drift.psi_summary(bins).crossJoin(F.broadcast(state.selectExpr("version AS model_version")))
     return summary.select("model_version", "n_base", "n_new", "psi", "drifted"), bins
 
 
@@ -177,6 +170,6 @@ def check_model_drift_stable(spark: SparkSession, folder: str) -> DataFrame:
     sb = scoring.score_raw(base, state)
     sn = scoring.score_raw(new, state)
     summary = drift.psi_report(sb, sn, "score", materialize_samples=True)
-    return summary.crossJoin(F.broadcast(state.select(F.col("version").alias("model_version")))).select(
+    return summary.crossJoin(F.broadcast(state.selectExpr("version AS model_version"))).select(
         "model_version", "n_base", "n_new", "psi", "drifted"
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnguard import presets
-from churnguard.functions.parsing import DECIMAL_TEXT, parse_decimal, parse_int
+from churnguard.functions.parsing import parse_decimal, parse_decimal_sql, parse_int, parse_int_sql
+from churnguard.functions.sql import q
 from churnguard.operators import prepare
 from churnguard.plans.common import prepared, table, write_and_read
 
@@ -105,11 +106,11 @@ def features_and_label(spark: SparkSession, folder: str) -> DataFrame:
 def total_charges_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose TotalCharges cannot become an int, with the reason."""
     df = table(spark, folder, "churn_base")
-    raw = F.col(presets.TOTAL_CHARGES)
+    raw = q(presets.TOTAL_CHARGES)
     reason = (
-        F.when(raw.isNull(), "null")
-        .when(F.trim(raw, F.lit(" \t\n\r\f\u000b")) == "", "blank")
-        .when(raw.rlike(DECIMAL_TEXT) & parse_decimal(raw).isNotNull(), "out_of_range")
-        .otherwise("unparsable")
+        f"CASE WHEN {raw} IS NULL THEN 'null' "
+        f"WHEN regexp_replace({raw}, '\\\\s', '') = '' THEN 'blank' "
+        f"WHEN {parse_decimal_sql(raw)} IS NOT NULL THEN 'out_of_range' "
+        f"ELSE 'unparsable' END"
     )
-    return df.where(parse_int(raw).isNull()).select(presets.KEY, presets.CUSTOMER, presets.TOTAL_CHARGES, reason.alias("reason"))
+    return df.where(f"{parse_int_sql(raw)} IS NULL").selectExpr(presets.KEY, presets.CUSTOMER, presets.TOTAL_CHARGES, f"{reason} AS reason")
