@@ -55,8 +55,8 @@ def model_state(
     """One row per (model_name, version) with weights and lookup maps as columns.
 
     A feature that the model does not list gets a null weight and does not
-    contribute to the margin. Codes are deduplicated per (model, version,
-    feature, value), keeping the smallest code.
+    contribute to the margin. A value listed more than once takes its smallest
+    code; the overflow code is 1 + the highest code listed for the feature.
     """
     weights = versions.selectExpr(
         *STATE_META,
@@ -66,14 +66,16 @@ def model_state(
             for f in features
         ],
     )
-    entries = codes.groupBy("model_name", "version", "feature", "value").agg(F.expr("min(code)").alias("code"))
+    entries = codes.groupBy("model_name", "version", "feature", "value").agg(
+        F.expr("min(code)").alias("code"), F.expr("max(code)").alias("top")
+    )
     fields = []
     for f in string_features:
         is_f = f"feature = {text(f)}"
         fields += [
             f"{text(_m(f))}, map_from_entries(collect_list(CASE WHEN {is_f} AND value IS NOT NULL THEN struct(value, code) END))",
             f"{text(_n(f))}, min(CASE WHEN {is_f} AND value IS NULL THEN code END)",
-            f"{text(_o(f))}, coalesce(max(CASE WHEN {is_f} THEN code END), 0) + 1",
+            f"{text(_o(f))}, coalesce(max(CASE WHEN {is_f} THEN top END), 0) + 1",
         ]
     maps = entries.groupBy("model_name", "version").agg(F.expr("named_struct(" + ", ".join(fields) + ")").alias("_s"))
     maps = maps.selectExpr("model_name", "version", "_s.*")
