@@ -67,10 +67,18 @@ def start_daily_psi_stream(
     return writer.start()
 
 
+DAILY_SCHEMA = "day date, n_new bigint, psi double, drifted boolean"
+
+
 def read_daily(spark: SparkSession, results_path: str) -> DataFrame:
-    return spark.read.parquet(results_path).select(
-        F.col("day").cast("date").alias("day"), "n_new", "psi", "drifted"
-    )
+    """The daily results; no rows when no day has had a value yet."""
+    try:
+        stored = spark.read.parquet(results_path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], DAILY_SCHEMA)
+        raise
+    return stored.select(F.col("day").cast("date").alias("day"), "n_new", "psi", "drifted")
 
 
 CUSTOMER_SCORE_COLUMNS = ["request_id", "sent_at", "model_version", "score", "prediction"]

@@ -65,8 +65,8 @@ def test_registered_model_scores_like_the_fitted_one(spark, sides):
     assert version == 1
     state = scoring.load_state(scoring.model_state(scoring.latest_version(registry.versions(), "m"), registry.codes()))
     _, acc = svm.accuracy_of(sides.test, model, LABEL)
-    test = sides.test.where(F.col(presets.LABEL).isNotNull())
-    encoded = test.select(presets.KEY, presets.LABEL, *presets.FEATURES)
-    scored = scoring.score_encoded(encoded, state, keep=(presets.KEY, presets.LABEL))
-    row = metrics.accuracy(scored, presets.LABEL, "prediction").first()
+    test = sides.test.where(F.col(LABEL).isNotNull())
+    encoded = test.selectExpr(presets.KEY, f"CASE WHEN {LABEL} = 1 THEN 'Yes' ELSE 'No' END AS truth", *presets.FEATURES)
+    scored = scoring.score_encoded(encoded, state, keep=(presets.KEY, "truth"))
+    row = metrics.accuracy(scored, "truth", "prediction").first()
     assert row["accuracy"] == pytest.approx(acc)
