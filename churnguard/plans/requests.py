@@ -3,6 +3,8 @@ streaming scoring and the stream monitors."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from churnguard.plans.common import latest_state, scratch, table, test_side
 from churnguard.sources.tables import stream_source
 from churnguard.streaming import monitors
 from churnguard.streaming.scoring import read_batches, score_valid_requests, start_scoring_stream
-from churnguard.workspace import materialize
+from churnguard.workspace import materialize, shared_root
 
 LATE_AFTER_MICROS = 3_600_000_000
 
@@ -61,8 +63,20 @@ def _registry_loader(spark: SparkSession, folder: str):
     return load
 
 
-def run_request_scoring(spark: SparkSession, folder: str, work: str) -> tuple[str, str]:
-    """Run the scoring stream over the whole log until caught up; returns (scores, quarantine) paths."""
+def scoring_stream_folder(spark: SparkSession, folder: str) -> str:
+    """The sink and checkpoint folder of the scoring stream over one request log.
+
+    One per application and log: the stream resumes from its checkpoint on every
+    call, so the monitors that read its scores share one scored log instead of
+    each scoring it again, and only messages that arrived since are processed.
+    """
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/churnguard/streams/{spark.sparkContext.applicationId}/{key}"
+
+
+def run_request_scoring(spark: SparkSession, folder: str, work: str | None = None) -> tuple[str, str]:
+    """Run the scoring stream until it has caught up with the log; returns (scores, quarantine) paths."""
+    work = work or scoring_stream_folder(spark, folder)
     scores, quarantine = f"{work}/scores", f"{work}/quarantine"
     q = start_scoring_stream(
         spark,
@@ -78,13 +92,13 @@ def run_request_scoring(spark: SparkSession, folder: str, work: str) -> tuple[st
 
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Score the request stream with the model version in effect, once per message."""
-    scores, _ = run_request_scoring(spark, folder, scratch(spark, "stream_score_requests"))
+    scores, _ = run_request_scoring(spark, folder)
     return read_batches(spark, scores).select("request_id", "received_at", "customerID", "model_version", "score", "prediction")
 
 
 def requests_by_version_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per day of receipt and model version: scored and unscored requests, mean churn probability."""
-    scores, _ = run_request_scoring(spark, folder, scratch(spark, "requests_by_version_daily"))
+    scores, _ = run_request_scoring(spark, folder)
     s = read_batches(spark, scores)
     return s.groupBy(F.to_date("received_at").alias("day"), "model_version").agg(
         F.count("score").alias("n_scored"),
@@ -95,7 +109,7 @@ def requests_by_version_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Per day of receipt: deciles of the served scores from a quantile sketch, and the exact count."""
-    scores, _ = run_request_scoring(spark, folder, scratch(spark, "score_quantiles_approx"))
+    scores, _ = run_request_scoring(spark, folder)
     s = read_batches(spark, scores).where(F.col("score").isNotNull())
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
     per_day = s.groupBy(F.to_date("received_at").alias("day")).agg(
@@ -111,7 +125,7 @@ def score_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def latest_customer_score(spark: SparkSession, folder: str) -> DataFrame:
     """One current score per customer, kept by a streaming aggregation over the scores."""
     work = scratch(spark, "latest_customer_score")
-    scores, _ = run_request_scoring(spark, folder, work)
+    scores, _ = run_request_scoring(spark, folder)
     schema = spark.read.parquet(scores).schema
     q = monitors.start_customer_score_stream(spark, scores, schema, f"{work}/customers", f"{work}/checkpoint/customers")
     q.awaitTermination()
@@ -157,3 +171,17 @@ def daily_feature_psi(spark: SparkSession, folder: str) -> DataFrame:
     q.awaitTermination()
     return monitors.read_daily(spark, f"{work}/daily")
 
+
+
+def client_traffic_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of receipt and calling client: distinct requests, how many are invalid
+    or arrived over an hour late, and the invalid share; shows which caller sends bad
+    or delayed messages."""
+    checked = requests.validated(requests.dedupe(_log(spark, folder).select("request_id", "received_at", "sent_at", "client", "body")))
+    delay = "timestampdiff(MICROSECOND, sent_at, received_at)"
+    return checked.groupBy(F.to_date("received_at").alias("day"), "client").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.expr("count_if(NOT valid)").alias("n_invalid"),
+        F.expr(f"count_if({delay} > {LATE_AFTER_MICROS})").alias("n_late"),
+        F.expr("avg(CASE WHEN valid THEN 0D ELSE 1D END)").alias("share_invalid"),
+    )

@@ -75,3 +75,10 @@ DAILY_FEATURE_PSI_SQL = (
     )
     + ")"
 )
+
+CLIENT_TRAFFIC_DAILY_SQL = f"""
+SELECT CAST(received_at AS DATE) AS day, client, count(*) AS n_requests,
+       CAST(count_if({request_reason()} <> 'ok') AS BIGINT) AS n_invalid,
+       CAST(count_if(epoch_us(received_at) - epoch_us(sent_at) > 3600000000) AS BIGINT) AS n_late,
+       avg(CASE WHEN {request_reason()} = 'ok' THEN 0.0 ELSE 1.0 END) AS share_invalid
+FROM ({distinct_requests()}) GROUP BY ALL"""
