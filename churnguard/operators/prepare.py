@@ -179,10 +179,28 @@ def category_domain(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return dense_positions(values)
 
 
+# Up to this many distinct (column, value) pairs are gathered into a local table
+# in the same pass that finds them; more are written out and ranked in ranges.
+LOCAL_PAIRS_LIMIT = 100_000
+
+
+def distinct_pairs(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """Distinct (column, value) pairs and their number, in one pass over df.
+
+    The pass stops collecting after LOCAL_PAIRS_LIMIT + 1 pairs; a set that
+    small is kept as a local table, a larger one is written to the shared folder.
+    """
+    pairs = long_values(df, columns)
+    head = pairs.limit(LOCAL_PAIRS_LIMIT + 1).collect()
+    if len(head) <= LOCAL_PAIRS_LIMIT:
+        return df.sparkSession.createDataFrame(head, pairs.schema), len(head)
+    pairs = materialize(pairs)
+    return pairs, pairs.count()
+
+
 def fit_dictionary_sized(df: DataFrame, columns: Sequence[str], style: str = "dense") -> tuple[DataFrame, int]:
     """fit_dictionary, also returning the number of dictionary entries."""
-    pairs = materialize(long_values(df, columns))
-    size = pairs.count()
+    pairs, size = distinct_pairs(df, columns)
     positions = dense_positions(pairs.where(F.col("value").isNotNull()), size=size)
     nulls = pairs.where(F.col("value").isNull()).select("column", F.lit(1).alias("_has_null"))
     if style == "codes":
@@ -202,7 +220,7 @@ def fit_dictionary(df: DataFrame, columns: Sequence[str], style: str = "dense")
     style='dense': dense rank from 1 in byte order with null first, so null is a
     category with code 1 when the column has one.
     style='codes': position from 0 over non-null values; null maps to -1.
-    The distinct pairs are written once, so the table is scanned once.
+    The table is scanned once, for its distinct pairs.
     """
     return fit_dictionary_sized(df, columns, style)[0]
 
