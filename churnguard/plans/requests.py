@@ -47,12 +47,21 @@ def late_requests_by_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# HLL sketch size: 2^14 buckets, about 0.8% relative standard error on large
+# counts; small counts are kept as exact lists inside the sketch.
+HLL_LG_K = 14
+
+
 def distinct_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day of receipt: exact distinct requests and an estimate of distinct customers (2% rsd)."""
+    """Per day of receipt: exact distinct requests and a sketch estimate of distinct customers.
+
+    The estimate comes from a mergeable HLL sketch per day, within 5% of the true
+    count (small days are counted exactly by the sketch's list mode).
+    """
     log = _log(spark, folder)
     return log.groupBy(F.to_date("received_at").alias("day")).agg(
         F.count_distinct("request_id").alias("n_requests"),
-        F.approx_count_distinct(presets.CUSTOMER, 0.02).alias("n_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(presets.CUSTOMER, HLL_LG_K)).alias("n_customers"),
     )
 
 
