@@ -16,10 +16,12 @@ of documents. No task sees more than its own share of the pieces.
 
 from __future__ import annotations
 
+import os
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +34,10 @@ from pyspark.sql import functions as F
 from churnguard.llm.words import SPACED, find_words, row_groups, text_buffer
 from churnguard.workspace import materialize
 
-#: Words whose ids a task remembers; beyond it the memory starts anew.
-WORDS_REMEMBERED = 500_000
+#: Words whose ids a worker remembers; beyond it the memory starts anew.
+WORDS_REMEMBERED = 1_500_000
+#: Words encoded in one call.
+WORDS_AT_ONCE = 4096
 
 
 class Run(NamedTuple):
@@ -103,57 +107,84 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> tuple[list[Run], in
     return runs, bins
 
 
+#: Bytes between which the tokenizer is known to cut: ASCII letters (1), and other ASCII characters but the apostrophe (2).
+_PARTS = np.zeros(256, dtype=np.uint8)
+_PARTS[[*range(65, 91), *range(97, 123)]] = 1
+_PARTS[[i for i in range(33, 127) if not chr(i).isalpha() and i != 39]] = 2
+_PROBE = "Don't stop: (words), 'quoted' a1b2 x-y... É.é 12,5 <b>it's</b>"
+
+
 class WordIds:
-    """Token ids of texts for a tokenizer that always cuts at white space: each distinct word is encoded once."""
+    """Token ids of texts for a tokenizer that cuts at white space and between letters and punctuation:
+    each distinct word is encoded once and then looked up."""
 
     def __init__(self, tokenizer_json: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._checked = False
+        special = sorted((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items())
+        self._special = [text.encode() for _, text in special]
+        self._mark_id, self._mark = special[0] if special else (None, None)
         self._forget()
+        if not np.array_equal(self._encode(_PROBE), self(pa.array([_PROBE]))[0]):
+            raise ValueError("this tokenizer joins text across white space or punctuation; it can't be applied word by word")
 
     def _forget(self) -> None:
-        self._row: dict[int, int] = {}
-        self._ids = np.zeros(0, dtype=np.uint32)
+        self._codes = np.zeros(0, dtype=np.uint64)
         self._start = np.zeros(0, dtype=np.int64)
-        self._size = np.zeros(0, dtype=np.int64)
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self._size = np.zeros(0, dtype=np.int32)
+        self._ids = np.zeros(0, dtype=np.uint32)
 
-    def _learn(self, codes: np.ndarray, texts: list[str]) -> None:
-        ids = self._encode(texts)
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(size.sum()))
-        self._row.update(zip(codes.tolist(), range(len(self._size), len(self._size) + len(ids)), strict=True))
-        self._start = np.concatenate([self._start, len(self._ids) + np.cumsum(size) - size])
-        self._size = np.concatenate([self._size, size])
-        self._ids = np.concatenate([self._ids, flat])
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words and how many each has. They are encoded together, parted by a special token."""
+        if self._mark is not None:
+            ids = self._encode(self._mark.join(words))
+            marks = np.flatnonzero(ids == self._mark_id)
+            if len(marks) == len(words) - 1:
+                return np.delete(ids, marks), np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
+        each = [self._encode(w) for w in words]
+        return np.concatenate(each), np.array([len(x) for x in each])
+
+    def _learn(self, codes: np.ndarray, words: list[str]) -> None:
+        """Remember the ids of new words; `codes` are sorted."""
+        parts = [self._encode_words(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        size = np.concatenate([p[1] for p in parts])
+        at = np.searchsorted(self._codes, codes)
+        self._codes = np.insert(self._codes, at, codes)
+        self._start = np.insert(self._start, at, len(self._ids) + np.cumsum(size) - size)
+        self._size = np.insert(self._size, at, size)
+        self._ids = np.concatenate([self._ids, *(p[0] for p in parts)])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids begin (one more entry than texts)."""
-        words = find_words(texts, SPACED)
+        raw, _ = text_buffer(texts)
+        data = raw.tobytes()
+        words = find_words(texts, SPACED, None if any(s in data for s in self._special) else _PARTS)
         which, distinct = pd.factorize(words.code)
-        if len(self._row) > WORDS_REMEMBERED:
+        if len(self._codes) > WORDS_REMEMBERED:
             self._forget()
-        new = np.array([c not in self._row for c in distinct.tolist()], dtype=bool)
-        if new.any():
+        known = self._codes[np.minimum(np.searchsorted(self._codes, distinct), len(self._codes) - 1)] == distinct if len(self._codes) else np.zeros(len(distinct), bool)
+        if not known.all():
             seen = np.empty(len(distinct), dtype=np.int64)
             seen[which[::-1]] = np.arange(len(which))[::-1]
-            raw, _ = text_buffer(texts)
-            data = raw.tobytes()
-            self._learn(distinct[new], [data[words.start[i] : words.end[i]].decode() for i in seen[new].tolist()])
-        rows = np.fromiter((self._row[c] for c in distinct.tolist()), np.int64, len(distinct))[which]
-        size = self._size[rows]
+            new = np.flatnonzero(~known)
+            new = new[np.argsort(distinct[new])]
+            self._learn(distinct[new], [data[a:b].decode() for a, b in zip(words.start[seen[new]].tolist(), words.end[seen[new]].tolist(), strict=True)])
+        rows = np.searchsorted(self._codes, distinct)[which]
+        size = self._size[rows].astype(np.int64)
         after = np.concatenate([[0], np.cumsum(size)])
         ids = self._ids[np.repeat(self._start[rows] - after[:-1], size) + np.arange(after[-1])]
-        first = after[words.first]
-        if not self._checked and len(texts):
-            self._checked = True
-            if self._encode([texts[0].as_py() or ""])[0] != ids[: first[1]].tolist():
-                raise ValueError("this tokenizer joins text across white space; it can't be applied word by word")
-        return ids, first
+        return ids, after[words.first]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordIds:
+    """One encoder for all tasks that a worker process runs."""
+    return WordIds(tokenizer_json)
 
 
 def _cut(ids: np.ndarray, first: np.ndarray, capacity: int, end_id: int) -> tuple[np.ndarray, ...]:
@@ -188,7 +219,7 @@ def tokenized_pieces(
     shared = spark.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, seen = WordIds(shared.value), np.zeros(capacity + 1, dtype=np.int64)
+        encode, seen = worker_encoder(shared.value), np.zeros(capacity + 1, dtype=np.int64)
         task = TaskContext.get().partitionId()
         for rows in row_groups(batches, "text"):
             ids, text, number, start, length = _cut(*encode(rows["text"]), capacity, end_id)

@@ -116,10 +116,17 @@ def word_places(raw: np.ndarray, bounds: np.ndarray, is_word: np.ndarray) -> tup
     return places[0::2], places[1::2]
 
 
-def find_words(texts: pa.Array, kind: WordClass) -> Words:
-    """Fingerprints and byte places (in the joined buffer) of all words of the texts."""
+def find_words(texts: pa.Array, kind: WordClass, parts: np.ndarray | None = None) -> Words:
+    """Fingerprints and byte places (in the joined buffer) of all words of the texts.
+
+    `parts` gives bytes a class; words are also cut between a byte of class 1 and one of class 2.
+    """
     raw, bounds = text_buffer(texts)
     start, end = word_places(raw, bounds, kind.is_word)
+    if parts is not None and len(start):
+        own = parts[raw]
+        cuts = np.setdiff1d(np.flatnonzero(own[1:] * own[:-1] == 2) + 1, start, assume_unique=True)
+        start, end = (np.sort(np.concatenate([x, cuts]), kind="stable") for x in (start, end))
     return Words(_word_codes(raw, start, end, kind.codes), np.searchsorted(start, bounds), start, end)
 
 
