@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnguard.llm.words import SPACED, Words, find_words, mix, row_groups, windows
@@ -55,7 +55,10 @@ def _scattered(n: int, salt: int) -> np.ndarray:
 
 
 def _repeated_anchors(docs: DataFrame, size: int) -> DataFrame:
-    """Per document with any: the runs of windows whose anchor occurs elsewhere too."""
+    """Per document with any: the runs of windows whose anchor occurs elsewhere too.
+
+    A run is one number: start * 2 * size + 2 * (windows in the run) + (1 if known to repeat nearby).
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches, "text"):
@@ -81,15 +84,13 @@ def _repeated_anchors(docs: DataFrame, size: int) -> DataFrame:
                 {
                     "key": np.concatenate([out, key[told]]).astype(np.int64),
                     "doc_id": np.concatenate([ids[own], ids[own[told]]]),
-                    "start": np.concatenate([start, start[told]]).astype(np.int32),
-                    "n": np.concatenate([n, np.zeros(len(told), dtype=np.int64)]).astype(np.int32),
-                    "known": np.concatenate([here, np.zeros(len(told), dtype=bool)]),
+                    "run": np.concatenate([start * 2 * size + n * 2 + here, np.zeros(len(told), dtype=np.int64)]),
                 }
             )
 
-    found = docs.mapInArrow(run, "key bigint, doc_id bigint, start int, n int, known boolean")
+    found = docs.mapInArrow(run, "key bigint, doc_id bigint, run bigint")
     counted = found.withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("key")))
-    return counted.filter("n > 0 AND (known OR met > 1)").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("places"))
+    return counted.filter("run > 0 AND (run % 2 = 1 OR met > 1)").groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 
 
 def _earlier_copies(docs: DataFrame) -> DataFrame:
@@ -103,62 +104,52 @@ def _repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     """Windows that also start earlier: doc_id, start, n (windows in a row) and the earlier place of the first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(batch.column("places").is_valid().to_numpy(False) & ~batch.column("copy_of").is_valid().to_numpy(False)))
-            for rows in row_groups(iter([batch]), "text"):
-                words = find_words(rows["text"], SPACED)
-                places = rows["places"]
-                own = np.repeat(np.arange(rows.num_rows), np.asarray(places.value_lengths()))
-                start, n = (places.flatten().field(k).to_numpy().astype(np.int64) for k in (0, 1))
-                at = np.repeat(words.first[own] + start - (np.cumsum(n) - n), n) + np.arange(n.sum())
-                ids = np.asarray(rows["doc_id"])
-                row = np.repeat(own, n)
-                fits = at + size <= words.first[row + 1]
-                at, row = at[fits], row[fits]
-                if not len(at):
-                    continue
-                full = windows(words, size, 5)[at]
-                check = (windows(words, size, 7)[at] >> np.uint64(33)).astype(np.int32)
-                start = at - words.first[row]
-                order = np.lexsort((start, ids[row], full))
-                at, row, full, check, start = (x[order] for x in (at, row, full, check, start))
-                first = np.concatenate([[True], full[1:] != full[:-1]])
-                leader = np.flatnonzero(first)[np.cumsum(first) - 1]
-                later = (ids[row] != ids[row[leader]]) | (start != start[leader])
-                keep = np.flatnonzero(first)
-                yield _window_batch(full[keep], check[keep], ids[row[keep]], start[keep], np.ones(len(keep)), None, None)
-                back = np.flatnonzero(later)
-                back = back[np.lexsort((start[back], row[back]))]
-                if len(back):
-                    r, s, ref_row, ref = row[back], start[back], row[leader[back]], start[leader[back]]
-                    new = (r[1:] != r[:-1]) | (s[1:] != s[:-1] + 1) | (ref_row[1:] != ref_row[:-1]) | (ref[1:] != ref[:-1] + 1)
-                    begins = np.flatnonzero(np.concatenate([[True], new]))
-                    runs = np.diff(np.append(begins, len(back)))
-                    keys = _scattered(len(begins), int(ids[0]) + 1)
-                    yield _window_batch(keys, np.zeros(len(begins)), ids[r[begins]], s[begins], runs, ids[ref_row[begins]], ref[begins])
-
-    found = docs.mapInArrow(run, "key bigint, check int, doc_id bigint, start int, n int, ref_doc bigint, ref_start int")
-    earliest = F.min(F.struct("doc_id", "start")).over(Window.partitionBy("key", "check"))
-    placed = found.withColumn("first", earliest)
-    known = F.col("ref_doc").isNotNull()
-    return placed.filter(known | (F.col("first") < F.struct("doc_id", "start"))).select(
-        "doc_id", "start", "n", F.coalesce("ref_doc", "first.doc_id").alias("ref_doc"), F.coalesce("ref_start", "first.start").alias("ref_start")
+        for rows in row_groups(batches, "text"):
+            words = find_words(rows["text"], SPACED)
+            own = np.repeat(np.arange(rows.num_rows), np.asarray(rows["runs"].value_lengths()))
+            begin, n = np.divmod(rows["runs"].flatten().to_numpy() // 2, size)
+            at = np.unique(np.repeat(words.first[own] + begin - (np.cumsum(n) - n), n) + np.arange(n.sum()))
+            row = np.searchsorted(words.first, at, side="right") - 1
+            if not len(at):
+                continue
+            ids = np.asarray(rows["doc_id"])
+            full, start = windows(words, size, 5)[at], at - words.first[row]
+            check = (windows(words, size, 7)[at] >> np.uint64(33)).astype(np.int64)
+            order = np.lexsort((start, ids[row], full))
+            first = np.concatenate([[True], full[order][1:] != full[order][:-1]])
+            leader = np.empty(len(at), dtype=np.int64)
+            leader[order] = order[np.flatnonzero(first)[np.cumsum(first) - 1]]
+            alone = np.flatnonzero(leader == np.arange(len(at)))
+            yield _window_batch(full[alone], ids[row[alone]], (start[alone] << 31) | check[alone], None)
+            back = np.flatnonzero((ids[row] != ids[row[leader]]) | (start != start[leader]))
+            if len(back):
+                r, s, ref_row, ref = row[back], start[back], row[leader[back]], start[leader[back]]
+                new = (r[1:] != r[:-1]) | (s[1:] != s[:-1] + 1) | (ref_row[1:] != ref_row[:-1]) | (ref[1:] != ref[:-1] + 1)
+                begins = np.flatnonzero(np.concatenate([[True], new]))
+                known = [np.diff(np.append(begins, len(back))), ids[ref_row[begins]], ref[begins]]
+                yield _window_batch(_scattered(len(begins), int(ids[0]) + 1), ids[r[begins]], s[begins] << 31, known)
+
+    found = docs.mapInArrow(run, "key bigint, doc_id bigint, place bigint, known struct<n: int, ref_doc: bigint, ref_start: int>")
+    placed = found.withColumn("first", F.min(F.struct("doc_id", "place")).over(Window.partitionBy("key")))
+    same_text = F.expr("first.place & 2147483647 = place & 2147483647")
+    later = F.col("known").isNotNull() | ((F.col("first") < F.struct("doc_id", "place")) & same_text)
+    return placed.filter(later).select(
+        "doc_id",
+        F.expr("CAST(shiftright(place, 31) AS INT) AS start"),
+        F.coalesce("known.n", F.lit(1)).alias("n"),
+        F.coalesce("known.ref_doc", "first.doc_id").alias("ref_doc"),
+        F.coalesce("known.ref_start", F.expr("CAST(shiftright(first.place, 31) AS INT)")).alias("ref_start"),
     )
 
 
-def _window_batch(key, check, doc_id, start, n, ref_doc, ref_start) -> pa.RecordBatch:
-    size = len(key)
-    return pa.RecordBatch.from_pydict(
-        {
-            "key": key.astype(np.int64),
-            "check": check.astype(np.int32),
-            "doc_id": doc_id,
-            "start": start.astype(np.int32),
-            "n": n.astype(np.int32),
-            "ref_doc": pa.nulls(size, pa.int64()) if ref_doc is None else pa.array(ref_doc, pa.int64()),
-            "ref_start": pa.nulls(size, pa.int32()) if ref_start is None else pa.array(ref_start.astype(np.int32)),
-        }
-    )
+_KNOWN = pa.struct([("n", pa.int32()), ("ref_doc", pa.int64()), ("ref_start", pa.int32())])
+
+
+def _window_batch(key: np.ndarray, doc_id: np.ndarray, place: np.ndarray, known: list[np.ndarray] | None) -> pa.RecordBatch:
+    """Rows of the window index; `place` holds the start and 31 more bits of fingerprint."""
+    columns = [pa.array(x).cast(f.type) for x, f in zip(known or [], _KNOWN, strict=bool(known))]
+    held = pa.StructArray.from_arrays(columns, fields=list(_KNOWN)) if known else pa.nulls(len(key), _KNOWN)
+    return pa.RecordBatch.from_pydict({"key": key.astype(np.int64), "doc_id": doc_id, "place": place, "known": held})
 
 
 def parse_factors(found: list[dict], size: int) -> list[dict]:
@@ -197,13 +188,13 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, id_column: str = "
     equal results. An empty table gives an empty result. Ids are integers; other columns are ignored.
     """
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
-    named = docs.filter("doc_id IS NOT NULL")
+    named = docs.filter("doc_id IS NOT NULL")  # always joined by id, so its one shuffle serves all three passes
     copies = _earlier_copies(named.filter("text IS NOT NULL"))
-    marks = _repeated_anchors(named, size).join(copies, "doc_id", "full")
-    windows_found = _repeated_windows(docs.join(marks, "doc_id", "left").select("doc_id", "text", "places", "copy_of"), size)
-    place: list[str | Column] = ["start", "n", "ref_doc", "ref_start"]
-    by_doc = windows_found.groupBy("doc_id").agg(F.collect_set(F.struct(*place)).alias("found"))
-    result = docs.join(by_doc.join(copies, "doc_id", "full"), "doc_id", "left")
+    first_texts = named.join(copies, "doc_id", "left").filter("copy_of IS NULL").select("doc_id", "text")
+    anchored = named.join(_repeated_anchors(first_texts, size), "doc_id").select("doc_id", "text", "runs")
+    found = F.collect_list(F.struct("start", "n", "ref_doc", "ref_start")).alias("found")
+    repeats = _repeated_windows(anchored, size).groupBy("doc_id").agg(found).join(copies, "doc_id", "full")
+    result = named.join(repeats, "doc_id", "left").unionByName(docs.filter("doc_id IS NULL"), allowMissingColumns=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches, "text"):
