@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from churnguard.llm.words import SPACED, Words, find_words, mix, row_groups, windows
 
@@ -187,7 +188,9 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, id_column: str = "
     as reference. Rows that repeat an id with the same text are one document to the comparison and get
     equal results. An empty table gives an empty result. Ids are integers; other columns are ignored.
     """
-    docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
+    docs = docs.select(*(F.col(c) if c == name else F.col(c).alias(name) for c, name in ((id_column, "doc_id"), (text_column, "text"))))
+    if docs.schema["doc_id"].dataType != LongType():
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("bigint"))
     named = docs.filter("doc_id IS NOT NULL")  # always joined by id, so its one shuffle serves all three passes
     copies = _earlier_copies(named.filter("text IS NOT NULL"))
     first_texts = named.join(copies, "doc_id", "left").filter("copy_of IS NULL").select("doc_id", "text")
