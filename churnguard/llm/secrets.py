@@ -51,18 +51,21 @@ def rule_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 
 class Automaton:
-    """A probabilistic automaton over ALPHABET, inferred from example strings."""
+    """A probabilistic automaton over ALPHABET, inferred from three quarters of the examples.
+
+    The others set `threshold`, the score that all but the unlikeliest credentials of this format reach.
+    """
 
     def __init__(self, examples: list[str], alpha: float = 0.05) -> None:
         self._next: list[dict[int, int]] = [{}]
         self._through: list[dict[int, int]] = [{}]
         self._count, self._ends = [0], [0]
-        for example in examples:
+        for example in (x for i, x in enumerate(examples) if i % 4):
             self._add([int(_SYMBOL[b]) for b in example.encode() if _SYMBOL[b] >= 0])
         self._bound = sqrt(0.5 * log(2 / alpha))
         self._merge_all()
         self._tabulate()
-        scores = self.score(examples)
+        scores = self.score(examples[::4])
         self.threshold = float(np.quantile(scores, 0.01)) if len(scores) else float("inf")
 
     def _add(self, symbols: list[int]) -> None:

@@ -102,11 +102,12 @@ class Words:
 def word_places(raw: np.ndarray, bounds: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every run of word bytes; a run ends where its text ends."""
     n = len(raw)
+    if not n:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     inside = is_word[raw]
-    edge = np.zeros(n + 1, dtype=bool)
-    edge[0:1] = inside[0:1]
+    edge = np.empty(n + 1, dtype=bool)
+    edge[0], edge[n] = inside[0], inside[-1]
     edge[1:n] = inside[1:] != inside[:-1]
-    edge[n] = n > 0 and inside[n - 1]
     cuts = bounds[1:-1]
     cuts = np.unique(cuts[(cuts > 0) & (cuts < n)])
     joined = cuts[inside[cuts] & inside[cuts - 1]]
