@@ -41,8 +41,9 @@ def spark() -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="churnguard-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None):  # can only be set before a session starts
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="churnguard-tests-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
