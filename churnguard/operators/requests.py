@@ -30,13 +30,19 @@ def dedupe(df: DataFrame, key: str = "request_id", count_name: str | None = None
 def body_reason(body: Column, required: Sequence[str] = presets.REQUIRED_BODY_FIELDS) -> Column:
     """'empty', 'not_json', 'missing_field' or 'ok' for a message body.
 
-    A body is JSON when it is exactly one object: it parses, and after trimming
-    it starts with '{' and ends with '}' (so trailing text after the object is
-    rejected). A required field must be present as a key; a JSON null counts.
+    A body is JSON when it is exactly one object. Spark's JSON functions stop after
+    the first value and take single quotes, so two more things are checked: put
+    into a list, alone and before another value, the body adds one element each
+    time, and no single quote stands outside a string. A required field must be
+    present as a key; a JSON null counts.
     """
     trimmed = F.trim(body, F.lit(" \t\n\r\f\u000b"))
     keys = F.json_object_keys(body)
-    is_object = keys.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    quoted = F.regexp_replace(body, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "").contains("'")
+    whole = F.coalesce(alone & followed & ~quoted, F.lit(False))
+    is_object = keys.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}") & whole
     has_all = F.lit(True)
     for f in required:
         has_all = has_all & F.array_contains(keys, F.lit(f))

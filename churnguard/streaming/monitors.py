@@ -62,7 +62,9 @@ def start_daily_psi_stream(
         finally:
             values.unpersist()
 
-    writer = request_stream(spark, source).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    # Ids stay in the stream's state without a time limit: a watermark would drop old messages.
+    distinct = request_stream(spark, source).dropDuplicates(["request_id"])
+    writer = distinct.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

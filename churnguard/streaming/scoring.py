@@ -1,8 +1,8 @@
 """Streaming scoring of the request log.
 
 The request log is read as a stream in arrival order. Redelivered copies of a
-message (same request_id, identical row) are dropped with a watermark-bounded
-deduplication, invalid messages go to a quarantine table with their reason,
+message (same request_id, identical row) are dropped by looking at what earlier
+batches have written, so a message is never too old to be scored; invalid messages go to a quarantine table with their reason,
 and valid ones are scored with the model version in effect when the message
 was received. Each micro-batch re-reads the model registry, so a newly
 registered version is used from the next batch on, without a restart.
@@ -15,7 +15,7 @@ each request_id exactly once in the result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 from churnguard import presets
 from churnguard.operators import requests, scoring
 
-DEDUPE_DELAY = "1 day"
-
 SCORE_COLUMNS = ["request_id", "received_at", "sent_at", "customerID", "model_version", "score", "p_positive", "prediction"]
 
 
@@ -57,15 +55,29 @@ def score_requests_batch(raw: DataFrame, state: DataFrame) -> tuple[DataFrame, D
 
 
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The request log as a stream with the declared schema, copies dropped."""
+    """The request log as a stream with the declared schema."""
     reader = spark.readStream.schema(presets.REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    # Watermarks need a TIMESTAMP column; received_at is stored without a time zone.
-    timed = stream.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-    deduped = timed.withWatermark("_event_time", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["request_id"])
-    return deduped.drop("_event_time")
+    return reader.parquet(source)
+
+
+def new_requests(batch: DataFrame, batch_id: int, tables: Sequence[str]) -> DataFrame:
+    """The batch's distinct messages that no earlier batch has written to any of the tables.
+
+    Copies are identical, so only stored rows from the batch's own time span are
+    looked at. A message of any age is new until it has been written once.
+    """
+    distinct = requests.dedupe(batch)
+    if not batch_id:
+        return distinct
+    span = batch.agg(F.min("received_at").alias("low"), F.max("received_at").alias("high")).first()
+    spark = batch.sparkSession
+    for path in tables:
+        stored = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+        stored = stored.where(F.col("received_at").between(F.lit(span["low"]), F.lit(span["high"])))
+        distinct = distinct.join(stored.select("request_id"), "request_id", "left_anti")
+    return distinct
 
 
 def write_batch_partition(df: DataFrame, table_path: str, batch_id: int) -> None:
@@ -94,7 +106,7 @@ def start_scoring_stream(
     codes) tables and is called for every micro-batch."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = requests.validated(batch).persist()
+        checked = requests.validated(new_requests(batch, batch_id, (scores_path, quarantine_path))).persist()
         try:
             versions, codes = load_registry()
             state = registry_state(versions, codes, model_name)

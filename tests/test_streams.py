@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from churnguard.operators.requests import body_reason
 from churnguard.plans.common import table
 from churnguard.streaming.scoring import read_batches, registry_state, score_requests_batch, start_scoring_stream
 
@@ -64,3 +65,26 @@ def test_restart_and_new_version(spark, small):
     early_versions = {r["model_version"] for r in final.where(F.col("received_at") < F.lit(cut)).select("model_version").distinct().collect()}
     assert 7 not in early_versions
     assert isinstance(cut, dt.datetime)
+
+
+def test_old_messages_that_arrive_late_are_scored_once(spark, small):
+    log = table(spark, small, "score_requests")
+    cut = log.selectExpr("percentile_approx(received_at, 0.5) AS t").first()["t"]
+    source, work = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="stream-")
+    versions, codes = table(spark, small, "model_versions"), table(spark, small, "model_codes")
+    newer, older = log.where(F.col("received_at") >= F.lit(cut)), log.where(F.col("received_at") < F.lit(cut))
+    for part in (newer, older, log.limit(200)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        final = _run(spark, source, lambda: (versions, codes), work)
+    batch, quarantined = score_requests_batch(log, registry_state(versions, codes))
+    assert sorted(r[0] for r in final.select("request_id").collect()) == sorted(r[0] for r in batch.select("request_id").collect())
+    assert read_batches(spark, f"{work}/quarantine").count() == quarantined.count()
+
+
+def test_only_one_whole_json_object_is_a_message(spark):
+    # Made-up bodies: damaged ones, and a good one with braces and quotes inside a text.
+    good = '{"a": "it\'s } {", "b": {"c": [1, 2]}}'
+    bodies = [good, good + ' {"a": 1}', good + "}", good + " x }", "{'a': 1}", good + ", " + good, "[1]", "  ", None]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    found = rows.select("i", body_reason(F.col("body"), required=["a"]).alias("r")).orderBy("i").collect()
+    assert [r.r for r in found] == ["ok", *["not_json"] * 6, "empty", "empty"]
