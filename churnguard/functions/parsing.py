@@ -37,6 +37,12 @@ def nan_to_null_sql(x: str) -> str:
     return f"(CASE WHEN NOT isnan({x}) THEN {x} END)"
 
 
+def decimal_text_sql(x: str) -> str:
+    """SQL for the shortest text that gives the double x again, without an exponent below 1e27."""
+    plain = f"CAST(try_cast(CAST({x} AS STRING) AS DECIMAL(38, 10)) AS STRING)"
+    return f"(CASE WHEN abs({x}) >= 1e7D THEN coalesce(regexp_replace({plain}, '(\\\\.\\\\d+?)0+$', '$1'), CAST({x} AS STRING)) ELSE CAST({x} AS STRING) END)"
+
+
 def valid_number_sql(x: str) -> str:
     return f"({x} IS NOT NULL AND NOT isnan({x}))"
 

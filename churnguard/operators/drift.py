@@ -5,9 +5,10 @@ the outer edges widened by eps. A bin share of exactly 0 becomes eps; nothing is
 renormalised. PSI = sum over bins of (p - q) * ln(p / q).
 
 With `by` columns, the new sample is split into groups (for example one per day)
-and each group is compared with the whole baseline, with its own pooled range.
-Only per-group ranges (one row per group) are broadcast; both samples are binned
-where they lie and reduced to per-bin counts before any shuffle.
+and each group is compared with its part of the baseline, or with all of it, over
+a pooled range of its own. A baseline shared by several groups is sorted once;
+every group's bin counts are then read off its running counts, so the cost does
+not grow with groups times baseline rows.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from churnguard.functions.binning import assign_bin_sql, equal_width_edges_sql
 from churnguard.functions.sql import dbl
+from churnguard.operators.ordered import global_order
 from churnguard.workspace import materialize
 
 DRIFT_THRESHOLD = 0.1
@@ -41,19 +43,19 @@ def _bin_expr(num_bins: int) -> Column:
 
 def pooled_ranges(
     base: DataFrame, new: DataFrame, by: Sequence[str] = (), num_bins: int = 10, eps: float = 1e-4,
-    base_grouped: bool = False,
+    base_by: Sequence[str] = (),
 ) -> DataFrame:
     """Per group: sample sizes, pooled lo/hi and the bin edges _e0 .. _e<num_bins>.
 
     `base` and `new` hold a double column `_x` of valid values; new also holds
-    `by`, and so does base when base_grouped.
+    `by`, and base holds `base_by`, a part of those columns.
     """
-    by = list(by)
+    by, base_by = list(by), list(base_by)
     bagg = [F.min("_x").alias("_blo"), F.max("_x").alias("_bhi"), F.count(F.lit(1)).alias("_tb")]
     nagg = [F.min("_x").alias("_nlo"), F.max("_x").alias("_nhi"), F.count(F.lit(1)).alias("_tn")]
     nstat = new.groupBy(*by).agg(*nagg) if by else new.agg(*nagg)
-    if by and base_grouped:
-        r = nstat.join(base.groupBy(*by).agg(*bagg), by, "full")
+    if base_by:
+        r = nstat.join(base.groupBy(*base_by).agg(*bagg), base_by, "full" if base_by == by else "left")
     else:
         r = nstat.crossJoin(base.agg(*bagg))
     r = r.select(
@@ -66,15 +68,39 @@ def pooled_ranges(
     return r.select("*", *_edge_columns(num_bins, eps))
 
 
-def _histogram(values: DataFrame, ranges: DataFrame, by: Sequence[str], join_on: Sequence[str], num_bins: int, name: str) -> DataFrame:
-    """Counts per (group, bin). Rows join their group's edges on join_on; with no
-    join columns every row is binned once per group (a shared baseline)."""
-    edges_only = F.broadcast(ranges.select(*by, *[f"_e{i}" for i in range(1, num_bins)]))
-    joined = values.join(edges_only, list(join_on)) if join_on else values.crossJoin(edges_only)
-    binned = joined.select(*by, _bin_expr(num_bins))
+def _histogram(values: DataFrame, ranges: DataFrame, by: Sequence[str], num_bins: int, name: str) -> DataFrame:
+    """Counts per (group, bin); each row is binned with its own group's edges."""
+    edges = F.broadcast(ranges.select(*by, *[f"_e{i}" for i in range(1, num_bins)]))
+    binned = values.join(edges, list(by)).select(*by, _bin_expr(num_bins))
     return binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias(name))
 
 
+def _shared_histogram(base: DataFrame, ranges: DataFrame, by: Sequence[str], base_by: Sequence[str], num_bins: int) -> DataFrame:
+    """Counts `_hb` per (group, bin) of a baseline that several groups share.
+
+    The baseline's distinct values and all groups' edges are put in one order
+    with running counts. A bin's count is the difference between the running
+    counts at its two edges; a value that equals an edge is counted below it.
+    """
+    by, base_by = list(by), list(base_by)
+    own = [c for c in by if c not in base_by]
+    kinds = dict(ranges.dtypes)
+    values = base.groupBy(*base_by, "_x").agg(F.count(F.lit(1)).alias("_n")).selectExpr(
+        *base_by, *[f"CAST(NULL AS {kinds[c]}) AS {c}" for c in own], "_x", "1 AS _place", "0 AS _i", "_n"
+    )
+    inner = "".join(f", named_struct('_x', _e{i}, '_place', 2, '_i', {i})" for i in range(1, num_bins))
+    edges = ranges.selectExpr(
+        *base_by, *own,
+        "inline(array(named_struct('_x', CAST('-Infinity' AS DOUBLE), '_place', 0, '_i', 0)" + inner
+        + f", named_struct('_x', CAST('Infinity' AS DOUBLE), '_place', 2, '_i', {num_bins})))",
+    ).withColumn("_n", F.lit(0).cast("bigint"))
+    running = global_order(values.unionByName(edges), [*base_by, "_x", "_place"], sums=["_n"]).where("_place != 1")
+    below = running.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_i", "cum__n"))).alias("_below"))
+    return below.selectExpr(
+        *by, f"inline(transform(sequence(1, {num_bins}), b -> named_struct('bin', b, '_hb', _below[b] - _below[b - 1])))"
+    )
+
+
 def psi_bins(
     base: DataFrame,
     new: DataFrame,
@@ -83,28 +109,31 @@ def psi_bins(
     num_bins: int = 10,
     eps: float = 1e-4,
     new_value: str | Column | None = None,
-    base_grouped: bool = False,
+    base_by: Sequence[str] = (),
     materialize_samples: bool = False,
 ) -> DataFrame:
     """Per (group and) bin: bin, n_base, share_base, n_new, share_new, psi.
 
     Every bin 1..num_bins appears, empty ones with count 0. Shares are floored
-    at eps when exactly 0 and are null when their sample is empty. With
-    base_grouped, the baseline is split by the same `by` columns; otherwise the
-    whole baseline is compared with each group of the new sample.
+    at eps when exactly 0 and are null when their sample is empty. `base_by`
+    names those of the `by` columns that the baseline has too: a group is
+    compared with the baseline rows that agree on them, without any with all.
     materialize_samples computes each sample's values once (for samples that
     come from expensive plans, such as model scores).
     """
-    by = list(by)
-    b = _values(base, value, by if base_grouped else ())
+    by, base_by = list(by), list(base_by)
+    b = _values(base, value, base_by)
     n = _values(new, new_value if new_value is not None else value, by)
     if materialize_samples:
         b, n = materialize(b), materialize(n)
     if not by:
         return _psi_bins_single(b, n, num_bins, eps)
-    ranges = pooled_ranges(b, n, by, num_bins, eps, base_grouped)
-    base_hist = _histogram(b, ranges, by, by if base_grouped else (), num_bins, "_hb")
-    new_hist = _histogram(n, ranges, by, by, num_bins, "_hn")
+    ranges = pooled_ranges(b, n, by, num_bins, eps, base_by)
+    if base_by == by:
+        base_hist = _histogram(b, ranges, by, num_bins, "_hb")
+    else:
+        base_hist = _shared_histogram(b, ranges, by, base_by, num_bins)
+    new_hist = _histogram(n, ranges, by, num_bins, "_hn")
     bins = new.sparkSession.range(1, num_bins + 1).selectExpr("CAST(id AS INT) AS bin")
     grid = ranges.select(*by, F.col("n_base").alias("_tb"), F.col("n_new").alias("_tn")).crossJoin(bins)
     t = grid.join(base_hist, by + ["bin"], "left").join(new_hist, by + ["bin"], "left")
@@ -153,7 +182,7 @@ def psi_report(
     eps: float = 1e-4,
     threshold: float = DRIFT_THRESHOLD,
     new_value: str | Column | None = None,
-    base_grouped: bool = False,
+    base_by: Sequence[str] = (),
     materialize_samples: bool = False,
 ) -> DataFrame:
     """Per group (or one row): n_base, n_new, psi and drifted = psi > threshold.
@@ -161,7 +190,7 @@ def psi_report(
     psi is 0 when all values are equal and null when a sample is empty.
     """
     by = list(by)
-    table = psi_bins(base, new, value, by, num_bins, eps, new_value, base_grouped, materialize_samples)
+    table = psi_bins(base, new, value, by, num_bins, eps, new_value, base_by, materialize_samples)
     return psi_summary(table, by, threshold)
 
 

@@ -75,6 +75,8 @@ def perturb_categorical(
     Domains of up to ARRAY_DOMAIN_LIMIT values are gathered into one broadcast
     row of position-ordered arrays and looked up by index in a single
     projection; a larger domain (an identifier, say) is joined on position.
+    There, rows that keep their value get a negative position, different for
+    each key, which matches nothing and spreads them over all tasks.
     """
     columns = list(columns)
     if not columns:
@@ -109,8 +111,8 @@ def perturb_categorical(
     for i, c in enumerate(large):
         pos, val = f"_pos{i}", f"_val{i}"
         d = domain.where(f"`column` = {text(c)}").selectExpr(f"position AS {pos}", f"value AS {val}")
-        out = out.withColumn(pos, F.expr(target(c))).join(d, pos, "left")
-        out = out.withColumn(c, F.expr(f"CASE WHEN {pos} IS NOT NULL THEN {val} ELSE {q(c)} END")).drop(pos, val)
+        out = out.withColumn(pos, F.expr(f"coalesce({target(c)}, -1 - pmod(hash({q(key)}), 1000000000))")).join(d, pos, "left")
+        out = out.withColumn(c, F.expr(f"CASE WHEN {pos} >= 0 THEN {val} ELSE {q(c)} END")).drop(pos, val)
     return out.select(*df.columns)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnguard.functions.parsing import nan_to_null_sql, parse_decimal_sql, parse_int_sql
+from churnguard.functions.parsing import decimal_text_sql, nan_to_null_sql, parse_decimal_sql, parse_int_sql
 from churnguard.functions.sql import q, text
 from churnguard.workspace import materialize
 
@@ -102,7 +102,7 @@ def fill_with_mean_of(df: DataFrame, source: str, columns: Sequence[str] | None
     for c in columns:
         t = types[c]
         if isinstance(t, T.StringType):
-            repl[c] = F.expr(f"coalesce({q(c)}, CAST({m} AS STRING))")
+            repl[c] = F.expr(f"coalesce({q(c)}, {decimal_text_sql(m)})")
         elif isinstance(t, T.NumericType):
             repl[c] = F.expr(f"coalesce(CAST({q(c)} AS DOUBLE), {m})")
     return out.withColumns(repl).drop("_fill_" + source)

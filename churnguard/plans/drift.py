@@ -95,7 +95,8 @@ def feature_psi(base: DataFrame, new: DataFrame, features: list[str]) -> DataFra
     """One PSI row per feature, each over its own pooled range.
 
     Both samples are unpivoted to long (feature, value) form, so one grouped
-    PSI covers all features with a single pass over each sample.
+    PSI covers all features with a single pass over each sample. A feature
+    without any value keeps its row, with null psi.
     """
     def long(df: DataFrame) -> DataFrame:
         types = dict(df.dtypes)
@@ -105,7 +106,12 @@ def feature_psi(base: DataFrame, new: DataFrame, features: list[str]) -> DataFra
         ]
         return df.select(*cols).unpivot([], features, "feature", "_v")
 
-    return drift.psi_report(long(base), long(new), "_v", by=["feature"], base_grouped=True)
+    found = drift.psi_report(long(base), long(new), "_v", by=["feature"], base_by=["feature"])
+    listed = base.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return listed.join(found, "feature", "left").select(
+        "feature", *[F.coalesce(n, F.lit(0).cast("bigint")).alias(n) for n in ("n_base", "n_new")], "psi",
+        drift.drift_gate("psi").alias("drifted"),
+    )
 
 
 def drift_extract_psi(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,3 +179,37 @@ def check_model_drift_stable(spark: SparkSession, folder: str) -> DataFrame:
     return summary.crossJoin(F.broadcast(state.selectExpr("version AS model_version"))).select(
         "model_version", "n_base", "n_new", "psi", "drifted"
     )
+
+
+# ---------------------------------------------------------------- attribution
+
+
+def margin_shift(base: DataFrame, new: DataFrame, state: DataFrame) -> DataFrame:
+    """How much each feature moved a model's mean margin from one extract to another.
+
+    Both extracts are encoded with the model's own state (one local row). A row
+    with a null among the model's features has no score and is left out. The
+    contributions add up to the difference of the mean margins.
+    """
+    row = state.first()
+    spark = base.sparkSession
+    schema = "feature string, weight double, mean_base double, mean_new double, contribution double"
+    listed = [f for f in presets.FEATURES if row is not None and row[f"_w_{f}"] is not None]
+    if not listed:
+        return spark.createDataFrame([], schema)
+
+    def means(raw: DataFrame, name: str) -> DataFrame:
+        used = scoring.encode_raw(raw, state).dropna(subset=listed)
+        values = used.agg(*[F.avg(F.col(f).cast("double")).alias(f) for f in listed])
+        return values.unpivot([], listed, "feature", name)
+
+    weights = spark.createDataFrame([(f, row[f"_w_{f}"]) for f in listed], "feature string, weight double")
+    return weights.join(means(base, "mean_base"), "feature").join(means(new, "mean_new"), "feature").withColumn(
+        "contribution", F.expr("weight * (mean_new - mean_base)")
+    )
+
+
+def drift_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """What moved the latest model's mean margin between churn_base and churn_candidate."""
+    base, new = _charges(spark, folder)
+    return margin_shift(base, new, latest_state(spark, folder))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from churnguard import presets
-from churnguard.plans.duckdb_fragments import latest_model, margin_of, parse_decimal, psi, psi_summary, score_raw, test_rows
+from churnguard.plans.duckdb_fragments import encode_with_codes, latest_model, margin_of, parse_decimal, psi, psi_summary, score_raw, test_rows
 from churnguard.plans.preparation_sql import prepared_extract
 
 MC = '"MonthlyCharges"'
@@ -78,3 +78,24 @@ CHECK_MODEL_DRIFT_SQL = (
     f"SELECT (SELECT version FROM ({latest_model()})) AS model_version, n_base, n_new, psi, drifted FROM "
     f"({psi_summary(psi(_own_prepared_test_scores('churn_base'), _own_prepared_test_scores('churn_candidate')))})"
 )
+
+
+def _mean_features(table: str, name: str) -> tuple[str, str]:
+    """(mean of each encoded feature, the CTE it reads: rows without a null in the model's features)."""
+    encoded = f"SELECT * FROM ({encode_with_codes(f'SELECT * FROM {table}', latest_model(), [presets.KEY])})"
+    listed = " AND ".join(
+        f"(\"{f}\" IS NOT NULL OR NOT list_contains((SELECT feature_names FROM ({latest_model()})), '{f}'))" for f in presets.FEATURES
+    )
+    return " UNION ALL ".join(
+        f"SELECT '{f}' AS feature, avg(CAST(\"{f}\" AS DOUBLE)) AS {name} FROM _{name}" for f in presets.FEATURES
+    ), f"_{name} AS MATERIALIZED (SELECT * FROM ({encoded}) WHERE {listed})"
+
+
+_MEANS_BASE, _ROWS_BASE = _mean_features("churn_base", "mean_base")
+_MEANS_NEW, _ROWS_NEW = _mean_features("churn_candidate", "mean_new")
+
+DRIFT_ATTRIBUTION_SQL = f"""
+WITH {_ROWS_BASE}, {_ROWS_NEW},
+     w AS (SELECT unnest(feature_names) AS feature, unnest(weights) AS weight FROM ({latest_model()}))
+SELECT feature, weight, mean_base, mean_new, weight * (mean_new - mean_base) AS contribution
+FROM w JOIN ({_MEANS_BASE}) USING (feature) JOIN ({_MEANS_NEW}) USING (feature)"""

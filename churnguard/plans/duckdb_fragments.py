@@ -158,6 +158,19 @@ SELECT g, CAST(any_value(tb) AS BIGINT) AS n_base, CAST(any_value(tn) AS BIGINT)
 FROM s GROUP BY g"""
 
 
+def psi_by_group(base_values: str, new_values: str, num_bins: int = 10, eps: float = 1e-4) -> str:
+    """Per group g found in both samples (g, x): n_base, n_new, psi."""
+    return f"""
+WITH v AS (SELECT g, true AS b, CAST(x AS DOUBLE) AS x FROM ({base_values}) UNION ALL SELECT g, false, CAST(x AS DOUBLE) FROM ({new_values})),
+     r AS (SELECT g, min(x) AS lo, max(x) AS hi, count_if(b) AS tb, count_if(NOT b) AS tn FROM v WHERE x IS NOT NULL AND NOT isnan(x) GROUP BY g),
+     k AS (SELECT v.g, b, 1 + len(list_filter(range(1, {num_bins}), lambda i: lo + (hi - lo) * i / {num_bins} < x)) AS bin
+           FROM v JOIN r ON r.g = v.g WHERE x IS NOT NULL AND NOT isnan(x)),
+     h AS (SELECT g, bin, count_if(b) AS nb, count_if(NOT b) AS nn FROM k GROUP BY g, bin),
+     s AS (SELECT r.g, tb, tn, coalesce(nullif(coalesce(nb, 0) / tb, 0), {eps}) AS pb, coalesce(nullif(coalesce(nn, 0) / tn, 0), {eps}) AS pn
+           FROM r CROSS JOIN range(1, {num_bins + 1}) t(i) LEFT JOIN h ON h.g = r.g AND h.bin = i WHERE tb > 0 AND tn > 0)
+SELECT g, CAST(any_value(tb) AS BIGINT) AS n_base, CAST(any_value(tn) AS BIGINT) AS n_new, sum((pb - pn) * ln(pb / pn)) AS psi FROM s GROUP BY g"""
+
+
 def distinct_requests() -> str:
     return "SELECT request_id, any_value(COLUMNS(* EXCLUDE (request_id))) FROM score_requests GROUP BY request_id"
 

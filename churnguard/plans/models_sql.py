@@ -65,6 +65,12 @@ TEST_ACCURACY_SQL = (
     + ") WHERE prediction IS NOT NULL GROUP BY ALL"
 )
 
+ROLLBACK_MODEL_SQL = f"""
+SELECT v.run_id, v.version AS loaded_version, (SELECT max(version) + 1 FROM model_versions WHERE model_name = 'churn_model') AS new_version,
+       a.n AS n_test, a.accuracy AS test_accuracy
+FROM model_versions v JOIN ({TEST_ACCURACY_SQL}) a USING (model_name, version)
+WHERE model_name = 'churn_model' ORDER BY version DESC LIMIT 1 OFFSET 1"""
+
 
 ROC_PR_CURVE_SQL = f"""
 WITH e AS (SELECT round(p_positive, 4) AS s, "Churn" = 'Yes' AS y FROM ({_EVALUABLE})),

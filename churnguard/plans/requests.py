@@ -13,6 +13,7 @@ from churnguard.operators import requests, scoring
 from churnguard.plans.common import latest_state, scratch, table, test_side
 from churnguard.sources.tables import stream_source
 from churnguard.streaming import monitors
+from churnguard.streaming.customers import read_customer_scores, store_customer_scores
 from churnguard.streaming.scoring import read_batches, score_valid_requests, start_scoring_stream
 from churnguard.workspace import materialize, shared_root
 
@@ -23,6 +24,13 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "score_requests")
 
 
+def _judged(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Stored messages with reason and validity; only invalid ones keep their body, so
+    later shuffles move few bodies."""
+    checked = requests.validated(_log(spark, folder))
+    return checked.select(*columns, "reason", "valid", F.when(~F.col("valid"), F.col("body")).alias("body"))
+
+
 def dedupe_requests(spark: SparkSession, folder: str) -> DataFrame:
     """One row per request_id with the number of stored copies."""
     return requests.dedupe(_log(spark, folder), count_name="n_copies")
@@ -30,7 +38,7 @@ def dedupe_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct message's validity and reason; invalid ones written to quarantine."""
-    checked = materialize(requests.validated(requests.dedupe(_log(spark, folder))))
+    checked = materialize(requests.dedupe(_judged(spark, folder, "request_id", "received_at")))
     quarantine = f"{scratch(spark, 'request_validation')}/quarantine"
     checked.where(~F.col("valid")).select("request_id", "received_at", "reason", "body").write.parquet(quarantine)
     return checked.select("request_id", "received_at", "valid", "reason")
@@ -58,9 +66,9 @@ def distinct_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
     The estimate comes from a mergeable HLL sketch per day, within 5% of the true
     count (small days are counted exactly by the sketch's list mode).
     """
-    log = _log(spark, folder)
+    log = requests.dedupe(_log(spark, folder).select("request_id", "received_at", presets.CUSTOMER))
     return log.groupBy(F.to_date("received_at").alias("day")).agg(
-        F.count_distinct("request_id").alias("n_requests"),
+        F.count(F.lit(1)).alias("n_requests"),
         F.hll_sketch_estimate(F.hll_sketch_agg(presets.CUSTOMER, HLL_LG_K)).alias("n_customers"),
     )
 
@@ -94,6 +102,7 @@ def run_request_scoring(spark: SparkSession, folder: str, work: str | None = Non
         scores,
         quarantine,
         f"{work}/checkpoint/scoring",
+        after_batch=lambda batch, batch_id: store_customer_scores(batch, f"{work}/customers", batch_id),
     )
     q.awaitTermination()
     return scores, quarantine
@@ -132,13 +141,9 @@ def score_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_customer_score(spark: SparkSession, folder: str) -> DataFrame:
-    """One current score per customer, kept by a streaming aggregation over the scores."""
-    work = scratch(spark, "latest_customer_score")
-    scores, _ = run_request_scoring(spark, folder)
-    schema = spark.read.parquet(scores).schema
-    q = monitors.start_customer_score_stream(spark, scores, schema, f"{work}/customers", f"{work}/checkpoint/customers")
-    q.awaitTermination()
-    return monitors.read_customer_scores(spark, f"{work}/customers")
+    """One current score per customer, brought up to date by every batch of the scoring stream."""
+    run_request_scoring(spark, folder)
+    return read_customer_scores(spark, f"{scoring_stream_folder(spark, folder)}/customers")
 
 
 def _baseline_scores(spark: SparkSession, folder: str, state: DataFrame) -> DataFrame:
@@ -186,7 +191,7 @@ def client_traffic_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per day of receipt and calling client: distinct requests, how many are invalid
     or arrived over an hour late, and the invalid share; shows which caller sends bad
     or delayed messages."""
-    checked = requests.validated(requests.dedupe(_log(spark, folder).select("request_id", "received_at", "sent_at", "client", "body")))
+    checked = requests.dedupe(_judged(spark, folder, "request_id", "received_at", "sent_at", "client").drop("body"))
     delay = "timestampdiff(MICROSECOND, sent_at, received_at)"
     return checked.groupBy(F.to_date("received_at").alias("day"), "client").agg(
         F.count(F.lit(1)).alias("n_requests"),

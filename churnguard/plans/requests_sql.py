@@ -34,7 +34,7 @@ _IN_EFFECT = (
     f"AND mv.registered_at <= v.received_at) AS _v FROM ({valid_request_fields()}) v"
 )
 
-_STREAM_SCORED = (
+STREAM_SCORED = (
     "SELECT request_id, received_at, sent_at, \"customerID\", model_version, score, p_positive, prediction FROM ("
     + score_raw(_IN_EFFECT, f"SELECT * FROM model_versions WHERE model_name = '{presets.MODEL_NAME}'",
                 ["request_id", "received_at", "sent_at", "customerID", "_v"])
@@ -42,18 +42,18 @@ _STREAM_SCORED = (
 )
 
 STREAM_SCORE_REQUESTS_SQL = (
-    f'SELECT request_id, received_at, "customerID", model_version, score, prediction FROM ({_STREAM_SCORED})'
+    f'SELECT request_id, received_at, "customerID", model_version, score, prediction FROM ({STREAM_SCORED})'
 )
 
 REQUESTS_BY_VERSION_DAILY_SQL = f"""
 SELECT CAST(received_at AS DATE) AS day, model_version, count(score) AS n_scored, CAST(count_if(score IS NULL) AS BIGINT) AS n_null,
-       avg(1 - score) AS mean_p_positive FROM ({_STREAM_SCORED}) GROUP BY ALL"""
+       avg(1 - score) AS mean_p_positive FROM ({STREAM_SCORED}) GROUP BY ALL"""
 
 LATEST_CUSTOMER_SCORE_SQL = f"""
 SELECT "customerID", request_id, sent_at, model_version, score, prediction, n_requests FROM (
   SELECT *, row_number() OVER (PARTITION BY "customerID" ORDER BY sent_at DESC, request_id DESC) AS r,
          count(*) OVER (PARTITION BY "customerID") AS n_requests
-  FROM ({_STREAM_SCORED}) WHERE "customerID" IS NOT NULL AND score IS NOT NULL) WHERE r = 1"""
+  FROM ({STREAM_SCORED}) WHERE "customerID" IS NOT NULL AND score IS NOT NULL) WHERE r = 1"""
 
 _BASELINE_SCORES = (
     f"SELECT score AS x FROM ({score_raw(test_rows('SELECT * FROM churn_base'), latest_model(), [presets.KEY])})"

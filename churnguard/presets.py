@@ -110,4 +110,10 @@ MODEL_CODES_SCHEMA = T.StructType([
     T.StructField("code", T.IntegerType()),
 ])
 
+OUTCOMES_SCHEMA = T.StructType([
+    T.StructField("outcome_id", T.LongType()),
+    T.StructField("customerID", T.StringType()),
+    T.StructField("churned_at", T.TimestampNTZType()),
+])
+
 MODEL_NAME = "churn_model"

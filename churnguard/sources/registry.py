@@ -2,14 +2,15 @@
 
 A registry has three append-only Parquet tables under its root: `versions` (one
 row per registered model version, the versions-table schema), `codes` (each
-version's category dictionary) and `runs` (the run record: parameters and
+run's category dictionary) and `runs` (the run record: parameters and
 metrics, one row per entry). It may also start from existing versions and codes
 tables given by the caller.
 
 Registration writes the dictionary first, then the version row, then the run
 record. A version of this registry becomes visible only when its run record is
-written, so a run that fails part way leaves nothing a reader can resolve, and
-the run record is the last thing written. One writer at a time is assumed.
+written, so a run that fails part way leaves nothing a reader can resolve: its
+dictionary carries its own run id, and its version number is given out again.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +34,9 @@ RUN_SCHEMA = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+#: Stored dictionaries name the run that wrote them.
+OWN_CODES_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), *presets.MODEL_CODES_SCHEMA.fields])
+
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
@@ -58,26 +62,38 @@ class ModelRegistry:
 
     def versions(self) -> DataFrame:
         """Every visible version: the base ones, and own ones whose run record exists."""
-        published = self.runs().select("run_id").distinct()
-        own = self._own("versions", presets.MODEL_VERSIONS_SCHEMA).join(published, "run_id", "left_semi")
+        own = self._own("versions", presets.MODEL_VERSIONS_SCHEMA).join(self.runs(), "run_id", "left_semi")
         if self.base_versions is None:
             return own
         return self.base_versions.select(*presets.MODEL_VERSIONS_SCHEMA.fieldNames()).unionByName(own)
 
     def codes(self) -> DataFrame:
-        own = self._own("codes", presets.MODEL_CODES_SCHEMA)
+        """The category dictionaries of the visible versions."""
+        own = self._own("codes", OWN_CODES_SCHEMA).join(self.runs(), "run_id", "left_semi").drop("run_id")
         if self.base_codes is None:
             return own
         return self.base_codes.select(*presets.MODEL_CODES_SCHEMA.fieldNames()).unionByName(own)
 
     def next_version(self, model_name: str) -> int:
-        own_all = self._own("versions", presets.MODEL_VERSIONS_SCHEMA)
-        names = own_all if self.base_versions is None else own_all.unionByName(
-            self.base_versions.select(*presets.MODEL_VERSIONS_SCHEMA.fieldNames())
-        )
-        top = names.where(F.col("model_name") == model_name).agg(F.max("version").alias("v")).first()["v"]
+        top = self.versions().where(F.col("model_name") == model_name).agg(F.max("version").alias("v")).first()["v"]
         return (top or 0) + 1
 
+    def load_run(self, run_id: str) -> tuple[Row, DataFrame]:
+        """The version row that a run registered and its dictionary (column, value, code).
+
+        An unknown run id raises LookupError.
+        """
+        row = self.versions().where(F.col("run_id") == F.lit(run_id)).first()
+        if row is None:
+            raise LookupError(f"no registered model has the run id {run_id!r}")
+        own = (F.col("model_name") == F.lit(row["model_name"])) & (F.col("version") == F.lit(row["version"]))
+        return row, self.codes().where(own).select(F.col("feature").alias("column"), "value", "code")
+
+    def log_metric(self, run_id: str, model_name: str, version: int, key: str, value: float | None) -> None:
+        """Add one measured value to a visible run's record."""
+        record = [(run_id, model_name, version, "metric", key, value)]
+        self.spark.createDataFrame(record, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/runs")
+
     def register(
         self,
         model_name: str,
@@ -102,6 +118,7 @@ class ModelRegistry:
         version = self.next_version(model_name)
         run_id = uuid.uuid4().hex
         codes = dictionary.select(
+            F.lit(run_id).alias("run_id"),
             F.lit(model_name).alias("model_name"),
             F.lit(version).cast("int").alias("version"),
             F.col("column").alias("feature"),

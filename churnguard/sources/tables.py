@@ -11,6 +11,7 @@ DECLARED: dict[str, T.StructType] = {
     "churn_base": presets.EXTRACT_SCHEMA,
     "churn_candidate": presets.EXTRACT_SCHEMA,
     "score_requests": presets.REQUEST_SCHEMA,
+    "churn_outcomes": presets.OUTCOMES_SCHEMA,
     "model_versions": presets.MODEL_VERSIONS_SCHEMA,
     "model_codes": presets.MODEL_CODES_SCHEMA,
 }

@@ -2,9 +2,7 @@
 
 Daily PSI monitors keep every batch's values in a table partitioned by day and
 batch, and after each batch recompute the days the batch touched (late messages
-included), replacing only those days' result rows. The customer monitor keeps
-one current score per customer with a streaming aggregation whose state lives
-in the checkpoint, so a restart neither loses nor double counts requests.
+included), replacing only those days' result rows.
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from churnguard.operators import drift, requests
@@ -81,46 +78,3 @@ def read_daily(spark: SparkSession, results_path: str) -> DataFrame:
             return spark.createDataFrame([], DAILY_SCHEMA)
         raise
     return stored.select(F.col("day").cast("date").alias("day"), "n_new", "psi", "drifted")
-
-
-CUSTOMER_SCORE_COLUMNS = ["request_id", "sent_at", "model_version", "score", "prediction"]
-
-
-def start_customer_score_stream(
-    spark: SparkSession,
-    scores_path: str,
-    scores_schema: T.StructType,
-    updates_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Keep the latest score per customer from the scores table as it grows.
-
-    A streaming aggregation per customerID holds the latest scored request (by
-    sent_at, then request_id) and the number of scored requests; each batch's
-    changed customers are written to their own batch partition.
-    """
-    scores = spark.readStream.schema(scores_schema).parquet(scores_path)
-    rows = scores.where(F.col("customerID").isNotNull() & F.col("score").isNotNull())
-    latest = rows.groupBy("customerID").agg(
-        F.max_by(F.struct(*CUSTOMER_SCORE_COLUMNS), F.struct("sent_at", "request_id")).alias("_latest"),
-        F.count(F.lit(1)).alias("n_requests"),
-    )
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_customer_scores(spark: SparkSession, updates_path: str) -> DataFrame:
-    """The customer score table: per customer, the row of its newest update."""
-    updates = spark.read.parquet(updates_path)
-    newest = updates.groupBy("customerID").agg(F.max_by(F.struct("_latest", "n_requests"), F.col("batch_id")).alias("_u"))
-    return newest.select(
-        "customerID",
-        *[F.col(f"_u._latest.{c}").alias(c) for c in CUSTOMER_SCORE_COLUMNS],
-        F.col("_u.n_requests").alias("n_requests"),
-    ).select("customerID", "request_id", "sent_at", "model_version", "score", "prediction", "n_requests")

@@ -2,9 +2,9 @@
 
 The request log is read as a stream in arrival order. Redelivered copies of a
 message (same request_id, identical row) are dropped by looking at what earlier
-batches have written, so a message is never too old to be scored; invalid messages go to a quarantine table with their reason,
-and valid ones are scored with the model version in effect when the message
-was received. Each micro-batch re-reads the model registry, so a newly
+batches have written, so a message is never too old to be scored; invalid
+messages go to a quarantine table with their reason, and valid ones are scored
+with the model version in effect when the message was received. Each micro-batch re-reads the model registry, so a newly
 registered version is used from the next batch on, without a restart.
 
 Sinks are written per micro-batch into a partition named after the batch id,
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnguard import presets
 from churnguard.operators import requests, scoring
 
-SCORE_COLUMNS = ["request_id", "received_at", "sent_at", "customerID", "model_version", "score", "p_positive", "prediction"]
+SCORE_COLUMNS = ["request_id", "received_at", "sent_at", "client", "customerID", "model_version", "score", "p_positive", "prediction"]
 
 
 def registry_state(versions: DataFrame, codes: DataFrame, model_name: str = presets.MODEL_NAME) -> DataFrame:
@@ -41,9 +41,9 @@ def score_valid_requests(valid: DataFrame, state: DataFrame, at: str = "received
     rows = requests.parsed_fields(valid)
     if attach_in_effect:
         rows = scoring.attach_model_in_effect(rows, state, at)
-        scored = scoring.score_raw(rows, state, keep=("request_id", "received_at", "sent_at", "body_customerID"), attach=False)
-    else:
-        scored = scoring.score_raw(rows, state, keep=("request_id", "received_at", "sent_at", "body_customerID"))
+    scored = scoring.score_raw(
+        rows, state, keep=("request_id", "received_at", "sent_at", "client", "body_customerID"), attach=not attach_in_effect
+    )
     return scored.withColumnRenamed("body_customerID", "customerID").select(*SCORE_COLUMNS)
 
 
@@ -101,9 +101,11 @@ def start_scoring_stream(
     available_now: bool = True,
     model_name: str = presets.MODEL_NAME,
     max_files_per_trigger: int | None = None,
+    after_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start the scoring stream. `load_registry` returns the current (versions,
-    codes) tables and is called for every micro-batch."""
+    codes) tables and is called for every micro-batch. `after_batch` gets each
+    batch's stored scores and its id; a replayed batch passes it again."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         checked = requests.validated(new_requests(batch, batch_id, (scores_path, quarantine_path))).persist()
@@ -114,6 +116,8 @@ def start_scoring_stream(
             write_batch_partition(bad, quarantine_path, batch_id)
             good = score_valid_requests(checked.where(F.col("valid")), state)
             write_batch_partition(good, scores_path, batch_id)
+            if after_batch:
+                after_batch(good.sparkSession.read.parquet(f"{scores_path}/batch_id={batch_id}"), batch_id)
         finally:
             checked.unpersist()
 

@@ -10,7 +10,7 @@ import math
 
 import duckdb
 
-TABLES = ["churn_base", "churn_candidate", "score_requests", "model_versions", "model_codes"]
+TABLES = ["churn_base", "churn_candidate", "score_requests", "model_versions", "model_codes", "churn_outcomes"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
