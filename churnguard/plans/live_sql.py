@@ -27,7 +27,7 @@ SELECT checked_at, (SELECT max(version) FROM ({_SERVED}) WHERE registered_at <=
   FROM score_requests)"""
 
 _CHECK_SCORES = score_raw(
-    f"SELECT f.*, c.checked_at, c.model_version AS _v FROM ({valid_request_fields()}) f JOIN ({_CHECKS}) c "
+    "SELECT f.*, c.checked_at, c.model_version AS _v FROM fields f JOIN checks c "
     f"ON c.checked_at = {_check_time('f.received_at')}",
     _SERVED, ["checked_at", "_v"],
 )
@@ -35,13 +35,15 @@ _CHECK_SCORES = score_raw(
 _BASE_SCORES = score_raw(test_rows("SELECT * FROM churn_base"), _SERVED, [presets.KEY])
 
 _CHECK_PSI = psi_by_group(
-    f"SELECT checked_at AS g, score AS x FROM ({_CHECKS}) JOIN ({_BASE_SCORES}) USING (model_version)",
-    f"SELECT checked_at AS g, score AS x FROM ({_CHECK_SCORES}) WHERE model_version = _v",
+    "SELECT checked_at AS g, score AS x FROM checks JOIN base_scores USING (model_version)",
+    "SELECT checked_at AS g, score AS x FROM check_scores WHERE model_version = _v",
 )
 
 DRIFT_ALERT_LOG_SQL = f"""
-WITH c AS (SELECT checked_at, model_version, coalesce(n_new, 0) AS n_new, psi, coalesce(psi > 0.1, false) AS drifted
-           FROM ({_CHECKS}) LEFT JOIN ({_CHECK_PSI}) ON g = checked_at)
+WITH fields AS MATERIALIZED ({valid_request_fields()}), checks AS MATERIALIZED ({_CHECKS}),
+     base_scores AS MATERIALIZED ({_BASE_SCORES}), check_scores AS MATERIALIZED ({_CHECK_SCORES}),
+     c AS (SELECT checked_at, model_version, coalesce(n_new, 0) AS n_new, psi, coalesce(psi > 0.1, false) AS drifted
+           FROM checks LEFT JOIN ({_CHECK_PSI}) ON g = checked_at)
 SELECT *, CASE WHEN drifted THEN (
   SELECT run_id FROM ({_SERVED}) WHERE registered_at > checked_at AND registered_at <= checked_at + INTERVAL 24 HOUR
   ORDER BY registered_at, version LIMIT 1) END AS acted_run_id
@@ -56,17 +58,20 @@ def _calibrated(name: str) -> str:
 
 
 _BOTH = f"""
-SELECT CAST(a.received_at AS DATE) AS day, a.model_version AS champion_version, b.model_version AS challenger_version,
+fields AS MATERIALIZED ({valid_request_fields()}),
+first AS MATERIALIZED ({score_raw("SELECT * FROM fields", _calibrated("churn_model"), ["request_id", "received_at"])}),
+second AS MATERIALIZED ({score_raw("SELECT * FROM fields", _calibrated("churn_model_challenger"), ["request_id"])}),
+scored AS MATERIALIZED (SELECT CAST(a.received_at AS DATE) AS day, a.model_version AS champion_version, b.model_version AS challenger_version,
        a.score AS champion, b.score AS challenger, a.prediction <> b.prediction AS differ
-FROM ({score_raw(valid_request_fields(), _calibrated("churn_model"), ["request_id", "received_at"])}) a
-JOIN ({score_raw(valid_request_fields(), _calibrated("churn_model_challenger"), ["request_id"])}) b USING (request_id)
-WHERE a.score IS NOT NULL AND b.score IS NOT NULL"""
+FROM first a JOIN second b USING (request_id)
+WHERE a.score IS NOT NULL AND b.score IS NOT NULL)"""
 
 CHAMPION_CHALLENGER_DAILY_SQL = f"""
+WITH {_BOTH}
 SELECT d.*, p.psi FROM (
   SELECT day, champion_version, challenger_version, count(*) AS n, avg(champion) AS mean_champion, avg(challenger) AS mean_challenger,
-         CAST(count_if(differ) AS BIGINT) AS n_disagree FROM ({_BOTH}) GROUP BY ALL) d
-JOIN ({psi_by_group(f"SELECT day AS g, champion AS x FROM ({_BOTH})", f"SELECT day AS g, challenger AS x FROM ({_BOTH})")}) p ON p.g = d.day"""
+         CAST(count_if(differ) AS BIGINT) AS n_disagree FROM scored GROUP BY ALL) d
+JOIN ({psi_by_group("SELECT day AS g, champion AS x FROM scored", "SELECT day AS g, challenger AS x FROM scored")}) p ON p.g = d.day"""
 
 LIVE_ACCURACY_DAILY_SQL = f"""
 WITH o AS (SELECT "customerID", min(churned_at) AS t FROM churn_outcomes WHERE "customerID" IS NOT NULL GROUP BY ALL),
