@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from churnguard import presets
 from churnguard.operators import metrics, scoring, svm
 from churnguard.plans.common import table
-from churnguard.plans.training import LABEL, prepare_and_split
+from churnguard.plans.training import LABEL, prepare_and_split, roll_back
 from churnguard.sources.registry import ModelRegistry
 
 
@@ -70,3 +71,69 @@ def test_registered_model_scores_like_the_fitted_one(spark, sides):
     scored = scoring.score_encoded(encoded, state, keep=(presets.KEY, "truth"))
     row = metrics.accuracy(scored, "truth", "prediction").first()
     assert row["accuracy"] == pytest.approx(acc)
+
+
+def test_exact_solver_meets_the_optimality_conditions(spark, small):
+    """The weights equal those of a plain numpy solution of the optimality conditions, whose
+    multipliers lie within their bounds; that proves both optimal."""
+    train = svm.complete_rows(prepare_and_split(table(spark, small, "churn_base")).train, presets.FEATURES, LABEL)
+    model, _ = svm.fit_svm_exact(train, presets.FEATURES, LABEL, 1.0)
+    rows = train.select(LABEL, *presets.FEATURES).toPandas()
+    a = np.c_[rows[presets.FEATURES].to_numpy(float), np.ones(len(rows))] * np.where(rows[LABEL] == 1, 1.0, -1.0)[:, None]
+    margins = a @ np.append(model.weights, model.intercept)
+    on = np.abs(margins - 1) < 1e-5
+    inside = a[(margins < 1) & ~on].sum(0)
+    d, k = a.shape[1], int(on.sum())
+    system = np.zeros((d + k, d + k))
+    system[:d, :d] = np.diag([1.0] * (d - 1) + [0.0])
+    system[:d, d:], system[d:, :d] = -a[on].T, a[on]
+    exact = np.linalg.lstsq(system, np.append(inside, np.ones(k)), rcond=None)[0]
+    assert exact[d:].min() >= -1e-6 and exact[d:].max() <= 1 + 1e-6
+    assert np.abs(exact[: d - 1] - model.weights).max() < 1e-4
+
+
+def test_exact_solver_without_rows(spark):
+    model, objective = svm.fit_svm_exact(spark.createDataFrame([], "x double, y double"), ["x"], "y")
+    assert (model.weights, model.intercept, objective) == ([0.0], 0.0, 0.0)
+
+
+def _register(registry, dictionary, weight):
+    return registry.register(
+        "m", ["gender"], [weight], 0.5, (-1.0, 0.0), ["No", "Yes"], 7, dictionary, params={"max_iter": 1}, metrics={},
+        max_iter=1, c_param=1.0, train_rows=1,
+    )
+
+
+def test_a_failed_registration_leaves_nothing_behind(spark, monkeypatch):
+    registry = ModelRegistry(spark, tempfile.mkdtemp(prefix="registry-"))
+    first = spark.createDataFrame([("gender", "a", 1)], "column string, value string, code int")
+    second = spark.createDataFrame([("gender", "b", 5)], "column string, value string, code int")
+    with monkeypatch.context() as broken:
+        # The run record, written last, can't be built.
+        broken.setattr("churnguard.sources.registry.RUN_SCHEMA", "no schema")
+        with pytest.raises(Exception):
+            _register(registry, first, 1.0)
+    assert registry.versions().count() == 0 and registry.codes().count() == 0
+    version, run_id = _register(registry, second, 2.0)
+    assert version == 1
+    row, dictionary = registry.load_run(run_id)
+    assert row["weights"] == [2.0] and [tuple(r) for r in dictionary.collect()] == [("gender", "b", 5)]
+
+
+def test_rollback_scores_like_the_loaded_run(spark, small):
+    registry = ModelRegistry(
+        spark, tempfile.mkdtemp(prefix="registry-"), table(spark, small, "model_versions"), table(spark, small, "model_codes")
+    )
+    data = table(spark, small, "churn_base")
+    with pytest.raises(LookupError):
+        roll_back(registry, "no such run", data)
+    before = scoring.latest_version(registry.versions()).first()
+    old = registry.versions().where(F.col("model_name") == presets.MODEL_NAME).orderBy("version").first()
+    done = roll_back(registry, old["run_id"], data)
+    assert done["new_version"] == before["version"] + 1
+
+    def scores(version):
+        state = scoring.load_state(scoring.model_state(scoring.select_version(registry.versions(), version=version), registry.codes()))
+        return sorted(map(tuple, scoring.score_raw(data, state).select(presets.KEY, "margin", "p_positive", "prediction").collect()))
+
+    assert scores(None) == scores(old["version"])
