@@ -16,19 +16,29 @@ from churnguard.workspace import materialize
 
 #: Documents with this toxicity or more are rejected.
 TOXIC = 0.5
+#: Column with a number of its own for every row: document ids can be null or repeat.
+ROW = "row_id"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the toxicity grammar, learned from the labels table, doesn't reject."""
+    """Keep the documents that the toxicity grammar, learned from the labels table, doesn't reject, and number them."""
     labels = read_table(spark, sf_dir, "labels").filter(~held_out(F.col("doc_id")))
     scored = toxicity.score_toxicity(docs, toxicity.learn_grammar(docs, labels))
-    return scored.filter(F.col("toxicity") < TOXIC).select(*docs.columns)
+    return scored.filter(F.col("toxicity") < TOXIC).select(*docs.columns).withColumn(ROW, F.monotonically_increasing_id())
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """The documents with their row numbers; documents without are written once with new ones, so that these stay the same."""
+    return docs if ROW in docs.columns else materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    return docs.join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group that shares 80 % of its five-word shingles: the one with the smallest id."""
+    rows = number_rows(docs)
+    groups = near_duplicates.group_near_duplicates(rows, id_column=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    by_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(by_id).alias("first"))
+    return rows.join(first.select(F.col("first")[ROW].alias(ROW)), ROW, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
