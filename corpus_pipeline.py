@@ -42,9 +42,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that don't hold passages of the benchmark table."""
-    found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.filter("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the rows that don't hold passages of the benchmark table."""
+    rows = number_rows(docs)
+    found = decontamination.find_contamination(rows, read_table(spark, sf_dir, "benchmark"), id_column=ROW)
+    return rows.join(found.filter("contaminated").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

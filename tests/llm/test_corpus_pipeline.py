@@ -20,3 +20,11 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     rows = [(7, a), (7, a), (3, a), (None, a), (None, b), (None, b), (5, c), (5, d), (4, c + " end")]
     found = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS).repartition(3), "")
     assert kept(found) == sorted([(3, a), (None, b), (4, c + " end"), (5, d)], key=str)
+
+
+def test_contaminated_rows_go_whatever_their_id(spark, tmp_path):
+    test, clean, other = passage("test"), passage("clean"), passage("other")
+    spark.createDataFrame([(1, test)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, test), (None, clean), (2, test), (2, other)]
+    found = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, DOCS), str(tmp_path))
+    assert kept(found) == sorted([(None, clean), (2, other)], key=str)
