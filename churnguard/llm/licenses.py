@@ -1,7 +1,7 @@
 """License notices in documents, found by an exact set-similarity join.
 
-Each text block (a line for one-line notices, a paragraph for full ones) is compared with each
-template as a set of words; a block matches if it contains at least `threshold` of a
+Each text block (for short notices a line, or up to three neighbouring lines over which one may be
+wrapped; for full ones a paragraph) is compared with each template as a set of words; a block matches if it contains at least `threshold` of a
 template's words. Words are ordered by how many documents hold them, rarest first, and three
 filters keep the join small without losing a match:
 
@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from churnguard.llm.words import ALNUM, Words, find_words, row_groups, text_buffer
 
 
+#: Most lines over which a short notice may be wrapped.
+WRAPPED_LINES = 3
+
+
 class Template(NamedTuple):
     label: str
     text: str
@@ -92,11 +96,15 @@ class Matcher:
         self.sets = [np.unique([rank[c] for c in _codes(t.text).tolist()]) for t in templates]
         self.needed = [int(np.ceil(round(threshold * len(s), 9))) for s in self.sets]
 
-    def matches(self, words: Words, block: np.ndarray, paragraph: bool) -> list[tuple[int, int, int]]:
-        """(block, template, shared words) of all pairs that reach the threshold; `block` numbers each word's block."""
+    def template_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the words that templates use, and their numbers."""
         at = np.minimum(np.searchsorted(self.codes, words.code), len(self.codes) - 1)
         known = np.flatnonzero(self.codes[at] == words.code)
-        pairs = np.unique(block[known] * len(self.codes) + self.rank[at[known]])
+        return known, self.rank[at[known]]
+
+    def matches(self, known: np.ndarray, rank: np.ndarray, block: np.ndarray, paragraph: bool) -> list[tuple[int, int, int]]:
+        """(block, template, shared words) of all pairs that reach the threshold; `block` numbers each word's block."""
+        pairs = np.unique(block[known] * len(self.codes) + rank)
         blocks, tokens = np.divmod(pairs, len(self.codes))
         first = np.searchsorted(blocks, blocks)
         size = np.searchsorted(blocks, blocks, side="right") - first
@@ -125,6 +133,31 @@ def _blocks(raw: np.ndarray, words: Words, paragraph: bool) -> np.ndarray:
     return np.searchsorted(ends, words.start) + words.row()
 
 
+def _notices(matcher: Matcher, raw: np.ndarray, words: Words) -> Iterator[tuple[int, int, int, int]]:
+    """(first word, end, template, shared words) of all blocks that match a template.
+
+    Wider blocks of lines are tried after narrower ones, and give only labels that their lines don't have yet.
+    """
+    known, rank = matcher.template_words(words)
+    paragraph = _blocks(raw, words, True)
+    line = _blocks(raw, words, False) + (WRAPPED_LINES - 1) * paragraph  # lines of two paragraphs are never neighbours
+    for whole, own, widest in ((False, line, WRAPPED_LINES), (True, paragraph, 1)):
+        labelled: set[tuple[str, int]] = set()
+        for width in range(1, widest + 1):
+            best: dict[tuple[int, int], tuple[int, int]] = {}
+            for shift in range(width):
+                block = (own + shift) // width
+                for b, template, shared in matcher.matches(known, rank, block, whole):
+                    low, high = np.searchsorted(block, [b, b + 1]).tolist()
+                    if not labelled.intersection((matcher.templates[template].label, k) for k in range(own[low], own[high - 1] + 1)):
+                        best[low, high] = max(best.get((low, high), (0, 0)), (shared, -template))
+            for (low, high), (shared, template) in sorted(best.items(), key=lambda x: (-x[1][0], x[0])):
+                lines = {(matcher.templates[-template].label, k) for k in range(own[low], own[high - 1] + 1)}
+                if not labelled & lines:
+                    labelled |= lines
+                    yield low, high, -template, shared
+
+
 def template_word_frequency(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, text_column: str = "text") -> dict[int, int]:
     """In how many documents each template word occurs (one number per template word, over all documents)."""
     vocabulary = np.unique(np.concatenate([_codes(t.text) for t in templates]))
@@ -183,22 +216,16 @@ def scan_licenses(
                 for i in at[row[at] == row[at + len(codes) - 1]].tolist():
                     found[row[i]]["places"].append(i - int(words.first[row[i]]))
                     found[row[i]]["base"].add(label)
-            for paragraph in (False, True):
-                block = _blocks(raw, words, paragraph)
-                best: dict[int, tuple[int, int]] = {}
-                for b, template, shared in matcher.matches(words, block, paragraph):
-                    best[b] = max(best.get(b, (0, 0)), (shared, -template))
-                for b, (shared, template) in best.items():
-                    low, high = np.searchsorted(block, [b, b + 1])
-                    begin = int(words.first[row[low]])
-                    found[row[low]]["blocks"].append(
-                        {
-                            "label": templates[-template].label,
-                            "first_word": int(low) - begin,
-                            "last_word": int(high) - 1 - begin,
-                            "share": shared / len(matcher.sets[-template]),
-                        }
-                    )
+            for low, high, template, shared in _notices(matcher, raw, words):
+                begin = int(words.first[row[low]])
+                found[row[low]]["blocks"].append(
+                    {
+                        "label": templates[template].label,
+                        "first_word": low - begin,
+                        "last_word": high - 1 - begin,
+                        "share": shared / len(matcher.sets[template]),
+                    }
+                )
             labels = [x["base"] | {b["label"] for b in x["blocks"]} for x in found]
             yield pa.RecordBatch.from_pydict(
                 {

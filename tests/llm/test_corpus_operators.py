@@ -243,6 +243,15 @@ def test_license_blocks_equal_a_plain_comparison(spark):
     assert (found[0].n_base, found[0].first_word, found[0].last_word, found[4].first_word) == (1, 3, 3, None)
 
 
+def test_short_license_notices_may_be_wrapped(spark):
+    texts = ["Intro\nLicensed under\nCC BY-NC 4.0\nend", "Licensed\r\nunder CC\r\nBY-SA 4.0", "Licensed under\n\nCC BY-NC 4.0", "Licensed under"]
+    texts += ["CC BY-NC 4.0", "Released under the MIT License or\nlicensed under CC BY-NC 4.0\nend"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    found = by_id(licenses.scan_licenses(table))
+    assert [found[i].labels for i in range(6)] == ["cc-by-nc", "cc-by-sa", "", "", "", "cc-by-nc,mit"]
+    assert [(b.first_word, b.last_word, b.share) for b in found[0].blocks] == [(1, 7, 1.0)] and len(found[5].blocks) == 2
+
+
 def test_toxicity_is_learned_from_labels(spark):
     # Made-up texts: an invented insult with changing endings marks the toxic ones.
     rng = random.Random(8)
