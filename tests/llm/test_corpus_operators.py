@@ -279,6 +279,21 @@ def test_snapshots_of_longer_chats_go(spark):
     assert found[None].text == "<|im_start|>user\n<im_end>x<|im_end|>\n"
 
 
+def test_long_chats_come_in_pieces_and_turns_without_id_stay_apart(spark, monkeypatch):
+    # Made-up chat turns.
+    turns = [(c, t, "user", f"turn {t}") for c, n in ((1, 300), (2, 299), (3, 300)) for t in range(n)]
+    turns += [(None, 0, "user", "lone"), (None, 1, "user", "other"), (None, 2, "user", "other"), (9, 0, "user", "other")]
+    table = spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string").repartition(4)
+    monkeypatch.setattr(chat, "CHUNK_TURNS", 7)
+    monkeypatch.setattr(chat, "PIECE_CHARS", 1000)
+    rows = sorted(chat.render_conversations(table).collect(), key=lambda r: r.piece)
+    long = [r for r in rows if r.conv_id == 1]
+    assert len(long) > 5 and max(len(r.text) for r in long) < 1100 and {(r.n_turns, r.n_copies) for r in long} == {(300, 2)}
+    assert "".join(r.text for r in long) == "".join(f"<|im_start|>user\nturn {t}<|im_end|>\n" for t in range(300))
+    others = {(r.conv_id, r.n_turns, r.n_copies, r.text[17:-11]) for r in rows if r.conv_id != 1}
+    assert others == {(None, 1, 1, "lone"), (9, 1, 3, "other")}
+
+
 def test_shards_hold_every_row_once(docs, no_docs):
     for n in (1, 2, 5, 1000):
         assert sorted(sharding.permute(np.arange(n), n, 3).tolist()) == list(range(n))
