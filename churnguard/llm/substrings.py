@@ -1,9 +1,9 @@
-"""Passages that repeat across documents, found by relative Lempel-Ziv parsing.
+"""Passages that repeat across documents, found by their windows of words.
 
-A document is parsed against all text that comes before it (smaller ids, or earlier in the
-same document): read from left to right, the longest piece that continues one earlier passage is
-a factor. Only factors of at least `size` words count, and every window of `size` words is looked
-up, those that span the end of one factor and the start of the next too, so no repeat is lost.
+Every window of `size` words is looked up in all text that comes before it (smaller ids, or earlier
+in the same document), and refers to its earliest place there. Neighbouring windows that continue one
+earlier passage are joined into a factor. So no repeat is lost, but a long copy has several factors
+where a part of it also stands in a still earlier document.
 
 The reference text is indexed in two steps, to keep the index small:
 
@@ -154,7 +154,7 @@ def _window_batch(key: np.ndarray, doc_id: np.ndarray, place: np.ndarray, known:
 
 
 def parse_factors(found: list[dict], size: int) -> list[dict]:
-    """Join windows that continue one earlier passage into factors: the greedy parse of one document."""
+    """Join windows that continue one earlier passage into the factors of one document."""
     factors: list[dict] = []
     for w in sorted(found, key=lambda w: (w["start"], -w["n"])):
         last = factors[-1] if factors else None
