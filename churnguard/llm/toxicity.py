@@ -1,9 +1,8 @@
-"""Toxicity of texts by a weighted pattern grammar over clauses.
+"""Toxicity of texts by learned insults and their context in the clause.
 
-Five small finite-state patterns run over the words of each clause: insults, threats, targets
-(whom it is aimed at), negations and reported speech. Their composition decides what a matched
-insult counts for: "you idiot" is not "nobody is an idiot" or "he said idiot". What counts is
-the matched clause in its context, not the word alone.
+Insults, threats, targets (whom it is aimed at), negations and reported speech are looked up in the
+words of each clause. The cues around an insult decide what it counts for: "you idiot" is not "nobody
+is an idiot" or "he said idiot". An insult without any cue counts too, with a weight of its own.
 
 Insults are learned, as words and word beginnings (so that inflected forms match too), from a
 bounded sample of labelled texts; the weight of each context is fitted on other texts of that
