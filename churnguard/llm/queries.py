@@ -7,12 +7,26 @@ conversations (conv_id, turn, role, text), embeddings (vec_id, embedding).
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnguard.llm import chat, decontamination, licenses, near_duplicates, packing, secrets, sharding, similar_vectors, substrings, toxicity
+from churnguard.llm import (
+    chat,
+    collocations,
+    decontamination,
+    licenses,
+    manifest,
+    near_duplicates,
+    packing,
+    secrets,
+    sharding,
+    similar_vectors,
+    substrings,
+    toxicity,
+)
 from churnguard.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -102,3 +116,21 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     sizes = sharding.document_sizes(read_table(spark, folder, "documents"))
     placed = sharding.shuffle_into_shards(sizes, 16, ["doc_id", "text_crc32", "size"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language that most exceed chance."""
+    return collocations.find_collocations(read_table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' Merkle manifest, and whether every row's proof still gives the root after a fifth of the texts were lower-cased."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = read_table(spark, folder, "documents").select(
+        "doc_id", "source", manifest.hash_fields([*fields, "text"]).alias("leaf"), F.when(held_out(F.col("doc_id")), manifest.hash_fields([*fields, lowered])).alias("changed")
+    )
+    proven = manifest.build_manifest(leaves, "source", ["doc_id"]).withColumn("found", F.coalesce("changed", "leaf"))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.siblings_hash("path").alias("proof_sha256"), manifest.fold_proof("path", "found").alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
