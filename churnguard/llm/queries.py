@@ -26,6 +26,7 @@ from churnguard.llm import (
     similar_vectors,
     substrings,
     toxicity,
+    window_packing,
 )
 from churnguard.sources.tables import read_table
 
@@ -134,3 +135,8 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return proven.select(
         "doc_id", "leaf", "subroot", "root", manifest.siblings_hash("path").alias("proof_sha256"), manifest.fold_proof("path", "found").alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def ordered_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every tokenized document lies in training sequences of 2,048 tokens that keep the documents' order."""
+    return window_packing.pack_in_order(read_table(spark, folder, "documents"), tokenizer_text())
