@@ -26,9 +26,11 @@ from churnguard.workspace import materialize
 DRIFT_THRESHOLD = 0.1
 
 
-def _values(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> DataFrame:
+def _values(df: DataFrame, value: str | Column, by: Sequence[str] = (), count: str | None = None) -> DataFrame:
+    """The valid values as `_x`, each occurring `_n` times."""
     v = F.col(value) if isinstance(value, str) else value
-    return df.select(*by, v.cast("double").alias("_x")).where("_x IS NOT NULL AND NOT isnan(_x)")
+    n = F.lit(1).cast("bigint") if count is None else F.col(count)
+    return df.select(*by, v.cast("double").alias("_x"), n.alias("_n")).where("_x IS NOT NULL AND NOT isnan(_x)")
 
 
 def _edge_columns(num_bins: int, eps: float, inner_only: bool = False) -> list[Column]:
@@ -47,12 +49,12 @@ def pooled_ranges(
 ) -> DataFrame:
     """Per group: sample sizes, pooled lo/hi and the bin edges _e0 .. _e<num_bins>.
 
-    `base` and `new` hold a double column `_x` of valid values; new also holds
+    `base` and `new` hold valid values `_x` that occur `_n` times; new also holds
     `by`, and base holds `base_by`, a part of those columns.
     """
     by, base_by = list(by), list(base_by)
-    bagg = [F.min("_x").alias("_blo"), F.max("_x").alias("_bhi"), F.count(F.lit(1)).alias("_tb")]
-    nagg = [F.min("_x").alias("_nlo"), F.max("_x").alias("_nhi"), F.count(F.lit(1)).alias("_tn")]
+    bagg = [F.min("_x").alias("_blo"), F.max("_x").alias("_bhi"), F.sum("_n").alias("_tb")]
+    nagg = [F.min("_x").alias("_nlo"), F.max("_x").alias("_nhi"), F.sum("_n").alias("_tn")]
     nstat = new.groupBy(*by).agg(*nagg) if by else new.agg(*nagg)
     if base_by:
         r = nstat.join(base.groupBy(*base_by).agg(*bagg), base_by, "full" if base_by == by else "left")
@@ -71,8 +73,8 @@ def pooled_ranges(
 def _histogram(values: DataFrame, ranges: DataFrame, by: Sequence[str], num_bins: int, name: str) -> DataFrame:
     """Counts per (group, bin); each row is binned with its own group's edges."""
     edges = F.broadcast(ranges.select(*by, *[f"_e{i}" for i in range(1, num_bins)]))
-    binned = values.join(edges, list(by)).select(*by, _bin_expr(num_bins))
-    return binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias(name))
+    binned = values.join(edges, list(by)).select(*by, _bin_expr(num_bins), "_n")
+    return binned.groupBy(*by, "bin").agg(F.sum("_n").alias(name))
 
 
 def _shared_histogram(base: DataFrame, ranges: DataFrame, by: Sequence[str], base_by: Sequence[str], num_bins: int) -> DataFrame:
@@ -85,7 +87,7 @@ def _shared_histogram(base: DataFrame, ranges: DataFrame, by: Sequence[str], bas
     by, base_by = list(by), list(base_by)
     own = [c for c in by if c not in base_by]
     kinds = dict(ranges.dtypes)
-    values = base.groupBy(*base_by, "_x").agg(F.count(F.lit(1)).alias("_n")).selectExpr(
+    values = base.groupBy(*base_by, "_x").agg(F.sum("_n").alias("_n")).selectExpr(
         *base_by, *[f"CAST(NULL AS {kinds[c]}) AS {c}" for c in own], "_x", "1 AS _place", "0 AS _i", "_n"
     )
     inner = "".join(f", named_struct('_x', _e{i}, '_place', 2, '_i', {i})" for i in range(1, num_bins))
@@ -111,6 +113,7 @@ def psi_bins(
     new_value: str | Column | None = None,
     base_by: Sequence[str] = (),
     materialize_samples: bool = False,
+    new_count: str | None = None,
 ) -> DataFrame:
     """Per (group and) bin: bin, n_base, share_base, n_new, share_new, psi.
 
@@ -118,12 +121,13 @@ def psi_bins(
     at eps when exactly 0 and are null when their sample is empty. `base_by`
     names those of the `by` columns that the baseline has too: a group is
     compared with the baseline rows that agree on them, without any with all.
+    `new_count` names a column with the number of times a row of the new sample counts.
     materialize_samples computes each sample's values once (for samples that
     come from expensive plans, such as model scores).
     """
     by, base_by = list(by), list(base_by)
     b = _values(base, value, base_by)
-    n = _values(new, new_value if new_value is not None else value, by)
+    n = _values(new, new_value if new_value is not None else value, by, new_count)
     if materialize_samples:
         b, n = materialize(b), materialize(n)
     if not by:
@@ -155,13 +159,13 @@ def _shares(t: DataFrame, by: Sequence[str], num_bins: int, eps: float) -> DataF
 
 def _psi_bins_single(b: DataFrame, n: DataFrame, num_bins: int, eps: float) -> DataFrame:
     """Ungrouped PSI from one tagged union: one aggregate for the range, one for the bins."""
-    s = b.selectExpr("true AS _is_base", "_x").unionByName(n.selectExpr("false AS _is_base", "_x"))
-    r = s.selectExpr("min(_x) AS lo", "max(_x) AS hi", "count_if(_is_base) AS _tb", "count_if(NOT _is_base) AS _tn")
+    s = b.selectExpr("_n AS _b", "0L AS _a", "_x").unionByName(n.selectExpr("0L AS _b", "_n AS _a", "_x"))
+    r = s.selectExpr("min(_x) AS lo", "max(_x) AS hi", "coalesce(sum(_b), 0L) AS _tb", "coalesce(sum(_a), 0L) AS _tn")
     r = r.select("_tb", "_tn", *_edge_columns(num_bins, eps, inner_only=True))
     hist = (
         s.crossJoin(F.broadcast(r))
         .groupBy(_bin_expr(num_bins))
-        .agg(F.expr("count_if(_is_base)").alias("_hb"), F.expr("count_if(NOT _is_base)").alias("_hn"))
+        .agg(F.sum("_b").alias("_hb"), F.sum("_a").alias("_hn"))
     )
     bins = b.sparkSession.range(1, num_bins + 1).selectExpr("CAST(id AS INT) AS bin")
     t = bins.crossJoin(r.select("_tb", "_tn")).join(hist, "bin", "left")
@@ -184,13 +188,14 @@ def psi_report(
     new_value: str | Column | None = None,
     base_by: Sequence[str] = (),
     materialize_samples: bool = False,
+    new_count: str | None = None,
 ) -> DataFrame:
     """Per group (or one row): n_base, n_new, psi and drifted = psi > threshold.
 
     psi is 0 when all values are equal and null when a sample is empty.
     """
     by = list(by)
-    table = psi_bins(base, new, value, by, num_bins, eps, new_value, base_by, materialize_samples)
+    table = psi_bins(base, new, value, by, num_bins, eps, new_value, base_by, materialize_samples, new_count)
     return psi_summary(table, by, threshold)
 
 

@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 
 from churnguard.functions.parsing import decimal_text_sql, nan_to_null_sql, parse_decimal_sql, parse_int_sql
 from churnguard.functions.sql import q, text
+from churnguard.operators.lookup import look_up
 from churnguard.workspace import materialize
 
 # Dictionaries up to this many entries are applied as broadcast maps in one
-# projection; larger ones are applied with one join per column.
+# projection; beyond it, the columns with most values are joined.
 MAP_ENCODE_LIMIT = 200_000
 
 
@@ -182,18 +183,22 @@ def category_domain(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 # Up to this many distinct (column, value) pairs are gathered into a local table
 # in the same pass that finds them; more are written out and ranked in ranges.
 LOCAL_PAIRS_LIMIT = 100_000
+# A value with more bytes is never gathered.
+LOCAL_VALUE_BYTES = 256
 
 
 def distinct_pairs(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
     """Distinct (column, value) pairs and their number, in one pass over df.
 
     The pass stops collecting after LOCAL_PAIRS_LIMIT + 1 pairs; a set that
-    small is kept as a local table, a larger one is written to the shared folder.
+    small is kept as a local table. A larger one, or one with long values, is
+    written to the shared folder.
     """
     pairs = long_values(df, columns)
-    head = pairs.limit(LOCAL_PAIRS_LIMIT + 1).collect()
-    if len(head) <= LOCAL_PAIRS_LIMIT:
-        return df.sparkSession.createDataFrame(head, pairs.schema), len(head)
+    long = F.octet_length("value") > LOCAL_VALUE_BYTES
+    head = pairs.select("column", F.when(~F.coalesce(long, F.lit(False)), F.col("value")).alias("value"), long.alias("long")).limit(LOCAL_PAIRS_LIMIT + 1).collect()
+    if len(head) <= LOCAL_PAIRS_LIMIT and not any(r["long"] for r in head):
+        return df.sparkSession.createDataFrame([r[:2] for r in head], pairs.schema), len(head)
     pairs = materialize(pairs)
     return pairs, pairs.count()
 
@@ -250,6 +255,15 @@ def map_lookup_sql(raw: str, i: int) -> str:
     )
 
 
+def _encode_with_maps(df: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the columns by their codes in one projection, with the dictionary broadcast as maps."""
+    maps = dictionary_maps(dictionary, columns)
+    maps = df.sparkSession.createDataFrame(maps.collect(), maps.schema)
+    out = df.crossJoin(F.broadcast(maps))
+    out = out.withColumns({c: F.expr(map_lookup_sql(f"CAST({q(c)} AS STRING)", i)) for i, c in enumerate(columns)})
+    return out.drop(*[f"_{k}{i}" for i in range(len(columns)) for k in ("map", "null", "over")])
+
+
 def encode(
     df: DataFrame,
     dictionary: DataFrame,
@@ -260,33 +274,35 @@ def encode(
     """Replace each text column by its code in the dictionary (column, value, code).
 
     Matching is exact. A null takes the null code when the dictionary lists one;
-    any value not listed gets 1 + the highest code of its column. Small
-    dictionaries are applied as broadcast maps in a single projection; a
-    dictionary over max_map_entries is applied with one join per column. The
-    maps of a small dictionary are built once and held as a local one-row
-    table, so later plans broadcast them without recomputing them.
-    `size`, the number of dictionary entries, saves counting them when known.
+    any value not listed gets 1 + the highest code of its column. Columns with
+    few values are coded together in a single projection, from maps that are
+    built once and held as a local one-row table. The columns with most values
+    are looked up in their part of the dictionary one by one (see
+    churnguard.operators.lookup) when all maps together would have over
+    max_map_entries entries. `size`, the number of dictionary entries, saves
+    counting them when known.
     """
     columns = list(columns)
-    if size is None:
-        size = dictionary.count()
-    if size <= max_map_entries:
-        maps = dictionary_maps(dictionary, columns)
-        maps = df.sparkSession.createDataFrame(maps.collect(), maps.schema)
-        out = df.crossJoin(F.broadcast(maps))
-        out = out.withColumns({c: F.expr(map_lookup_sql(f"CAST({q(c)} AS STRING)", i)) for i, c in enumerate(columns)})
-        return out.drop(*[f"_{k}{i}" for i in range(len(columns)) for k in ("map", "null", "over")])
-    overflow = dictionary.groupBy("column").agg((F.max("code") + 1).alias("_over"))
-    out = df
+    if size is None or size > max_map_entries:
+        own = dictionary.where(F.col("column").isin(columns)).groupBy("column")
+        found = own.agg(F.count(F.lit(1)).alias("n"), (F.max("code") + 1).alias("over"), F.expr("min(CASE WHEN value IS NULL THEN code END)").alias("null"))
+        known = {r["column"]: r for r in found.collect()}
+        mapped, entries = [], 0
+        for c in sorted(columns, key=lambda c: known[c]["n"] if c in known else 0):
+            entries += known[c]["n"] if c in known else 0
+            mapped += [c] if entries <= max_map_entries else []
+    else:
+        mapped = columns
+    out = _encode_with_maps(df, dictionary.where(F.col("column").isin(mapped)), mapped) if mapped else df
     for c in columns:
-        d = dictionary.where(F.col("column") == F.lit(c)).select(F.col("value").alias("_v"), F.col("code").alias("_code"))
-        o = overflow.where(F.col("column") == F.lit(c)).select("_over")
-        out = (
-            out.join(d, F.col(c).cast("string").eqNullSafe(F.col("_v")), "left")
-            .crossJoin(F.broadcast(o))
-            .withColumn(c, F.coalesce(F.col("_code"), F.col("_over"), F.lit(1)).cast("int"))
-            .drop("_v", "_code", "_over")
-        )
+        if c in mapped:
+            continue
+        if out is not df:
+            out = materialize(out)
+        listed = dictionary.where(F.col("column") == F.lit(c)).select("value", F.col("code").alias("entry"))
+        over = known[c]["over"]
+        missing = over if known[c]["null"] is None else known[c]["null"]
+        out = look_up(out, c, listed, "_code").withColumn(c, F.expr(f"CASE WHEN {q(c)} IS NULL THEN {missing} ELSE coalesce(_code, {over}) END")).drop("_code")
     return out
 
 

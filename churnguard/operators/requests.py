@@ -33,7 +33,8 @@ def body_reason(body: Column, required: Sequence[str] = presets.REQUIRED_BODY_FI
     A body is JSON when it is exactly one object. Spark's JSON functions stop after
     the first value and take single quotes, so two more things are checked: put
     into a list, alone and before another value, the body adds one element each
-    time, and no single quote stands outside a string. A required field must be
+    time, and no single quote stands outside a string. The rarer checks are made only
+    for bodies with the characters that call for them. A required field must be
     present as a key; a JSON null counts.
     """
     trimmed = F.trim(body, F.lit(" \t\n\r\f\u000b"))
@@ -41,7 +42,7 @@ def body_reason(body: Column, required: Sequence[str] = presets.REQUIRED_BODY_FI
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
     quoted = F.regexp_replace(body, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "").contains("'")
-    whole = F.coalesce(alone & followed & ~quoted, F.lit(False))
+    whole = F.coalesce(followed & (~body.contains("]") | alone) & (~body.contains("'") | ~quoted), F.lit(False))
     is_object = keys.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}") & whole
     has_all = F.lit(True)
     for f in required:

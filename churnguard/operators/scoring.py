@@ -2,26 +2,35 @@
 
 A registered model is one row of the versions table (weights by feature name,
 intercept, Platt coefficients, label values, TotalCharges fill value) plus its
-category dictionary in the codes table. `model_state` turns these into one row
+category dictionary in the codes table. `load_models` turns these into one row
 per model version holding everything scoring needs: a weight per feature, and
 per text feature a value->code map, the null code and the overflow code. That
-state is tiny and is broadcast, so encoding, margin, probability and label are
+state is small and is broadcast, so encoding, margin, probability and label are
 a single projection over the rows, with no shuffle.
+
+A feature can have far more values than can be broadcast (a free-text field, an
+address). Its dictionary stays a table; rows look up their codes there first,
+see churnguard.operators.lookup.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnguard import presets
 from churnguard.functions.parsing import nan_to_null_sql, parse_int_sql
 from churnguard.functions.sql import q, text
+from churnguard.operators.lookup import look_up
+from churnguard.workspace import materialize
 
-# The largest dictionary (entries per model version) that scoring broadcasts.
-MAX_STATE_CODES = 200_000
+# The largest dictionary of one feature (entries over all loaded versions, and
+# bytes of a value) that is broadcast as a map.
+MAX_MAP_CODES = 20_000
+MAX_MAP_VALUE_BYTES = 256
 
 
 def _w(f: str) -> str:
@@ -40,33 +49,63 @@ def _o(f: str) -> str:
     return f"_over_{f}"
 
 
+def _c(f: str) -> str:
+    return f"_codes_{f}"
+
+
 STATE_META = [
     "model_name", "version", "run_id", "registered_at", "label_values", "intercept",
     "platt_a", "platt_b", "fill_total_charges",
 ]
 
 
-def model_state(
+@dataclass(frozen=True)
+class Models:
+    """Registered model versions ready for scoring.
+
+    `states` is a local table with one row per version. `large` holds, for each
+    feature with too many values for a map, a table of (value, entry), where the
+    entry maps the run id of every version that lists the value to its code.
+    """
+
+    states: DataFrame
+    large: dict[str, DataFrame] = field(default_factory=dict)
+
+    def only(self, versions: DataFrame) -> Models:
+        """The models whose `version` is in the given table."""
+        return Models(self.states.join(F.broadcast(versions), "version", "left_semi"), self.large)
+
+
+def load_models(
     versions: DataFrame,
     codes: DataFrame,
     features: Sequence[str] = presets.FEATURES,
     string_features: Sequence[str] = presets.STRING_FEATURES,
-) -> DataFrame:
-    """One row per (model_name, version) with weights and lookup maps as columns.
-
-    A feature that the model does not list gets a null weight and does not
-    contribute to the margin. A value listed more than once takes its smallest
-    code; the overflow code is 1 + the highest code listed for the feature.
+    most: int = MAX_MAP_CODES,
+) -> Models:
+    """Load the given versions (model_name and version unique) with their dictionaries.
+
+    Further columns of `versions` stay with the states. A feature that the model does
+    not list gets a null weight and does not contribute to the margin. A value listed
+    more than once takes its smallest code; the overflow code is 1 + the highest code
+    listed for the feature.
     """
+    key = ["model_name", "version"]
+    extra = [c for c in versions.columns if c.startswith("_")]
     weights = versions.selectExpr(
-        *STATE_META,
+        *STATE_META, *extra,
         *[
             f"CASE WHEN array_position(feature_names, {text(f)}) > 0 "
             f"THEN element_at(weights, CAST(array_position(feature_names, {text(f)}) AS INT)) END AS {q(_w(f))}"
             for f in features
         ],
     )
-    entries = codes.groupBy("model_name", "version", "feature", "value").agg(
+    listed = codes.where(F.col("feature").isin(list(string_features))).join(F.broadcast(versions.select(*key, "run_id")), key)
+    sizes = listed.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("value")).alias("bytes"))
+    too_large = [r["feature"] for r in sizes.where(f"n > {most} OR bytes > {MAX_MAP_VALUE_BYTES}").collect()]
+
+    in_map = F.expr("value IS NULL") | ~F.col("feature").isin(too_large)
+    entries = listed.groupBy(*key, "feature", F.when(in_map, F.col("value")).alias("value"), in_map.alias("in_map")).agg(
         F.expr("min(code)").alias("code"), F.expr("max(code)").alias("top")
     )
     fields = []
@@ -74,27 +113,25 @@ def model_state(
         is_f = f"feature = {text(f)}"
         fields += [
             f"{text(_m(f))}, map_from_entries(collect_list(CASE WHEN {is_f} AND value IS NOT NULL THEN struct(value, code) END))",
-            f"{text(_n(f))}, min(CASE WHEN {is_f} AND value IS NULL THEN code END)",
+            f"{text(_n(f))}, min(CASE WHEN {is_f} AND value IS NULL AND in_map THEN code END)",
             f"{text(_o(f))}, coalesce(max(CASE WHEN {is_f} THEN top END), 0) + 1",
         ]
-    maps = entries.groupBy("model_name", "version").agg(F.expr("named_struct(" + ", ".join(fields) + ")").alias("_s"))
-    maps = maps.selectExpr("model_name", "version", "_s.*")
-    return weights.join(maps, ["model_name", "version"], "left")
+    maps = entries.groupBy(*key).agg(F.expr("named_struct(" + ", ".join(fields) + ")").alias("_s")).selectExpr(*key, "_s.*")
+    state = weights.join(maps, key, "left")
+    states = state.sparkSession.createDataFrame(state.collect(), state.schema)
 
+    def table_of(f: str) -> DataFrame:
+        own = listed.where((F.col("feature") == f) & F.col("value").isNotNull()).groupBy("value", "run_id").agg(F.min("code").alias("code"))
+        return materialize(own.groupBy("value").agg(F.map_from_entries(F.collect_list(F.struct("run_id", "code"))).alias("entry")))
 
-def load_state(state: DataFrame, limit: int = MAX_STATE_CODES) -> DataFrame:
-    """Load model states into a local table, as a fitted model lives with the driver.
+    return Models(states, {f: table_of(f) for f in too_large})
 
-    A state holds weights and dictionaries only, so it is small; a version
-    whose dictionary has more than `limit` entries is refused rather than
-    loaded. The result costs nothing to broadcast again in later plans.
-    """
-    rows = state.collect()
-    for r in rows:
-        n = sum(len(r[c] or {}) for c in state.columns if c.startswith("_map_"))
-        if n > limit:
-            raise ValueError(f"model {r['model_name']} v{r['version']} has {n} codes, over the limit of {limit}")
-    return state.sparkSession.createDataFrame(rows, state.schema)
+
+def with_large_codes(raw: DataFrame, models: Models) -> DataFrame:
+    """Add the codes of features whose dictionaries are tables, for all versions at once."""
+    for i, (f, dictionary) in enumerate(models.large.items()):
+        raw = look_up(materialize(raw) if i else raw, f, dictionary, _c(f))
+    return raw
 
 
 def latest_version(versions: DataFrame, model_name: str = presets.MODEL_NAME) -> DataFrame:
@@ -125,14 +162,14 @@ def effective_intervals(versions: DataFrame, model_name: str = presets.MODEL_NAM
     )
 
 
-def attach_model_in_effect(df: DataFrame, state: DataFrame, at: str) -> DataFrame:
+def attach_model_in_effect(df: DataFrame, models: Models, at: str) -> DataFrame:
     """Join each row to the model version in effect at its timestamp column `at`.
 
-    `state` comes from model_state over effective_intervals rows; it has one row
-    per version and is broadcast. Rows before the first registration get no model.
+    `models` are loaded from effective_intervals rows; they have one state
+    per version, which is broadcast. Rows before the first registration get no model.
     """
     cond = F.expr(f"{q(at)} >= _valid_from AND (_valid_to IS NULL OR {q(at)} < _valid_to)")
-    return df.join(F.broadcast(state), cond, "left")
+    return with_large_codes(df, models).join(F.broadcast(models.states), cond, "left")
 
 
 def encoded_sql(
@@ -140,11 +177,13 @@ def encoded_sql(
     features: Sequence[str] = presets.FEATURES,
     string_features: Sequence[str] = presets.STRING_FEATURES,
     total_charges: str = presets.TOTAL_CHARGES,
+    state: str = "",
 ) -> dict[str, str]:
-    """SQL for each feature's encoded value, given state columns on the row.
+    """SQL for each feature's encoded value, given state columns on the row, or in the struct `state`.
 
     Text features become their code in the state's map (null takes the null
-    code; an unlisted value takes the overflow code). TotalCharges is parsed to
+    code; an unlisted value takes the overflow code). A large feature's codes are
+    already on the row, by run id. TotalCharges is parsed to
     int and a null becomes the model's fill value. Other numeric features pass
     through with NaN as null.
     """
@@ -153,10 +192,14 @@ def encoded_sql(
     for f in features:
         c = q(f)
         if f in string_features:
-            over = q(_o(f))
-            out[f] = f"(CASE WHEN {c} IS NULL THEN coalesce({q(_n(f))}, {over}) ELSE coalesce(try_element_at({q(_m(f))}, {c}), {over}) END)"
+            over = state + q(_o(f))
+            looked_up = f"try_element_at({q(_c(f))}, {state}run_id), " if _c(f) in types else ""
+            out[f] = (
+                f"(CASE WHEN {c} IS NULL THEN coalesce({state}{q(_n(f))}, {over}) "
+                f"ELSE coalesce({looked_up}try_element_at({state}{q(_m(f))}, {c}), {over}) END)"
+            )
         elif f == total_charges:
-            out[f] = f"coalesce({parse_int_sql(c)}, fill_total_charges)"
+            out[f] = f"coalesce({parse_int_sql(c)}, {state}fill_total_charges)"
         elif types.get(f) in ("double", "float"):
             out[f] = nan_to_null_sql(c)
         else:
@@ -164,12 +207,12 @@ def encoded_sql(
     return out
 
 
-def margin_sql(features: Sequence[str] = presets.FEATURES, values: dict[str, str] | None = None) -> str:
+def margin_sql(features: Sequence[str] = presets.FEATURES, values: dict[str, str] | None = None, state: str = "") -> str:
     """intercept + sum of weight * value over the features the model lists."""
-    terms = ["intercept"]
+    terms = [f"{state}intercept"]
     for f in features:
         v = values[f] if values else q(f)
-        w = q(_w(f))
+        w = state + q(_w(f))
         terms.append(f"(CASE WHEN {w} IS NOT NULL THEN {w} * CAST({v} AS DOUBLE) ELSE 0D END)")
     return "(" + " + ".join(terms) + ")"
 
@@ -191,28 +234,50 @@ def _scored(rows: DataFrame, keep: Sequence[str], margin: str) -> DataFrame:
 
 def score_raw(
     raw: DataFrame,
-    state: DataFrame,
+    models: Models | None,
     keep: Sequence[str] = (presets.KEY,),
     features: Sequence[str] = presets.FEATURES,
-    attach: bool = True,
 ) -> DataFrame:
     """Score raw rows: keep columns, model_version, margin, p_positive, score, prediction.
 
-    With attach=True `state` must hold one row (the chosen version) and is
-    broadcast to every row; with attach=False the rows already carry state columns.
+    Every row is scored by every one of the models, usually one; without models the
+    rows already carry their model (attach_model_in_effect).
     """
-    rows = raw.crossJoin(F.broadcast(state)) if attach else raw
-    return _scored(rows, keep, margin_sql(features, encoded_sql(raw, features)))
+    rows = raw if models is None else with_large_codes(raw, models)
+    encoded = encoded_sql(rows, features)
+    if models is not None:
+        rows = rows.crossJoin(F.broadcast(models.states))
+    return _scored(rows, keep, margin_sql(features, encoded))
 
 
-def encode_raw(raw: DataFrame, state: DataFrame, keep: Sequence[str] = (presets.KEY,), features: Sequence[str] = presets.FEATURES) -> DataFrame:
+def encode_raw(raw: DataFrame, models: Models, keep: Sequence[str] = (presets.KEY,), features: Sequence[str] = presets.FEATURES) -> DataFrame:
     """Encode raw rows with one model version's dictionary and fill value."""
-    rows = raw.crossJoin(F.broadcast(state))
-    enc = encoded_sql(raw, features)
-    return rows.selectExpr(*[q(k) for k in keep], *[f"{enc[f]} AS {q(f)}" for f in features])
+    rows = with_large_codes(raw, models)
+    enc = encoded_sql(rows, features)
+    return rows.crossJoin(F.broadcast(models.states)).selectExpr(*[q(k) for k in keep], *[f"{enc[f]} AS {q(f)}" for f in features])
 
 
-def score_encoded(encoded: DataFrame, state: DataFrame, keep: Sequence[str] = (presets.KEY,), features: Sequence[str] = presets.FEATURES) -> DataFrame:
+def score_encoded(encoded: DataFrame, models: Models, keep: Sequence[str] = (presets.KEY,), features: Sequence[str] = presets.FEATURES) -> DataFrame:
     """Score rows whose features are already encoded (each table's own codes)."""
-    rows = encoded.crossJoin(F.broadcast(state.select(*STATE_META, *[_w(f) for f in features])))
+    rows = encoded.crossJoin(F.broadcast(models.states.select(*STATE_META, *[_w(f) for f in features])))
     return _scored(rows, keep, margin_sql(features))
+
+
+def accuracy_by_version(raw: DataFrame, models: Models, label: str = presets.LABEL, features: Sequence[str] = presets.FEATURES) -> DataFrame:
+    """Accuracy of all the models on the same labelled rows: model_name, version, n, accuracy.
+
+    The rows are read once: each gets an array with its predictions, one per
+    version. Every version has a row, with n = 0 and a null accuracy when it
+    predicts for none of the rows.
+    """
+    rows = with_large_codes(raw.where(F.col(label).isNotNull()), models)
+    margin = margin_sql(features, encoded_sql(rows, features, state="m."), state="m.")
+    packed = models.states.agg(F.collect_list(F.struct("*")).alias("_models"))
+    margins = rows.crossJoin(F.broadcast(packed)).selectExpr(
+        f"{q(label)} AS _label", f"transform(_models, m -> struct({margin} AS margin, m.label_values AS label_values)) AS _margins"
+    )
+    said = PREDICTION_SQL.replace("margin", "m.margin").replace("label_values", "m.label_values")
+    hits = margins.selectExpr(f"posexplode(transform(_margins, m -> ({said}) = _label)) AS (_i, _hit)")
+    counts = hits.groupBy("_i").agg(F.count("_hit").alias("n"), F.avg(F.col("_hit").cast("double")).alias("accuracy"))
+    named = packed.selectExpr("posexplode(_models) AS (_i, _m)").selectExpr("_i", "_m.model_name", "_m.version")
+    return named.join(counts, "_i", "left").select("model_name", "version", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "accuracy")

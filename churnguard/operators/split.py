@@ -30,40 +30,35 @@ def exact_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int = 42,
     """Add `side` so that exactly ceil(test_size * n) rows are 'test'.
 
     The test side is the rows with the smallest (draw, key). Rows are counted
-    per draw bucket (a small aggregate), the bucket where the running count
-    crosses the cut is found on that aggregate, and only that bucket's rows are
-    ranked. Rows in earlier buckets are test, in later buckets train. No global
-    sort of the table and no single-partition exchange of its rows take place;
-    the bucket counts (at most 2^16 rows) are the only thing ordered as a whole,
-    and the cut (one bucket number and a count) is computed once, eagerly.
+    per draw bucket (a small aggregate), and the bucket where the running count
+    crosses the cut is found on that aggregate. Only that bucket's rows are
+    ordered, to find the last (draw, key) that belongs to the test side; every
+    row is then compared with it in one projection. No global sort of the table
+    and no single-partition exchange of its rows take place, and the cut is
+    computed once, eagerly.
     The key must be unique for the result to be repeatable.
     """
     shift = 32 - BUCKET_BITS
-    keyed = df.withColumn("_h", F.expr(draw_bits_sql(key, salt, seed))).withColumn("_b", F.expr(f"shiftright(_h, {shift})"))
+    drawn = df.select(F.expr(draw_bits_sql(key, salt, seed)).alias("_h"), F.col(key).alias("_k"))
+    bucket = F.expr(f"shiftright(_h, {shift})")
 
-    counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    counts = drawn.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
     running = counts.select(
         "_b",
         "_n",
         F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
         F.sum("_n").over(Window.partitionBy()).alias("_total"),
-    ).withColumn("_k", F.ceil(F.lit(test_size) * F.col("_total")))
-    cut = running.where(F.col("_cum") >= F.col("_k")).agg(
-        F.min_by(F.struct(F.col("_b").alias("b"), (F.col("_k") - F.col("_cum") + F.col("_n")).alias("need")), F.col("_b")).alias("cut")
+    ).withColumn("_wanted", F.ceil(F.lit(test_size) * F.col("_total")))
+    cut = running.where(F.col("_cum") >= F.col("_wanted")).agg(
+        F.min_by(F.struct(F.col("_b").alias("b"), (F.col("_wanted") - F.col("_cum") + F.col("_n")).alias("need")), F.col("_b")).alias("cut")
     ).first()["cut"]
     if cut is None:
         return df.withColumn("side", F.lit("train"))
-    cut_b, need = cut["b"], cut["need"]
-    clear = keyed.where(F.col("_b") != F.lit(cut_b)).withColumn(
-        "side", F.when(F.col("_b") < F.lit(cut_b), "test").otherwise("train")
-    )
-    edge = (
-        keyed.where(F.col("_b") == F.lit(cut_b))
-        .withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy("_h", key)))
-        .withColumn("side", F.when(F.col("_rn") <= F.lit(need), "test").otherwise("train"))
-        .drop("_rn")
-    )
-    return clear.unionByName(edge).drop("_h", "_b")
+    first = drawn.where(bucket == F.lit(cut["b"])).orderBy("_h", "_k").limit(cut["need"])
+    last = first.agg(F.max(F.struct("_h", "_k")).alias("last")).first()["last"]
+    draw = F.expr(draw_bits_sql(key, salt, seed))
+    in_test = (draw < F.lit(last["_h"])) | ((draw == F.lit(last["_h"])) & (F.col(key) <= F.lit(last["_k"])))
+    return df.withColumn("side", F.when(in_test, "test").otherwise("train"))
 
 
 def test_count(n: int, test_size: float = 0.2) -> int:

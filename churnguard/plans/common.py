@@ -28,11 +28,11 @@ def prepared(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
 
 
-def latest_state(spark: SparkSession, folder: str, model_name: str = presets.MODEL_NAME, version: int | None = None) -> DataFrame:
-    """Scoring state (one row) of a registered version; the latest when version is None."""
+def latest_state(spark: SparkSession, folder: str, model_name: str = presets.MODEL_NAME, version: int | None = None) -> scoring.Models:
+    """A registered version ready for scoring; the latest when version is None."""
     versions = scoring.select_version(table(spark, folder, "model_versions"), model_name, version)
     codes = table(spark, folder, "model_codes")
-    return scoring.load_state(scoring.model_state(versions, codes))
+    return scoring.load_models(versions, codes)
 
 
 def test_side(df: DataFrame) -> DataFrame:

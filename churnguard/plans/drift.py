@@ -124,12 +124,12 @@ def drift_extract_psi(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- model score drift
 
 
-def _own_prepared_test_scores(df: DataFrame, state: DataFrame) -> DataFrame:
+def _own_prepared_test_scores(df: DataFrame, state: scoring.Models) -> DataFrame:
     encoded, _, _ = prepared(df)
     return scoring.score_encoded(test_side(encoded), state)
 
 
-def check_model_drift_frames(base: DataFrame, new: DataFrame, state: DataFrame, work: str | None = None) -> tuple[DataFrame, DataFrame]:
+def check_model_drift_frames(base: DataFrame, new: DataFrame, state: scoring.Models, work: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Score drift as the retrain workflow checks it: each extract prepared with its
     own codes and fill, both test sides scored with the model, PSI of the scores.
 
@@ -152,7 +152,7 @@ def check_model_drift_frames(base: DataFrame, new: DataFrame, state: DataFrame,
     if work is not None:
         bins.write.parquet(f"{work}/psi_table")
         bins = new.sparkSession.read.parquet(f"{work}/psi_table")
-    summary = drift.psi_summary(bins).crossJoin(F.broadcast(state.selectExpr("version AS model_version")))
+    summary = drift.psi_summary(bins).crossJoin(F.broadcast(state.states.selectExpr("version AS model_version")))
     return summary.select("model_version", "n_base", "n_new", "psi", "drifted"), bins
 
 
@@ -176,7 +176,7 @@ def check_model_drift_stable(spark: SparkSession, folder: str) -> DataFrame:
     sb = scoring.score_raw(base, state)
     sn = scoring.score_raw(new, state)
     summary = drift.psi_report(sb, sn, "score", materialize_samples=True)
-    return summary.crossJoin(F.broadcast(state.selectExpr("version AS model_version"))).select(
+    return summary.crossJoin(F.broadcast(state.states.selectExpr("version AS model_version"))).select(
         "model_version", "n_base", "n_new", "psi", "drifted"
     )
 
@@ -184,14 +184,14 @@ def check_model_drift_stable(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- attribution
 
 
-def margin_shift(base: DataFrame, new: DataFrame, state: DataFrame) -> DataFrame:
+def margin_shift(base: DataFrame, new: DataFrame, state: scoring.Models) -> DataFrame:
     """How much each feature moved a model's mean margin from one extract to another.
 
-    Both extracts are encoded with the model's own state (one local row). A row
+    Both extracts are encoded with the model's own state (one version). A row
     with a null among the model's features has no score and is left out. The
     contributions add up to the difference of the mean margins.
     """
-    row = state.first()
+    row = state.states.first()
     spark = base.sparkSession
     schema = "feature string, weight double, mean_base double, mean_new double, contribution double"
     listed = [f for f in presets.FEATURES if row is not None and row[f"_w_{f}"] is not None]

@@ -4,6 +4,8 @@ callers send differently from the training data."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +13,12 @@ from churnguard import presets
 from churnguard.functions.parsing import nan_to_null_sql, parse_decimal_sql
 from churnguard.functions.sql import q, text
 from churnguard.operators import drift, requests, scoring
-from churnguard.plans.common import scratch, table, test_side
-from churnguard.plans.requests import run_request_scoring
-from churnguard.streaming.scoring import read_batches, registry_state, score_valid_requests
-from churnguard.workspace import materialize
+from churnguard.plans.common import table, test_side
+from churnguard.plans.outcomes import served_predictions, with_outcomes
+from churnguard.streaming.scoring import registry_state, score_valid_requests
+from churnguard.workspace import materialize, shared_root
 
 CHALLENGER = "churn_model_challenger"
-#: Calls by this client are synthetic health checks, not customers.
-MONITOR_CLIENT = "monitor"
-#: A customer who leaves within this time after a prediction counts as churned.
-OUTCOME_WINDOW = "INTERVAL '30' DAY"
 #: Hour of the day at which the drift check runs.
 CHECK_HOUR = 7
 
@@ -49,14 +47,14 @@ def drift_checks(log: DataFrame, baseline: DataFrame, versions: DataFrame, codes
     span = log.agg(F.min(check_time("received_at")).alias("low"), F.max(check_time("received_at")).alias("high"))
     checks = span.where("low IS NOT NULL").selectExpr("explode(sequence(low, high, INTERVAL '1' DAY)) AS checked_at")
     state = registry_state(versions, codes)
-    models = state.select("version", "_valid_from", "_valid_to", "run_id", "registered_at")
+    models = state.states.select("version", "_valid_from", "_valid_to", "run_id", "registered_at")
     in_effect = F.expr("checked_at >= _valid_from AND (_valid_to IS NULL OR checked_at < _valid_to)")
     checks = materialize(checks.join(F.broadcast(models), in_effect, "left").select("checked_at", F.col("version").alias("model_version")))
 
     valid = requests.validated(requests.dedupe(log)).where("valid").withColumn("checked_at", check_time("received_at"))
     new = score_valid_requests(valid, state, at="checked_at").select("model_version", check_time("received_at").alias("checked_at"), "score")
     # Only versions that a check used score the baseline.
-    used = state.join(F.broadcast(checks.select(F.col("model_version").alias("version")).distinct()), "version", "left_semi")
+    used = state.only(checks.select(F.col("model_version").alias("version")).distinct())
     base = scoring.score_raw(baseline, used).select("model_version", "score")
     report = drift.psi_report(
         base, new, "score", by=["model_version", "checked_at"], base_by=["model_version"], materialize_samples=True
@@ -84,12 +82,12 @@ def read_checks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def drift_alert_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The audit log of the daily drift check over the whole request log."""
+    """The audit log of the daily drift check over a request log; each log has one, kept between runs."""
     checks = drift_checks(
         table(spark, folder, "score_requests"), test_side(table(spark, folder, "churn_base")),
         table(spark, folder, "model_versions"), table(spark, folder, "model_codes"),
     )
-    path = f"{scratch(spark, 'drift_alert_log')}/checks"
+    path = f"{shared_root(spark)}/churnguard/alerts/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:16]}"
     log_checks(checks, path)
     return read_checks(spark, path)
 
@@ -97,10 +95,10 @@ def drift_alert_log(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- challenger
 
 
-def compare_models(valid: DataFrame, champion: DataFrame, challenger: DataFrame) -> DataFrame:
+def compare_models(valid: DataFrame, champion: scoring.Models, challenger: scoring.Models) -> DataFrame:
     """Per day of receipt, two models' scores on the same valid requests.
 
-    `champion` and `challenger` are one-row scoring states. Requests that either
+    `champion` and `challenger` are one version each. Requests that either
     model can't score are left out.
     """
     rows = requests.parsed_fields(valid).select(F.to_date("received_at").alias("day"), *presets.FEATURES)
@@ -127,7 +125,7 @@ def champion_challenger_daily(spark: SparkSession, folder: str) -> DataFrame:
     calibrated = table(spark, folder, "model_versions").where("platt_a IS NOT NULL AND platt_b IS NOT NULL")
     codes = table(spark, folder, "model_codes")
     champion, challenger = (
-        scoring.load_state(scoring.model_state(scoring.latest_version(calibrated, name), codes))
+        scoring.load_models(scoring.latest_version(calibrated, name), codes)
         for name in (presets.MODEL_NAME, CHALLENGER)
     )
     return compare_models(_valid_requests(spark, folder), champion, challenger)
@@ -139,19 +137,10 @@ def champion_challenger_daily(spark: SparkSession, folder: str) -> DataFrame:
 def accuracy_by_day(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per day of sending and model version, how often predictions came true.
 
-    A prediction counts when the customer was still there and the outcomes
-    reach 30 days past it. Customers known to have left at an unknown time are
-    left out. Precision and recall are null when nothing was predicted or happened.
+    Predictions with a known outcome count. Precision and recall are null when nothing was predicted or happened.
     """
-    left = outcomes.where("customerID IS NOT NULL").groupBy("customerID").agg(F.min("churned_at").alias("_left"), F.lit(True).alias("_reported"))
-    known = outcomes.agg(F.max("churned_at").alias("_known"))
-    rows = predictions.where("prediction IS NOT NULL AND customerID IS NOT NULL").join(left, "customerID", "left")
-    rows = rows.where("(_reported IS NULL OR _left IS NOT NULL) AND (_left IS NULL OR _left > sent_at)")
-    rows = rows.join(F.broadcast(known), F.expr(f"sent_at + {OUTCOME_WINDOW} <= _known")).select(
-        F.to_date("sent_at").alias("day"),
-        "model_version",
-        (F.col("prediction") == presets.POSITIVE).alias("_said"),
-        F.coalesce(F.expr(f"_left <= sent_at + {OUTCOME_WINDOW}"), F.lit(False)).alias("_came"),
+    rows = with_outcomes(predictions.where("prediction IS NOT NULL"), outcomes).select(
+        F.to_date("sent_at").alias("day"), "model_version", (F.col("prediction") == presets.POSITIVE).alias("_said"), F.col("churned").alias("_came")
     )
     return rows.groupBy("day", "model_version").agg(
         F.count(F.lit(1)).alias("n"),
@@ -164,9 +153,7 @@ def accuracy_by_day(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def live_accuracy_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of the served predictions against the customers who left afterwards."""
-    scores, _ = run_request_scoring(spark, folder)
-    served = read_batches(spark, scores).where(F.col("client") != MONITOR_CLIENT)
-    return accuracy_by_day(served, table(spark, folder, "churn_outcomes"))
+    return accuracy_by_day(served_predictions(spark, folder), table(spark, folder, "churn_outcomes"))
 
 
 # ---------------------------------------------------------------- skew between training and serving

@@ -50,7 +50,7 @@ SELECT *, CASE WHEN drifted THEN (
 FROM c"""
 
 
-def _calibrated(name: str) -> str:
+def calibrated(name: str) -> str:
     return (
         f"SELECT * FROM model_versions WHERE model_name = '{name}' AND platt_a IS NOT NULL AND platt_b IS NOT NULL "
         "ORDER BY version DESC LIMIT 1"
@@ -59,8 +59,8 @@ def _calibrated(name: str) -> str:
 
 _BOTH = f"""
 fields AS MATERIALIZED ({valid_request_fields()}),
-first AS MATERIALIZED ({score_raw("SELECT * FROM fields", _calibrated("churn_model"), ["request_id", "received_at"])}),
-second AS MATERIALIZED ({score_raw("SELECT * FROM fields", _calibrated("churn_model_challenger"), ["request_id"])}),
+first AS MATERIALIZED ({score_raw("SELECT * FROM fields", calibrated("churn_model"), ["request_id", "received_at"])}),
+second AS MATERIALIZED ({score_raw("SELECT * FROM fields", calibrated("churn_model_challenger"), ["request_id"])}),
 scored AS MATERIALIZED (SELECT CAST(a.received_at AS DATE) AS day, a.model_version AS champion_version, b.model_version AS challenger_version,
        a.score AS champion, b.score AS challenger, a.prediction <> b.prediction AS differ
 FROM first a JOIN second b USING (request_id)

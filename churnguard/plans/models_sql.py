@@ -59,10 +59,11 @@ SELECT model_name, version, run_id, registered_at FROM (
 
 
 TEST_ACCURACY_SQL = (
+    "SELECT model_name, version, coalesce(n, 0) AS n, accuracy FROM model_versions LEFT JOIN ("
     "SELECT _model_name AS model_name, model_version AS version, count(*) AS n, "
     'avg(CAST(prediction = "Churn" AS DOUBLE)) AS accuracy FROM ('
     + score_raw(f'SELECT * FROM ({test_rows("SELECT * FROM churn_base")}) WHERE "Churn" IS NOT NULL', "SELECT * FROM model_versions", [presets.KEY, presets.LABEL])
-    + ") WHERE prediction IS NOT NULL GROUP BY ALL"
+    + ") WHERE prediction IS NOT NULL GROUP BY ALL) USING (model_name, version)"
 )
 
 ROLLBACK_MODEL_SQL = f"""
@@ -101,3 +102,22 @@ UNION ALL SELECT 'weighted_recall', wp * rp + wn * rn FROM r
 UNION ALL SELECT 'weighted_f1', wp * coalesce(2 * pp * rp / nullif(pp + rp, 0), 0) + wn * coalesce(2 * pn * rn / nullif(pn + rn, 0), 0) FROM r
 UNION ALL SELECT 'log_loss', log_loss FROM r
 UNION ALL SELECT 'roc_auc', roc_auc FROM auc"""
+
+
+_SEGMENT_FEATURES = sorted([*presets.STRING_FEATURES, "SeniorCitizen"], key=str.encode)
+
+
+def _segment(f: str, g: str | None) -> str:
+    second = f"'{g}', CAST(\"{g}\" AS VARCHAR)" if g else "CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR)"
+    return f"SELECT '{f}' AS feature_1, CAST(\"{f}\" AS VARCHAR) AS value_1, {second}, prediction, \"Churn\" FROM s"
+
+
+ACCURACY_BY_SEGMENT_SQL = f"""
+WITH s AS MATERIALIZED (
+       SELECT b.*, prediction FROM churn_base b JOIN ({score_raw(test_rows("SELECT * FROM churn_base"), latest_model(), [presets.KEY])}) USING (record_id)),
+     g(feature_1, value_1, feature_2, value_2, p, c) AS (
+       {" UNION ALL ".join(_segment(f, g) for i, f in enumerate(_SEGMENT_FEATURES) for g in [None, *_SEGMENT_FEATURES[i + 1 :]])})
+SELECT feature_1, value_1, feature_2, value_2, count(*) AS n, CAST(count_if(c = 'Yes') AS BIGINT) AS n_churned, avg(CAST(p = c AS DOUBLE)) AS accuracy,
+       count_if(p = 'Yes' AND c = 'Yes') / nullif(count_if(p = 'Yes'), 0) AS precision,
+       count_if(p = 'Yes' AND c = 'Yes') / nullif(count_if(c = 'Yes'), 0) AS recall
+FROM g WHERE p IS NOT NULL AND c IS NOT NULL GROUP BY ALL"""

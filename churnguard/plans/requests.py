@@ -146,7 +146,7 @@ def latest_customer_score(spark: SparkSession, folder: str) -> DataFrame:
     return read_customer_scores(spark, f"{scoring_stream_folder(spark, folder)}/customers")
 
 
-def _baseline_scores(spark: SparkSession, folder: str, state: DataFrame) -> DataFrame:
+def _baseline_scores(spark: SparkSession, folder: str, state: scoring.Models) -> DataFrame:
     test = test_side(table(spark, folder, "churn_base"))
     return materialize(scoring.score_raw(test, state).where(F.col("score").isNotNull()).select("score"))
 

@@ -2,9 +2,9 @@
 
 White space inside fields is kept both ways; an empty field is null. Quotes
 inside quoted text are doubled, as CSV files from spreadsheets and CRM exports
-do. Writing goes to a new version of a versioned table, so readers of the
-newest version see only the last complete write, and files are written by the
-executors in parallel.
+do. Writing replaces the file set of a versioned table: readers see the earlier
+one until the new one is complete, and files are written by the executors in
+parallel.
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, table: VersionedTable) -> int:
-    """Write df as the next CSV version of a table (header, no index); returns the version."""
-    return table.write(df, fmt="csv", **CSV_OPTIONS, emptyValue="")
+    """Replace a table's CSV files (header, no index); returns the new version."""
+    return table.replace(df, fmt="csv", **CSV_OPTIONS, emptyValue="")
 
 
 def read_csv_version(table: VersionedTable, version: int | None = None) -> DataFrame:

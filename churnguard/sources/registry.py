@@ -90,7 +90,10 @@ class ModelRegistry:
         return row, self.codes().where(own).select(F.col("feature").alias("column"), "value", "code")
 
     def log_metric(self, run_id: str, model_name: str, version: int, key: str, value: float | None) -> None:
-        """Add one measured value to a visible run's record."""
+        """Add one measured value to a visible run's record; a value measured before under that key stays."""
+        measured = (F.col("run_id") == F.lit(run_id)) & (F.col("kind") == "metric") & (F.col("key") == F.lit(key))
+        if not self.runs().where(measured).isEmpty():
+            return
         record = [(run_id, model_name, version, "metric", key, value)]
         self.spark.createDataFrame(record, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/runs")
 

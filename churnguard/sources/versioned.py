@@ -4,7 +4,8 @@ A versioned table is a folder with one sub-folder per version and a small log
 table, `_log`, with one row per committed version. A version is written first
 and logged only after its write succeeded, so a reader that resolves the newest
 logged version never sees a partial write or a mix of two versions, and older
-versions stay readable by number. Nothing is ever overwritten or deleted.
+versions stay readable by number. Nothing is ever overwritten. `replace` also
+removes the versions that this process wrote before, and no others.
 One writer at a time is assumed.
 """
 
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnguard.workspace import remove_folder
+
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.IntegerType()),
     T.StructField("path", T.StringType()),
@@ -24,6 +27,10 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+#: Folders of versions written by this process.
+_written: set[str] = set()
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -50,12 +57,25 @@ class VersionedTable:
         for k, v in options.items():
             writer = writer.option(k, v)
         writer.save(path)
+        _written.add(path)
         entry = self.spark.createDataFrame(
             [(version, path, fmt, dt.datetime.now())], LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return version
 
+    def replace(self, df: DataFrame, fmt: str = "parquet", **options) -> int:
+        """Write df as the next version; once it is committed, remove this process's earlier ones.
+
+        A removed version can no longer be read by number.
+        """
+        version = self.write(df, fmt, **options)
+        earlier = {r["path"] for r in self.log().where(F.col("version") < version).select("path").collect()}
+        for path in sorted(earlier & _written):
+            remove_folder(self.spark, path)
+            _written.discard(path)
+        return version
+
     def path_of(self, version: int | None = None) -> str:
         log = self.log()
         if version is None:

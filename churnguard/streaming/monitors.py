@@ -1,8 +1,9 @@
 """Streaming monitors over the request log and its scores.
 
-Daily PSI monitors keep every batch's values in a table partitioned by day and
-batch, and after each batch recompute the days the batch touched (late messages
-included), replacing only those days' result rows.
+Daily PSI monitors keep how often each value occurred, by day and batch. These counts
+add up, so after each batch the days it touched (late messages included) are
+recomputed from their own counts, and only those days' result rows are replaced.
+The stream itself keeps no state.
 """
 
 from __future__ import annotations
@@ -15,16 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnguard.operators import drift, requests
 from churnguard.streaming.scoring import request_stream
+from churnguard.streaming.seen import mark_seen, overwrite_partitions, read_days, unseen
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in df."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-
-
-def daily_psi(baseline: DataFrame, samples: DataFrame, value: str = "_x") -> DataFrame:
-    """Per day: n_new, psi of the day's values against the whole baseline, drifted."""
-    report = drift.psi_report(baseline, samples, value, by=["day"])
+def daily_psi(baseline: DataFrame, counts: DataFrame, value: str = "_x") -> DataFrame:
+    """Per day: n_new, psi of the day's values (each occurring `n` times) against the whole baseline, drifted."""
+    report = drift.psi_report(baseline, counts, value, by=["day"], new_count="n")
     return report.select("day", "n_new", "psi", "drifted")
 
 
@@ -41,27 +38,27 @@ def start_daily_psi_stream(
     """Start a daily PSI monitor over the request stream.
 
     `day_values(valid_messages, batch_id)` turns a batch's valid messages into
-    (day, _x) rows. They are stored under day/batch partitions, and every day
-    the batch touched is recomputed from all of its stored values.
+    (day, _x) rows. Their counts are stored under day/batch partitions, and every
+    day the batch touched is recomputed from all of its stored counts.
     """
+    seen = f"{samples_path}_seen"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        valid = requests.validated(batch).where(F.col("valid"))
-        values = day_values(valid, batch_id).where(F.col("_x").isNotNull()).withColumn("batch_id", F.lit(batch_id))
-        values = values.persist()
+        fresh = unseen(batch, batch_id, seen).persist()
+        values = day_values(requests.validated(fresh).where(F.col("valid")), batch_id).where(F.col("_x").isNotNull())
+        counts = values.groupBy("day", "_x").agg(F.count(F.lit(1)).alias("n")).withColumn("batch_id", F.lit(batch_id)).persist()
         try:
-            touched = [r["day"] for r in values.select("day").distinct().collect()]
-            if not touched:
-                return
-            _dynamic_overwrite(values, samples_path, ["day", "batch_id"])
-            stored = spark.read.parquet(samples_path).where(F.col("day").isin(touched))
-            _dynamic_overwrite(daily_psi(baseline, stored), results_path, ["day"])
+            touched = [r["day"] for r in counts.select("day").distinct().collect()]
+            if touched:
+                overwrite_partitions(counts.repartition("day"), samples_path, ["day", "batch_id"])
+                stored = read_days(spark, samples_path, touched, "_x double, n bigint, day date, batch_id bigint")
+                overwrite_partitions(daily_psi(baseline, stored), results_path, ["day"])
+            mark_seen(fresh, batch_id, seen)
         finally:
-            values.unpersist()
+            counts.unpersist()
+            fresh.unpersist()
 
-    # Ids stay in the stream's state without a time limit: a watermark would drop old messages.
-    distinct = request_stream(spark, source).dropDuplicates(["request_id"])
-    writer = distinct.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = request_stream(spark, source).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -1,11 +1,12 @@
 """Streaming scoring of the request log.
 
 The request log is read as a stream in arrival order. Redelivered copies of a
-message (same request_id, identical row) are dropped by looking at what earlier
-batches have written, so a message is never too old to be scored; invalid
+message (same request_id, identical row) are dropped with an index of the messages
+that earlier batches have taken, so a message is never too old to be scored; invalid
 messages go to a quarantine table with their reason, and valid ones are scored
-with the model version in effect when the message was received. Each micro-batch re-reads the model registry, so a newly
-registered version is used from the next batch on, without a restart.
+with the model version in effect when the message was received. Each micro-batch
+re-reads the model registry, so a newly registered version is used from the next
+batch on, without a restart.
 
 Sinks are written per micro-batch into a partition named after the batch id,
 replacing only that batch's own partition, so a batch replayed after a restart
@@ -15,7 +16,7 @@ each request_id exactly once in the result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,61 +24,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnguard import presets
 from churnguard.operators import requests, scoring
+from churnguard.streaming.seen import mark_seen, unseen
+
+#: Files of the log that one micro-batch reads at most.
+MAX_FILES_PER_BATCH = 256
 
 SCORE_COLUMNS = ["request_id", "received_at", "sent_at", "client", "customerID", "model_version", "score", "p_positive", "prediction"]
 
 
-def registry_state(versions: DataFrame, codes: DataFrame, model_name: str = presets.MODEL_NAME) -> DataFrame:
-    """Scoring states of every version of a model, each with its interval in effect."""
-    intervals = scoring.effective_intervals(versions, model_name)
-    state = scoring.model_state(intervals.drop("_valid_from", "_valid_to"), codes)
-    bounds = intervals.select("model_name", "version", "_valid_from", "_valid_to")
-    return scoring.load_state(state.join(bounds, ["model_name", "version"]))
+def registry_state(versions: DataFrame, codes: DataFrame, model_name: str = presets.MODEL_NAME) -> scoring.Models:
+    """Every version of a model ready for scoring, each with its interval in effect."""
+    return scoring.load_models(scoring.effective_intervals(versions, model_name), codes)
 
 
-def score_valid_requests(valid: DataFrame, state: DataFrame, at: str = "received_at", attach_in_effect: bool = True) -> DataFrame:
+def score_valid_requests(valid: DataFrame, state: scoring.Models, at: str = "received_at", attach_in_effect: bool = True) -> DataFrame:
     """Score parsed valid messages. With attach_in_effect, each row uses the version
     in effect at `at`; otherwise `state` is one version applied to every row."""
     rows = requests.parsed_fields(valid)
     if attach_in_effect:
         rows = scoring.attach_model_in_effect(rows, state, at)
     scored = scoring.score_raw(
-        rows, state, keep=("request_id", "received_at", "sent_at", "client", "body_customerID"), attach=not attach_in_effect
+        rows, None if attach_in_effect else state, keep=("request_id", "received_at", "sent_at", "client", "body_customerID")
     )
     return scored.withColumnRenamed("body_customerID", "customerID").select(*SCORE_COLUMNS)
 
 
-def score_requests_batch(raw: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+def score_requests_batch(raw: DataFrame, state: scoring.Models) -> tuple[DataFrame, DataFrame]:
     """Batch form of the stream: (scores of valid distinct messages, quarantined messages)."""
     checked = requests.validated(requests.dedupe(raw))
     quarantined = checked.where(~F.col("valid")).select("request_id", "received_at", "reason", "body")
     return score_valid_requests(checked.where(F.col("valid")), state), quarantined
 
 
-def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The request log as a stream with the declared schema."""
-    reader = spark.readStream.schema(presets.REQUEST_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
-
-
-def new_requests(batch: DataFrame, batch_id: int, tables: Sequence[str]) -> DataFrame:
-    """The batch's distinct messages that no earlier batch has written to any of the tables.
-
-    Copies are identical, so only stored rows from the batch's own time span are
-    looked at. A message of any age is new until it has been written once.
-    """
-    distinct = requests.dedupe(batch)
-    if not batch_id:
-        return distinct
-    span = batch.agg(F.min("received_at").alias("low"), F.max("received_at").alias("high")).first()
-    spark = batch.sparkSession
-    for path in tables:
-        stored = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-        stored = stored.where(F.col("received_at").between(F.lit(span["low"]), F.lit(span["high"])))
-        distinct = distinct.join(stored.select("request_id"), "request_id", "left_anti")
-    return distinct
+    return spark.readStream.schema(presets.REQUEST_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
 def write_batch_partition(df: DataFrame, table_path: str, batch_id: int) -> None:
@@ -100,15 +81,17 @@ def start_scoring_stream(
     checkpoint: str,
     available_now: bool = True,
     model_name: str = presets.MODEL_NAME,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_BATCH,
     after_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start the scoring stream. `load_registry` returns the current (versions,
     codes) tables and is called for every micro-batch. `after_batch` gets each
-    batch's stored scores and its id; a replayed batch passes it again."""
+    batch's stored scores and its id; a replayed batch passes it again. The index
+    of messages taken lies beside the scores."""
+    seen = f"{scores_path}_seen"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = requests.validated(new_requests(batch, batch_id, (scores_path, quarantine_path))).persist()
+        checked = requests.validated(unseen(batch, batch_id, seen)).persist()
         try:
             versions, codes = load_registry()
             state = registry_state(versions, codes, model_name)
@@ -118,6 +101,7 @@ def start_scoring_stream(
             write_batch_partition(good, scores_path, batch_id)
             if after_batch:
                 after_batch(good.sparkSession.read.parquet(f"{scores_path}/batch_id={batch_id}"), batch_id)
+            mark_seen(checked, batch_id, seen)
         finally:
             checked.unpersist()
 

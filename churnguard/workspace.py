@@ -42,6 +42,12 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_root(spark)}/{ROOT_NAME}/{job}/{run_id or new_run_id()}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself in this process."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write df once as Parquet in the shared folder and read it back, cutting its lineage.
 

@@ -64,7 +64,7 @@ def test_registered_model_scores_like_the_fitted_one(spark, sides):
         sides.dictionary, params={"max_iter": 10}, metrics={}, max_iter=10, c_param=1.0, train_rows=1,
     )
     assert version == 1
-    state = scoring.load_state(scoring.model_state(scoring.latest_version(registry.versions(), "m"), registry.codes()))
+    state = scoring.load_models(scoring.latest_version(registry.versions(), "m"), registry.codes())
     _, acc = svm.accuracy_of(sides.test, model, LABEL)
     test = sides.test.where(F.col(LABEL).isNotNull())
     encoded = test.selectExpr(presets.KEY, f"CASE WHEN {LABEL} = 1 THEN 'Yes' ELSE 'No' END AS truth", *presets.FEATURES)
@@ -133,7 +133,7 @@ def test_rollback_scores_like_the_loaded_run(spark, small):
     assert done["new_version"] == before["version"] + 1
 
     def scores(version):
-        state = scoring.load_state(scoring.model_state(scoring.select_version(registry.versions(), version=version), registry.codes()))
+        state = scoring.load_models(scoring.select_version(registry.versions(), version=version), registry.codes())
         return sorted(map(tuple, scoring.score_raw(data, state).select(presets.KEY, "margin", "p_positive", "prediction").collect()))
 
     assert scores(None) == scores(old["version"])

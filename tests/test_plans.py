@@ -12,19 +12,23 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+_NARROW = ("Project", "Filter", "WholeStageCodegen", "InputAdapter", "AQEShuffleRead")
+
+
 def _single_partition_children(plan: str) -> list[str]:
-    """The operator feeding each single-partition exchange."""
+    """The operator whose rows each single-partition exchange gathers, below filters and projections."""
     lines = plan.splitlines()
     out = []
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
-            child = next((x for x in lines[i + 1:] if x.strip() and "WholeStageCodegen" not in x and "InputAdapter" not in x), "")
-            out.append(child)
+            below = (x.lstrip(" :+-*") for x in lines[i + 1 :])
+            out.append(next((x for x in below if x and not x.startswith(_NARROW)), ""))
     return out
 
 
-def _only_partial_aggregates_gathered(plan: str) -> bool:
-    return all("partial_" in c for c in _single_partition_children(plan))
+def _only_totals_gathered(plan: str) -> bool:
+    """True when single tasks receive partial aggregates, or one total per range of an ordered table (_pid)."""
+    return all("partial_" in c or c.startswith("HashAggregate(keys=[_pid#") for c in _single_partition_children(plan))
 
 
 def test_scoring_is_one_projection_without_shuffle_or_udf(spark, small):
@@ -49,4 +53,10 @@ def test_grouped_psi_shuffles_only_aggregates(spark):
     b = spark.range(100).selectExpr("CAST(id AS DOUBLE) AS x")
     n = spark.range(100).selectExpr("CAST(id % 3 AS STRING) AS g", "CAST(id AS DOUBLE) AS x")
     plan = _plan(drift.psi_report(b, n, "x", by=["g"]))
-    assert _only_partial_aggregates_gathered(plan)
+    assert _only_totals_gathered(plan)
+
+
+def test_raw_rows_in_one_task_are_noticed(spark):
+    rows = spark.range(100).selectExpr("id", "id % 3 AS _pid")
+    assert not _only_totals_gathered(_plan(rows.selectExpr("sum(id) OVER (ORDER BY id)")))
+    assert not _only_totals_gathered(_plan(rows.groupBy("id").count().where("count > 0").selectExpr("sum(id) OVER (ORDER BY id)")))
