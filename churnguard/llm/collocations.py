@@ -14,7 +14,7 @@ through a bit field of fixed size: when it fills up, more phrases are counted, a
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +28,16 @@ from churnguard.workspace import materialize
 #: Language of documents that name none.
 NO_LANGUAGE = "und"
 #: Entries a task holds before it passes its stripes on.
-ENTRIES_HELD = 600_000
+ENTRIES_HELD = 1_000_000
 #: Bits that tell tasks which phrases are frequent (16 MB).
 FILTER_BITS = 1 << 27
-#: Long stripes are cut into this many parts by their next words, so that no prefix lands in one task.
-STRIPE_PARTS = 16
+#: Stripes of prefixes that make up this share of the text or more are cut in parts by their next words,
+#: so that no prefix lands in one task. There can't be more such prefixes than 1 / HOT_SHARE.
+HOT_SHARE = 0.001
+#: Bits of the next word that number the part.
+PART_BITS = 6
+#: Stripes are dealt to this many buckets for each shuffle partition.
+BUCKETS_PER_PARTITION = 4
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -74,21 +79,17 @@ def _combine(phrases: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return phrases[:, first], np.add.reduceat(n, first)
 
 
-def _stripes(phrases: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    """One row per prefix and part of its stripe; `phrases` are sorted and distinct."""
-    part = phrases[-1] >> np.uint64(64 - (STRIPE_PARTS - 1).bit_length())
-    keys = np.vstack([phrases[:-1], part])
-    first = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
+def _stripes(phrases: np.ndarray, n: np.ndarray, hot: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row per bucket of prefixes, with their stripes laid end to end: entries with equal first words are one stripe."""
+    prefix = _turned(phrases[:-1])
+    part = np.where(np.isin(prefix, hot), phrases[-1] >> np.uint64(64 - PART_BITS), np.uint64(0))
+    bucket = (mix(prefix ^ part) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    first = np.flatnonzero(np.diff(bucket[order], prepend=-1))
     offsets = pa.array(np.append(first, len(n)), pa.int32())
-    prefix = phrases[:-1, first].T.reshape(-1).view(np.int64)
-    return pa.RecordBatch.from_pydict(
-        {
-            "prefix": pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1) * (len(phrases) - 1), pa.int32()), pa.array(prefix)),
-            "part": pa.array(part[first].astype(np.int32)),
-            "next": pa.ListArray.from_arrays(offsets, pa.array(phrases[-1].view(np.int64))),
-            "n": pa.ListArray.from_arrays(offsets, pa.array(n)),
-        }
-    )
+    columns = {f"w{k}": code[order].view(np.int64) for k, code in enumerate(phrases)} | {"n": n[order].astype(np.int32)}
+    laid = {name: pa.ListArray.from_arrays(offsets, pa.array(values)) for name, values in columns.items()}
+    return pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[order][first]), "n": laid.pop("n")} | laid)
 
 
 def count_words(docs: DataFrame, seed: int) -> DataFrame:
@@ -114,11 +115,11 @@ def count_words(docs: DataFrame, seed: int) -> DataFrame:
     return counted.groupBy("lang", "word", "code").agg(F.sum("n").alias("n"))
 
 
-def _turned(code: np.ndarray, size: int) -> np.ndarray:
-    """One number for the `size` words from each word on; _TURNED_SQL gives the same for an array of codes."""
-    out = np.zeros(max(0, len(code) - size + 1), dtype=np.uint64)
-    for k in range(size):
-        out = ((out << np.uint64(7)) | (out >> np.uint64(57))) ^ code[k : k + len(out)]
+def _turned(phrases: Sequence[np.ndarray]) -> np.ndarray:
+    """One number per phrase from the codes of its words; _TURNED_SQL gives the same for an array of codes."""
+    out = np.zeros(len(phrases[0]), dtype=np.uint64)
+    for code in phrases:
+        out = ((out << np.uint64(7)) | (out >> np.uint64(57))) ^ code
     return out
 
 
@@ -136,15 +137,29 @@ def frequent_filter(phrases: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
     return field
 
 
-def extend_phrases(docs: DataFrame, size: int, frequent: np.ndarray, fewest: int, seed: int, bits: int = FILTER_BITS) -> DataFrame:
-    """Phrases of `size` words that occur `fewest` times or more: phrase (codes of its words), n."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def hot_prefixes(phrases: DataFrame, total: int) -> np.ndarray:
+    """The numbers of the phrases that make up HOT_SHARE of `total` words or more."""
+    found = phrases.where(F.col("n") >= total * HOT_SHARE).selectExpr(f"{_TURNED_SQL} AS number").collect()
+    return np.array([r["number"] for r in found], dtype=np.int64).view(np.uint64)
+
+
+def extend_phrases(
+    docs: DataFrame, size: int, frequent: np.ndarray, hot: np.ndarray, fewest: int, seed: int, bits: int = FILTER_BITS
+) -> DataFrame:
+    """Phrases of `size` words that occur `fewest` times or more: phrase (codes of its words), n.
+
+    `frequent` and `hot` tell which phrases of one word less are frequent, and which of them very much so.
+    """
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(frequent)
+    buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, held, counts = shared.value, [], []
         for rows in row_groups(batches, "text"):
             text = PhraseText(rows, seed)
-            place = _turned(text.code, size - 1) & np.uint64(bits - 1)
+            parts = max(0, len(text.code) - size + 2)
+            place = _turned([text.code[k : k + parts] for k in range(size - 1)]) & np.uint64(bits - 1)
             part_known = (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
             last = text.piece[size - 1 :]
             at = np.flatnonzero(part_known[:-1] & part_known[1:] & (last == text.piece[: len(last)]))
@@ -154,17 +169,18 @@ def extend_phrases(docs: DataFrame, size: int, frequent: np.ndarray, fewest: int
                 phrases, n = _combine(np.hstack(held), np.concatenate(counts))
                 held, counts = [phrases], [n]
                 if len(n) > ENTRIES_HELD // 2:
-                    yield _stripes(phrases, n)
+                    yield _stripes(phrases, n, hot, buckets)
                     held, counts = [], []
         if held:
             phrases, n = _combine(np.hstack(held), np.concatenate(counts))
             if len(n):
-                yield _stripes(phrases, n)
+                yield _stripes(phrases, n, hot, buckets)
 
-    found = docs.mapInArrow(stripes, "prefix array<bigint>, part int, next array<bigint>, n array<bigint>")
-    entries = found.repartition("prefix", "part").selectExpr("prefix", "part", "inline(arrays_zip(next, n))")
-    merged = entries.groupBy("prefix", "part", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
-    return merged.selectExpr("concat(prefix, array(next)) AS phrase", "n")
+    codes = [f"w{k}" for k in range(size)]
+    found = docs.mapInArrow(stripes, "bucket int, n array<int>" + "".join(f", {c} array<bigint>" for c in codes))
+    entries = found.repartition("bucket").selectExpr("bucket", f"inline(arrays_zip({', '.join(codes)}, n))")
+    merged = entries.groupBy("bucket", *codes).agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
+    return merged.select(F.array(*codes).alias("phrase"), "n")
 
 
 def _least_cut(phrases: DataFrame, words: DataFrame) -> DataFrame:
@@ -211,10 +227,11 @@ def find_collocations(
     totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     words = materialize(counted.where(F.col("n") >= fewest).join(totals, "lang"))
 
+    n_words = counted.agg(F.sum("n")).first()[0] or 0
     found = words.select(F.array("code").alias("phrase"), "n")
     phrases = found
     for size in range(2, longest + 1):
-        found = materialize(extend_phrases(texts, size, frequent_filter(found), fewest, seed))
+        found = materialize(extend_phrases(texts, size, frequent_filter(found), hot_prefixes(found, n_words), fewest, seed))
         phrases = phrases.unionByName(found)
         if found.isEmpty():
             break
