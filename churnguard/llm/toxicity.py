@@ -184,15 +184,15 @@ def score_toxicity(docs: DataFrame, grammar: Grammar, text_column: str = "text",
     alone; repeated rows get equal scores. A column already called toxicity is replaced.
     """
     keep = [c for c in (keep or docs.columns) if c != "toxicity"]
-    docs = docs.select(*keep, F.col(text_column).alias("_scored"))
     shared = docs.sparkSession.sparkContext.broadcast(grammar)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
-        for rows in row_groups(batches, "_scored"):
-            margin = known.bias + clause_features(rows.column("_scored"), known) @ known.weights
-            value = pa.array(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
-            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], value], names=[*keep, "toxicity"])
+        for texts in batches:
+            margins = [np.zeros(0)]
+            for rows in row_groups(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
+                margins.append(known.bias + clause_features(rows["text"], known) @ known.weights)
+            yield pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(margins), -500, 500))))
 
-    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema[:-1])
-    return docs.mapInArrow(score, f"{kept}toxicity double")
+    return docs.withColumn("toxicity", score(text_column)).select(*keep, "toxicity")

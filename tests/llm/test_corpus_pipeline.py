@@ -28,3 +28,16 @@ def test_contaminated_rows_go_whatever_their_id(spark, tmp_path):
     rows = [(None, test), (None, clean), (2, test), (2, other)]
     found = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, DOCS), str(tmp_path))
     assert kept(found) == sorted([(None, clean), (2, other)], key=str)
+
+
+def test_all_stages_run_on_the_documents_table(spark, small):
+    """Every document kept by the filtering stages is packed, with gapless places in its sequences."""
+    packed = corpus_pipeline.run(spark, small).collect()
+    n_docs = spark.read.parquet(f"{small}/documents.parquet").count()
+    assert [name for name, _ in corpus_pipeline.STAGES] == ["toxicity", "near_duplicates", "decontamination", "secrets", "packing"]
+    assert 0 < len({r.doc_id for r in packed}) < n_docs
+    sequences = {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == sequences.get(r.sequence_id, 0) and len(r.ids) == r.length
+        sequences[r.sequence_id] = r.offset + r.length
+    assert max(sequences.values()) <= 4096
