@@ -1,9 +1,10 @@
 """Which messages a stream has already taken, however long ago.
 
 The log is delivered at least once, and a copy can come at any time. Spark's own deduplication would keep
-every id in the stream's state for ever, or forget old ones. Here the ids are a table by day of receipt and
-hash of the id. Copies of a message are identical, so a batch looks for its ids only in the parts that its
-own messages belong to, and everything older stays unread on disk.
+every id in the stream's state for ever, or forget old ones. Here the ids are a table with a folder for each
+day of receipt and files ordered by a hash of the id, so that a busy day is many files with a range of hashes
+each. Copies of a message are identical, so a batch reads only the days and ranges that its own messages
+belong to; everything else stays unread on disk.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from churnguard.operators import requests
 
-#: Parts of a day.
-PARTS = 16
+#: Parts of a day by which its files are ordered.
+PARTS = 4096
 
 _PLACE = ["to_date(received_at) AS day", f"CAST(pmod(xxhash64(request_id), {PARTS}) AS INT) AS part"]
 
@@ -44,12 +45,12 @@ def unseen(batch: DataFrame, batch_id: int, index: str) -> DataFrame:
         return distinct
     touched = batch.selectExpr(*_PLACE).groupBy("day").agg(F.collect_set("part").alias("parts")).collect()
     parts = sorted({p for r in touched for p in r["parts"]})
-    taken = read_days(batch.sparkSession, index, [r["day"] for r in touched], "request_id bigint, day date, part int, batch_id bigint")
-    taken = taken.where(F.col("part").isin(parts) & (F.col("batch_id") < batch_id))
+    taken = read_days(batch.sparkSession, index, [r["day"] for r in touched], "request_id bigint, part int, day date, batch_id bigint")
+    taken = taken.where((F.col("batch_id") < batch_id) & F.col("part").isin(parts))
     return distinct.join(taken.select("request_id"), "request_id", "left_anti")
 
 
 def mark_seen(messages: DataFrame, batch_id: int, index: str) -> None:
     """Remember a batch's messages. A batch that is replayed replaces its own entries only."""
-    ids = messages.selectExpr("request_id", *_PLACE).repartition("day", "part").withColumn("batch_id", F.lit(batch_id))
-    overwrite_partitions(ids, index, ["day", "part", "batch_id"])
+    ids = messages.selectExpr("request_id", *_PLACE).repartitionByRange("day", "part").sortWithinPartitions("day", "part")
+    overwrite_partitions(ids.withColumn("batch_id", F.lit(batch_id)), index, ["day", "batch_id"])
