@@ -199,7 +199,8 @@ def encoded_sql(
                 f"ELSE coalesce({looked_up}try_element_at({state}{q(_m(f))}, {c}), {over}) END)"
             )
         elif f == total_charges:
-            out[f] = f"coalesce({parse_int_sql(c)}, {state}fill_total_charges)"
+            number = c if types.get(f) == "int" else parse_int_sql(c)
+            out[f] = f"coalesce({number}, {state}fill_total_charges)"
         elif types.get(f) in ("double", "float"):
             out[f] = nan_to_null_sql(c)
         else:
@@ -271,6 +272,8 @@ def accuracy_by_version(raw: DataFrame, models: Models, label: str = presets.LAB
     predicts for none of the rows.
     """
     rows = with_large_codes(raw.where(F.col(label).isNotNull()), models)
+    if dict(rows.dtypes)[presets.TOTAL_CHARGES] == "string":  # parsed once, not for every version
+        rows = rows.withColumn(presets.TOTAL_CHARGES, F.expr(parse_int_sql(q(presets.TOTAL_CHARGES))))
     margin = margin_sql(features, encoded_sql(rows, features, state="m."), state="m.")
     packed = models.states.agg(F.collect_list(F.struct("*")).alias("_models"))
     margins = rows.crossJoin(F.broadcast(packed)).selectExpr(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from churnguard import presets
 from churnguard.plans.duckdb_fragments import (
-    distinct_requests,
     nan_null,
     parse_decimal,
     psi_by_group,
