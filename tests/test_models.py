@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnguard import presets
+from churnguard.functions.draws import uniform_sql
 from churnguard.operators import metrics, scoring, svm
 from churnguard.plans.common import table
 from churnguard.plans.training import LABEL, prepare_and_split, roll_back
@@ -47,6 +48,17 @@ def test_platt_slope_negative_and_beats_constant(sides):
     assert losses["cal"] < losses["const"]
 
 
+def test_calibration_equals_folds_fitted_one_by_one(sides):
+    fold = F.expr(f"CAST(floor({uniform_sql(presets.KEY, 'fold', 42)} * 3) AS INT)")
+    rows = svm.complete_rows(sides.train, presets.FEATURES, LABEL).withColumn("fold", fold)
+    margins = None
+    for k in range(3):
+        model = svm.fit_svm(rows.where(f"fold <> {k}"), presets.FEATURES, LABEL)
+        held = rows.where(f"fold = {k}").select(model.margin().alias("m"), LABEL)
+        margins = held if margins is None else margins.union(held)
+    assert svm.calibrate(sides.train, presets.FEATURES, LABEL, presets.KEY, folds=3) == pytest.approx(svm.platt_fit(margins, "m", LABEL))
+
+
 def test_exact_solver_reaches_lower_objective(spark, small):
     sides = prepare_and_split(table(spark, small, "churn_base"))
     quick = svm.fit_svm(sides.train, presets.FEATURES, LABEL, 1.0, 10)
