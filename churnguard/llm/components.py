@@ -74,6 +74,25 @@ def whole_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def runs_of_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of one or more whole tasks, from batches sorted by `task`: for work that handles many small tasks at once."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        task = batch.column("task").to_numpy()
+        if held and held[0].column("task")[0].as_py() != task[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        last = int(np.searchsorted(task, task[-1]))
+        if last:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def two_sides(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of the two blocks of a task; a block that meets itself is on both sides."""
     return np.flatnonzero(side != 1), np.flatnonzero(side != 0)

@@ -6,9 +6,12 @@
    agree in a place with the probability that their sets' similarity gives.
 2. Documents with equal sets become one. Bands of places are compared: at the default settings
    two sets with a similarity of 0.8 share no band in 1 of 20 million cases.
-3. Documents joined by shared bands form a group; inside it, full sets are compared and only true
-   links count. Large groups are compared block against block in many tasks.
-4. Links are joined to connected components.
+3. Documents with a common band are compared by one byte of every place. Those that agree in far
+   fewer places than linked ones would are let go: pages that only share a site's template meet in
+   many bands, but go no further.
+4. What is left forms groups; inside them, full sets are compared and only true links count. Large
+   groups are compared block against block in many tasks.
+5. Links are joined to connected components.
 """
 
 from __future__ import annotations
@@ -20,12 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnguard.llm.components import connected_components, linked_labels, pair_blocks, two_sides, whole_tasks
+from churnguard.llm.components import connected_components, linked_labels, pair_blocks, runs_of_tasks, two_sides, whole_tasks
 from churnguard.llm.words import SPACED_FOLDED, find_words, mix, row_groups, windows
 from churnguard.workspace import materialize
 
 #: Places of a sketch and places in a band.
 PLACES, BAND = 128, 4
+#: Places in which two linked documents may agree less than their similarity says, as a share: beyond it lies 1 pair of 9 million.
+SLACK = 0.25
+#: Most documents in a block whose sketches are compared, and of them, those compared with the others at once.
+SKETCH_ROWS, AT_ONCE = 4096, 256
 #: Most documents and (about) most shingles in a block.
 BLOCK_ROWS, BLOCK_SHINGLES = 512, 2_000_000
 #: Columns of the table of shingles by document that are multiplied at once.
@@ -74,7 +81,7 @@ def similarity_sketch(shingles: np.ndarray, first: np.ndarray, places: int = PLA
 
 
 def sketch_documents(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, a 128-bit fingerprint (a, b) of its set, and its band keys."""
+    """Per document: doc_id, n_shingles, a 128-bit fingerprint (a, b) of its set, its band keys, and a byte of each place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches, "text"):
@@ -92,10 +99,58 @@ def sketch_documents(docs: DataFrame, size: int) -> DataFrame:
                     "a": (sums[0][first[1:]] - sums[0][first[:-1]]).astype(np.int64),
                     "b": (sums[1][first[1:]] - sums[1][first[:-1]]).astype(np.int64),
                     "bands": pa.FixedSizeListArray.from_arrays(pa.array(keys.reshape(-1).astype(np.int64)), keys.shape[1]).cast(pa.list_(pa.int64())),
+                    "places": pa.array([row.tobytes() for row in sketch.astype(np.uint8)], pa.binary()),
                 }
             )
 
-    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, a bigint, b bigint, bands array<bigint>")
+    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, a bigint, b bigint, bands array<bigint>, places binary")
+
+
+def _alike_in_task(ids: np.ndarray, places: np.ndarray, apart: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Edges that join the documents of a task numbered in `apart` with all that agree with them in `least` places."""
+    for begin in range(0, len(apart), AT_ONCE):
+        some = apart[begin : begin + AT_ONCE]
+        agree = np.zeros((len(some), len(ids)), dtype=np.int16)
+        for k in range(places.shape[1]):
+            agree += places[some, k][:, None] == places[:, k]
+        labels = np.concatenate(linked_labels(agree >= least, ids[some], ids))
+        yield np.concatenate([ids[some], ids]), labels
+
+
+def _alike_by_sketch(tasks: DataFrame, least: int) -> DataFrame:
+    """Edges (a, b) that join the documents of a task whose sketches agree in `least` places.
+
+    All are compared with the first one of their task; only those unlike it are compared with the rest.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs_of_tasks(batches):
+            task, ids = rows["task"].to_numpy(), rows["same_id"].to_numpy()
+            places = np.frombuffer(b"".join(rows["places"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+            start = np.flatnonzero(np.concatenate([[True], task[1:] != task[:-1]]))
+            end = np.append(start[1:], len(task))
+            first = np.repeat(start, end - start)
+            near = (places == places[first]).sum(axis=1) >= least
+            found = [(ids[near], ids[first[near]])]
+            sizes = end - start
+            for k in np.flatnonzero((np.add.reduceat(~near, start, dtype=np.int64) > 0) & (sizes > 2)).tolist():
+                own = slice(start[k], end[k])
+                found += _alike_in_task(ids[own], places[own], np.flatnonzero(~near[own]), least)
+            a, b = (np.concatenate(side) for side in zip(*found, strict=True))
+            yield pa.RecordBatch.from_pydict({"a": a[a != b], "b": b[a != b]})
+
+    return tasks.select("task", "same_id", "places").mapInArrow(run, "a bigint, b bigint")
+
+
+def _candidates(classes: DataFrame, percent: int) -> DataFrame:
+    """Edges that join all documents which share a band and may be similar enough. Bands with the same documents count once."""
+    bands = classes.select("same_id", F.explode("bands").alias("band"))
+    members = F.bit_xor(F.xxhash64("same_id")).alias("members")
+    met = bands.groupBy("band").agg(F.min("same_id").alias("lowest"), F.count(F.lit(1)).alias("n"), members).filter("n > 1")
+    once = met.groupBy("lowest", "n", "members").agg(F.min("band").alias("band"))
+    blocks = once.select("band", F.ceil(F.col("n") / SKETCH_ROWS).cast("int").alias("blocks"))
+    rows = bands.join(blocks, "band").join(classes.select("same_id", "places"), "same_id")
+    return _alike_by_sketch(pair_blocks(rows, "same_id", "band", "blocks"), int(PLACES * (percent / 100 - SLACK))).distinct()
 
 
 def _similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
@@ -162,12 +217,8 @@ def group_near_duplicates(
     sketched = materialize(sketch_documents(docs, size))
     key = ["n_shingles", "a", "b"]
     own = sketched.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = materialize(own.groupBy(*key).agg(F.min("doc_id").alias("same_id"), F.first("bands").alias("bands")))
-
-    bands = classes.select("same_id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("same_id").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    candidates = bands.join(shared, "band").select(F.col("same_id").alias("a"), "b").distinct()
-    groups = connected_components(candidates)
+    classes = materialize(own.groupBy(*key).agg(F.min("doc_id").alias("same_id"), F.first("bands").alias("bands"), F.first("places").alias("places")))
+    groups = connected_components(_candidates(classes, percent))
 
     sizes = groups.join(classes.select(F.col("same_id").alias("node"), "n_shingles"), "node")
     blocks = sizes.groupBy("component").agg(
@@ -178,7 +229,7 @@ def group_near_duplicates(
 
     named = classes.select(*key, "same_id").join(components, F.col("same_id") == F.col("node"), "left")
     named = named.select(*key, F.coalesce("component", "same_id").alias("component"))
-    out = sketched.drop("bands").join(named, key, "left")
+    out = sketched.drop("bands", "places").join(named, key, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))

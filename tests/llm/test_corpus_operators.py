@@ -165,9 +165,35 @@ def test_near_duplicates_equal_all_pairs(docs, no_docs, texts):
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     whole = {i: r.component_id for i, r in by_id(near_duplicates.group_near_duplicates(docs)).items()}
     monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(near_duplicates, "SKETCH_ROWS", 3)
     assert {i: r.component_id for i, r in by_id(near_duplicates.group_near_duplicates(docs)).items()} == whole
 
 
+def test_pages_with_a_common_template_are_not_grouped(spark):
+    """Made-up pages of which a third is one template meet in many bands; only the two edited copies among them are compared in full."""
+    rng = random.Random(3)
+    words = [f"w{k}" for k in range(5000)]
+    template = rng.choices(words, k=100)
+    pages = {i: template + rng.choices(words, k=200) for i in range(1000)}
+    for copy, page in ((1000, 17), (1001, 400)):
+        pages[copy] = [*pages[page][:-3], "edited", "by", "hand"]
+    docs = spark.createDataFrame([(i, " ".join(p)) for i, p in pages.items()], "doc_id bigint, text string")
+    classes = near_duplicates.sketch_documents(docs, 5).withColumnRenamed("doc_id", "same_id")
+    shared = classes.selectExpr("explode(bands) AS band").groupBy("band").count().filter("count > 1").count()
+    assert shared > 32 and {frozenset(r) for r in near_duplicates._candidates(classes, 80).collect()} == {frozenset({17, 1000}), frozenset({400, 1001})}
+    groups = by_id(near_duplicates.group_near_duplicates(docs))
+    assert {i: r.component_id for i, r in groups.items() if not r.kept} == {1000: 17, 1001: 400}
+
+
+def test_unlike_documents_of_a_band_still_find_their_match():
+    """The first document of a band is unlike the others, which are like each other."""
+    places = np.zeros((5, 128), dtype=np.uint8)
+    places[1:] += 1
+    places[3:, :50] = 7
+    found = list(near_duplicates._alike_in_task(np.array([4, 9, 8, 6, 5]), places, np.array([1, 2, 3, 4]), 70))
+    assert dict(zip(*(np.concatenate(x).tolist() for x in zip(*found, strict=True)), strict=True)) == {4: 4, 9: 5, 8: 5, 6: 5, 5: 5}
+
+
 def test_sketches_estimate_similarity():
     shared, own = np.arange(800, dtype=np.uint64), np.arange(1000, 1200, dtype=np.uint64)
     values = near_duplicates.mix(np.concatenate([shared, shared, own]))
