@@ -33,9 +33,9 @@ _MAY_MATCH = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A
 #: The kind given to spans that only a learned format finds.
 LEARNED = "format"
 
-#: Characters of credentials; runs of at least MIN_RUN with a digit and a letter are candidates.
+#: Characters of credentials; runs as long as the shortest labelled value that hold a digit and another character are candidates.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-MIN_RUN = 16
+MIN_RUN = min(fewest for _, _, fewest in RULES.values())
 _SYMBOL = np.full(256, -1, dtype=np.int64)
 _SYMBOL[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 

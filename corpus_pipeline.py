@@ -17,7 +17,7 @@ from churnguard.workspace import materialize
 #: Documents with this toxicity or more are rejected.
 TOXIC = 0.5
 #: Column with a number of its own for every row: document ids can be null or repeat.
-ROW = "row_id"
+ROW = "pipeline_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +49,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all documents, with every credential in them replaced."""
+    """Keep all documents, with every credential in them replaced; a column n_chars, if there is one, follows the new text."""
     formats = secrets.learn_formats(secrets.labelled_credentials(docs))
     clean = secrets.redact_secrets(docs, formats)
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.withColumns({c: F.length("text").cast(docs.schema[c].dataType) for c in docs.columns if c == "n_chars"})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -261,6 +261,21 @@ def test_secret_rules_and_learned_formats(spark):
     assert clean[1].text == 'é [secret]" secret=token: abcdefghijklmnop [secret] [secret]' and clean[2].text is None
 
 
+def test_learned_format_finds_credentials_that_no_rule_knows(spark):
+    """Made-up 12-character keys: labelled by `token=` in some texts, standing alone in others."""
+    rng = random.Random(2)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["zq7-" + "".join(rng.choices(letters, k=8)) for _ in range(500)]
+    plain = ["".join(rng.choices(letters, k=12)) for _ in range(100)] + ["covid19vaccines", "item-2024-report", "internationally"]
+    texts = [f"token={k}" for k in keys[:300]] + [f"see {k} there" for k in keys[300:]] + [f"see {p} there" for p in plain]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    formats = secrets.learn_formats(secrets.labelled_credentials(docs))
+    assert len(formats["assign"].states) > 1
+    found = {i: [(s.kind, s.start, s.end) for s in r.spans] for i, r in by_id(secrets.find_secrets(docs, formats)).items()}
+    assert sum(found[i] == [(secrets.LEARNED, 4, 16)] for i in range(300, 500)) >= 180
+    assert not any(found[i] for i in range(500, len(texts)))
+
+
 def test_license_blocks_equal_a_plain_comparison(spark):
     lines = ["Released under the MIT License.", "Licensed under CC BY-NC 4.0", "the mit of license", "General Public License", None, ""]
     lines.append("\n\n".join(["Intro", licenses.TEMPLATES[9].text, "end"]))

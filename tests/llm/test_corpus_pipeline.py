@@ -41,3 +41,11 @@ def test_all_stages_run_on_the_documents_table(spark, small):
         assert r.offset == sequences.get(r.sequence_id, 0) and len(r.ids) == r.length
         sequences[r.sequence_id] = r.offset + r.length
     assert max(sequences.values()) <= 4096
+
+
+def test_secrets_are_redacted_with_or_without_a_length_column(spark):
+    # A made-up credential.
+    docs = spark.createDataFrame([(1, "a token=abcdefghij12 b"), (None, None)], DOCS)
+    assert kept(corpus_pipeline.redact_secrets(spark, docs, "")) == kept(spark.createDataFrame([(1, "a [secret] b"), (None, None)], DOCS))
+    counted = corpus_pipeline.redact_secrets(spark, docs.selectExpr("*", "CAST(22 AS INT) AS n_chars"), "")
+    assert {r.n_chars for r in counted.collect()} == {12, None} and dict(counted.dtypes)["n_chars"] == "int"
