@@ -1,11 +1,13 @@
-"""Toxicity of texts by learned insults and their context in the clause.
+"""Toxicity of texts by a weighted grammar of clauses.
 
-Insults, threats, targets (whom it is aimed at), negations and reported speech are looked up in the
-words of each clause. The cues around an insult decide what it counts for: "you idiot" is not "nobody
-is an idiot" or "he said idiot". An insult without any cue counts too, with a weight of its own.
+Every word of a clause is read as a symbol: target (whom it is aimed at), negation, reported speech,
+threat, insult, or other. Five small transducers, composed into one, read the symbols of a clause and
+rewrite insults that are quoted or denied. The state in which a clause ends says what it is: an aimed,
+bare, denied or quoted insult, a threat against someone, or nothing. So "you idiot" is not "nobody is
+an idiot" or "he said idiot". A text's score comes from the weights of its matched clauses.
 
 Insults are learned, as words and word beginnings (so that inflected forms match too), from a
-bounded sample of labelled texts; the weight of each context is fitted on other texts of that
+bounded sample of labelled texts; the weight of each kind of clause is fitted on other texts of that
 sample. Scoring then reads every text once, in whole.
 """
 
@@ -30,9 +32,12 @@ THREATS = "kill hurt destroy burn shoot stab töten umbringen zerstören tuer fr
 
 #: How many words a negation reaches forward.
 NEGATION_REACH = 3
+#: What words are to the grammar. The transducers turn insults into denied and quoted ones.
+OTHER, TARGET, NEGATION, REPORT, THREAT, INSULT, DENIED, QUOTED = range(8)
 #: Word beginnings of these many bytes can be insults; 0 stands for the whole word.
 BEGINNINGS = (4, 5, 6, 7, 8)
-CONTEXTS = ("plain", "targeted", "negated", "reported", "threat")
+#: Kinds of matched clauses.
+CLAUSES = ("bare", "aimed", "denied", "quoted", "threat")
 
 _CLAUSE_END = np.zeros(256, dtype=bool)
 _CLAUSE_END[[ord(c) for c in ".,;:!?()\n\"|"]] = True
@@ -40,7 +45,7 @@ _CLAUSE_END[[ord(c) for c in ".,;:!?()\n\"|"]] = True
 
 @dataclass
 class Grammar:
-    """Insult patterns (bytes of the beginning, fingerprint, weight) and the weight of each context."""
+    """Insult patterns (bytes of the beginning, fingerprint, weight) and the weight of each kind of clause."""
 
     sizes: np.ndarray
     codes: np.ndarray
@@ -53,7 +58,65 @@ def _word_set(text: str) -> np.ndarray:
     return np.unique(find_words(pa.array([text]), ALNUM).code)
 
 
-_CUES = {"target": _word_set(TARGETS), "negation": _word_set(NEGATIONS), "report": _word_set(REPORTS), "threat": _word_set(THREATS)}
+_CUES = {TARGET: _word_set(TARGETS), NEGATION: _word_set(NEGATIONS), REPORT: _word_set(REPORTS), THREAT: _word_set(THREATS)}
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """Next state and written symbol for each state (row) and read symbol (column); it starts in state 0."""
+
+    next: np.ndarray
+    out: np.ndarray
+
+    def then(self, other: Transducer) -> Transducer:
+        """One transducer for both, the other reading what this one writes. State: this one's * the other's number of states + the other's."""
+        n = len(other.next)
+        after = self.next[:, None, :] * n + other.next[:, self.out].transpose(1, 0, 2)
+        written = other.out[:, self.out].transpose(1, 0, 2)
+        return Transducer(after.reshape(-1, after.shape[2]), written.reshape(-1, after.shape[2]))
+
+
+def _transducer(states: int, moves: dict[int, int], rewrite: dict[int, int] | None = None, fading: bool = False) -> Transducer:
+    """Symbols in `moves` lead to a state, if it is a higher one; others keep the state, or lower it by one if it is `fading`.
+
+    In all states but 0, symbols are rewritten as `rewrite` says.
+    """
+    before = np.arange(states)[:, None]
+    after = np.repeat(np.maximum(before - fading, 0), QUOTED + 1, axis=1)
+    out = np.tile(np.arange(QUOTED + 1), (states, 1))
+    for symbol, state in moves.items():
+        after[:, symbol] = np.maximum(after[:, symbol], state)
+    for symbol, written in (rewrite or {}).items():
+        out[1:, symbol] = written
+    return Transducer(after, out)
+
+
+REPORTING = _transducer(2, {REPORT: 1}, {INSULT: QUOTED, THREAT: OTHER})
+NEGATING = _transducer(NEGATION_REACH + 1, {NEGATION: NEGATION_REACH}, {INSULT: DENIED, THREAT: OTHER}, fading=True)
+TARGETING = _transducer(2, {TARGET: 1})
+THREATENING = _transducer(2, {THREAT: 1})
+INSULTING = _transducer(4, {QUOTED: 1, DENIED: 2, INSULT: 3})
+CLAUSE = REPORTING.then(NEGATING).then(TARGETING).then(THREATENING).then(INSULTING)
+
+
+def read_clauses(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Run the composed transducer over all clauses side by side; clause i has symbols first[i] to first[i + 1].
+
+    Returns the last state of each clause and what was written for each symbol.
+    """
+    size = np.diff(first)
+    order = np.argsort(-size, kind="stable")
+    begin, ends = first[:-1][order], np.sort(size)
+    state, written = np.zeros(len(size), dtype=np.int64), np.empty_like(symbols)
+    for step in range(int(size.max(initial=0))):
+        going = len(size) - int(np.searchsorted(ends, step, side="right"))
+        at = begin[:going] + step
+        now, read = state[:going], symbols[at]
+        written[at] = CLAUSE.out[now, read]
+        state[:going] = CLAUSE.next[now, read]
+    last = np.empty_like(state)
+    last[order] = state
+    return last, written
 
 
 def _beginnings(raw: np.ndarray, words: Words) -> tuple[np.ndarray, dict[int, np.ndarray]]:
@@ -65,14 +128,8 @@ def _beginnings(raw: np.ndarray, words: Words) -> tuple[np.ndarray, dict[int, np
     return which, {0: distinct} | {k: by_size[k - 1] for k in BEGINNINGS if by_size}
 
 
-def clause_features(texts: pa.Array, grammar: Grammar) -> np.ndarray:
-    """Per text and context, the logarithm of one plus the summed weight of its matched clauses."""
-    raw, _ = text_buffer(texts)
-    words = find_words(texts, ALNUM)
-    n, size = len(words.code), len(texts)
-    if not n:
-        return np.zeros((size, len(CONTEXTS)))
-    which, codes = _beginnings(raw, words)
+def _insult_gains(codes: dict[int, np.ndarray], grammar: Grammar) -> np.ndarray:
+    """Weight of each distinct word as an insult, 0 for most."""
     gain = np.zeros(len(codes[0]))
     for k, own in codes.items():
         mine = grammar.sizes == k
@@ -80,23 +137,42 @@ def clause_features(texts: pa.Array, grammar: Grammar) -> np.ndarray:
             known, value = grammar.codes[mine], grammar.gains[mine]
             at = np.minimum(np.searchsorted(known, own), len(known) - 1)
             gain = np.maximum(gain, np.where(known[at] == own, value[at], 0.0))
-    gain = gain[which]
-    cue = {name: np.isin(codes[0], known)[which] for name, known in _CUES.items()}
-
-    row, at = words.row(), np.arange(n)
-    breaks = np.flatnonzero(_CLAUSE_END[raw])
-    clause = np.searchsorted(breaks, words.start) + row
-    begin = np.searchsorted(clause, clause)
-    end = np.searchsorted(clause, clause, side="right")
-    count = np.concatenate([[0], np.cumsum(cue["target"])])
-    targeted = count[end] > count[begin]
-    last = {name: np.maximum.accumulate(np.where(cue[name], at, -1)) for name in ("negation", "report")}
-    negated = last["negation"] >= np.maximum(begin, at - NEGATION_REACH)
-    reported = last["report"] >= begin
-
-    context = np.select([reported, negated, targeted], [3, 2, 1], 0)
-    total = np.bincount(row * len(CONTEXTS) + context, gain, size * len(CONTEXTS)).reshape(size, -1)
-    total[:, 4] = np.bincount(row, cue["threat"] & targeted & ~negated & ~reported, size)
+    return gain
+
+
+def clause_features(texts: pa.Array, grammar: Grammar) -> np.ndarray:
+    """Per text and kind of clause, the logarithm of one plus the summed weight of its matched clauses.
+
+    A clause weighs as much as its insults of the kind that decides what it is; a threat weighs 1.
+    """
+    raw, _ = text_buffer(texts)
+    words = find_words(texts, ALNUM)
+    total = np.zeros((len(texts), len(CLAUSES)))
+    if not len(words.code):
+        return total
+    which, codes = _beginnings(raw, words)
+    gain = _insult_gains(codes, grammar)
+    symbol = np.select([gain > 0, *(np.isin(codes[0], known) for known in _CUES.values())], [INSULT, *_CUES], OTHER)[which]
+
+    # Other words change nothing but how far a negation reaches, and clauses without insult or threat match nothing.
+    at, row = np.arange(len(which)), words.row()
+    clause = np.searchsorted(np.flatnonzero(_CLAUSE_END[raw]), words.start) + row
+    near = at - np.maximum.accumulate(np.where(symbol == NEGATION, at, -NEGATION_REACH - 1)) <= NEGATION_REACH
+    matching = np.isin(clause, clause[(symbol == INSULT) | (symbol == THREAT)])
+    read = np.flatnonzero(matching & (near | (symbol != OTHER)))
+    if not len(read):
+        return total
+    _, first, own = np.unique(clause[read], return_index=True, return_inverse=True)
+    last, written = read_clauses(symbol[read], np.append(first, len(read)))
+
+    rest, insult = np.divmod(last, len(INSULTING.next))
+    rest, threat = np.divmod(rest, len(THREATENING.next))
+    aimed = rest % len(TARGETING.next)
+    deciding = np.array([OTHER, QUOTED, DENIED, INSULT])[insult]
+    weight = np.bincount(own, gain[which[read]] * (written == deciding[own]), len(first))
+    kind = np.select([insult == 1, insult == 2, aimed == 1], [3, 2, 1], 0)
+    np.add.at(total, (row[read[first]], kind), weight)
+    np.add.at(total, (row[read[first]], 4), threat & aimed)
     return np.log1p(total)
 
 
@@ -161,7 +237,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01, steps: int = 50
 
 
 def learn_grammar(docs: DataFrame, labels: DataFrame, most: int = 12_000) -> Grammar:
-    """Learn insults from two thirds of a sample of at most `most` labelled texts, context weights from the rest."""
+    """Learn insults from two thirds of a sample of at most `most` labelled texts, clause weights from the rest."""
     sample = labelled_sample(docs.select("doc_id", "text"), labels, most)
     held_out = F.pmod(F.col("hash"), F.lit(3)) == 0
     grammar = learn_insults(sample.filter(~held_out))
@@ -169,11 +245,11 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, most: int = 12_000) -> Gra
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches, "text"):
             x = clause_features(rows["text"], grammar)
-            yield pa.RecordBatch.from_pydict({"toxic": rows["toxic"]} | dict(zip(CONTEXTS, x.T, strict=True)))
+            yield pa.RecordBatch.from_pydict({"toxic": rows["toxic"]} | dict(zip(CLAUSES, x.T, strict=True)))
 
-    schema = "toxic int, " + ", ".join(f"{c} double" for c in CONTEXTS)
+    schema = "toxic int, " + ", ".join(f"{c} double" for c in CLAUSES)
     seen = sample.filter(held_out).mapInArrow(features, schema).toPandas()
-    grammar.bias, grammar.weights = _logistic(seen[list(CONTEXTS)].to_numpy(dtype=float), seen["toxic"].to_numpy(dtype=float))
+    grammar.bias, grammar.weights = _logistic(seen[list(CLAUSES)].to_numpy(dtype=float), seen["toxic"].to_numpy(dtype=float))
     return grammar
 
 
