@@ -1,8 +1,9 @@
 """License notices in documents, found by an exact set-similarity join.
 
-Each text block (for short notices a line, or up to three neighbouring lines over which one may be
-wrapped; for full ones a paragraph) is compared with each template as a set of words; a block matches if it contains at least `threshold` of a
-template's words. Words are ordered by how many documents hold them, rarest first, and three
+Each text block is compared with each template as a set of words; it matches if it contains at least
+`threshold` of the template's words. A block is a paragraph for full notices. For short ones it is a
+line, or neighbouring lines over which one may be wrapped: as many as it has words, at most, and
+those between the first and the last hold no more words than the notice. Words are ordered by how many documents hold them, rarest first, and three
 filters keep the join small without losing a match:
 
 - prefix: a block that matches shares one of the template's few rarest words;
@@ -25,10 +26,6 @@ from pyspark.sql import functions as F
 from churnguard.llm.words import ALNUM, Words, find_words, row_groups, text_buffer
 
 
-#: Most lines over which a short notice may be wrapped.
-WRAPPED_LINES = 3
-
-
 class Template(NamedTuple):
     label: str
     text: str
@@ -94,6 +91,7 @@ class Matcher:
         self.rank = np.array([rank[c] for c in vocabulary.tolist()])
         self.templates = templates
         self.sets = [np.unique([rank[c] for c in _codes(t.text).tolist()]) for t in templates]
+        self.lines = [1 if t.paragraph else len(_codes(t.text)) for t in templates]
         self.needed = [int(np.ceil(round(threshold * len(s), 9))) for s in self.sets]
 
     def template_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -102,15 +100,18 @@ class Matcher:
         known = np.flatnonzero(self.codes[at] == words.code)
         return known, self.rank[at[known]]
 
-    def matches(self, known: np.ndarray, rank: np.ndarray, block: np.ndarray, paragraph: bool) -> list[tuple[int, int, int]]:
-        """(block, template, shared words) of all pairs that reach the threshold; `block` numbers each word's block."""
-        pairs = np.unique(block[known] * len(self.codes) + rank)
+    def matches(self, rank: np.ndarray, block: np.ndarray, paragraph: bool, width: int = 1) -> list[tuple[int, int, int]]:
+        """(block, template, shared words) of all pairs that reach the threshold; `block` numbers the block of each template word.
+
+        Only templates that may be wrapped over `width` lines take part.
+        """
+        pairs = np.unique(block * len(self.codes) + rank)
         blocks, tokens = np.divmod(pairs, len(self.codes))
         first = np.searchsorted(blocks, blocks)
         size = np.searchsorted(blocks, blocks, side="right") - first
         found = []
         for i, (template, members, needed) in enumerate(zip(self.templates, self.sets, self.needed, strict=True)):
-            if template.paragraph != paragraph:
+            if template.paragraph != paragraph or self.lines[i] < width:
                 continue
             prefix = members[: len(members) - needed + 1]
             place = np.searchsorted(prefix, tokens)
@@ -139,16 +140,26 @@ def _notices(matcher: Matcher, raw: np.ndarray, words: Words) -> Iterator[tuple[
     Wider blocks of lines are tried after narrower ones, and give only labels that their lines don't have yet.
     """
     known, rank = matcher.template_words(words)
-    paragraph = _blocks(raw, words, True)
-    line = _blocks(raw, words, False) + (WRAPPED_LINES - 1) * paragraph  # lines of two paragraphs are never neighbours
-    for whole, own, widest in ((False, line, WRAPPED_LINES), (True, paragraph, 1)):
+    most = max(matcher.lines, default=1)
+    paragraph, line = _blocks(raw, words, True), _blocks(raw, words, False)
+    line = np.cumsum(np.diff(line, prepend=-1) > 0) + most * paragraph  # without empty lines; those of two paragraphs are never neighbours
+    for whole, own, widest in ((False, line, most), (True, paragraph, 1)):
+        at, numbers = own[known], rank
+        if widest > 1:  # every block of lines lies in one of these, and few of them hold a notice
+            near = np.zeros(len(at), dtype=bool)
+            for shift in (0, widest):
+                wide = (at + shift) // (2 * widest)
+                near |= np.isin(wide, [b for b, _, _ in matcher.matches(rank, wide, whole)])
+            at, numbers = at[near], rank[near]
         labelled: set[tuple[str, int]] = set()
-        for width in range(1, widest + 1):
+        for width in range(1, widest + 1 if len(at) else 1):
             best: dict[tuple[int, int], tuple[int, int]] = {}
             for shift in range(width):
-                block = (own + shift) // width
-                for b, template, shared in matcher.matches(known, rank, block, whole):
-                    low, high = np.searchsorted(block, [b, b + 1]).tolist()
+                for b, template, shared in matcher.matches(numbers, (at + shift) // width, whole, width):
+                    low, high = np.searchsorted(own, [b * width - shift, (b + 1) * width - shift]).tolist()
+                    inner = np.searchsorted(own, own[high - 1]) - np.searchsorted(own, own[low], side="right")
+                    if inner > matcher.lines[template]:
+                        continue
                     if not labelled.intersection((matcher.templates[template].label, k) for k in range(own[low], own[high - 1] + 1)):
                         best[low, high] = max(best.get((low, high), (0, 0)), (shared, -template))
             for (low, high), (shared, template) in sorted(best.items(), key=lambda x: (-x[1][0], x[0])):
@@ -193,7 +204,7 @@ def scan_licenses(
     template found in a block, 0 for none), blocks (label, first_word, last_word, share). A block is
     given to the template that shares most words with it.
 
-    A null or empty text has no words and an empty result. Every row is scanned by itself, so
+    A null or empty text has no words and an empty result, an empty table gives an empty one. Every row is scanned by itself, so
     repeated rows and null ids give a row each. Other columns are ignored.
     """
     matcher = Matcher(templates, template_word_frequency(docs, templates, text_column), threshold)

@@ -177,14 +177,16 @@ def clause_features(texts: pa.Array, grammar: Grammar) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """Texts with their label, at most `most` of them, chosen by the hash of the id; equal texts count once.
+    """Texts with their label, at most `most` of them, chosen by the hash of the id.
+
+    Equal texts count once, as toxic if any of their labels says so.
 
     `labels` has doc_id and toxic (0 or 1); rows with a null in either are left out.
     """
     known = labels.select(F.col("doc_id").alias("labelled_id"), F.col("toxic").cast("int").alias("toxic")).dropna()
     chosen = known.orderBy(F.xxhash64("labelled_id"), "labelled_id", "toxic").limit(most)
     texts = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", "toxic", F.xxhash64("text").alias("hash"))
-    return texts.dropDuplicates(["hash"])
+    return texts.groupBy("hash").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
 
 
 def learn_insults(sample: DataFrame, fewest: int = 3, evidence: float = 10.0) -> Grammar:

@@ -293,6 +293,17 @@ def test_short_license_notices_may_be_wrapped(spark):
     assert [(b.first_word, b.last_word, b.share) for b in found[0].blocks] == [(1, 7, 1.0)] and len(found[5].blocks) == 2
 
 
+def test_short_license_notices_may_have_a_word_on_each_line(spark):
+    notice = licenses.TEMPLATES[4].text.replace("-", " ").replace(".", " ").split()
+    texts = ["Licensed\nunder\nCC BY-NC\n4.0", "\n".join(notice), " # intro\n # " + "\n #\n # ".join(notice), "\n".join([*notice[:3], "x", *notice[3:]])]
+    texts += ["\n\n".join(notice), "word " * 200_000 + "\n" + "\n".join(notice)]
+    texts += ["Komm mit.\nEiner von den sieben Zwergen war da.\nLicensed under the Apache License, Version 2.0"]
+    table = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)] * 2, "doc_id bigint, text string, n_words string").coalesce(1)
+    found = licenses.scan_licenses(table).collect()
+    assert [r.labels for r in sorted(found, key=lambda r: r.doc_id)[::2]] == ["cc-by-nc", "cc-by-nc", "cc-by-nc", "", "", "cc-by-nc", "apache"]
+    assert len(found) == 2 * len(texts) and licenses.scan_licenses(table.limit(0)).count() == 0
+
+
 def test_toxicity_is_learned_from_labels(spark):
     # Made-up texts: an invented insult with changing endings marks the toxic ones.
     rng = random.Random(8)
