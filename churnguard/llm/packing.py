@@ -22,6 +22,7 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from functools import lru_cache
+from threading import Timer
 from typing import NamedTuple
 
 import numpy as np
@@ -31,11 +32,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnguard.llm.words import SPACED, find_words, row_groups, text_buffer
+from churnguard.llm.words import SPACED, find_words, return_memory, row_groups, text_buffer
 from churnguard.workspace import materialize
 
 #: Words whose ids a worker remembers; beyond it the memory starts anew.
 WORDS_REMEMBERED = 1_500_000
+#: Seconds without a task after which a worker drops its encoder.
+IDLE_SECONDS = 3.0
 #: Words encoded in one call.
 WORDS_AT_ONCE = 4096
 
@@ -187,6 +190,30 @@ def worker_encoder(tokenizer_json: str) -> WordIds:
     return WordIds(tokenizer_json)
 
 
+def _drop_encoder() -> None:
+    worker_encoder.cache_clear()
+    return_memory()
+
+
+class EncoderLease:
+    """Use of the worker's encoder by one task. Some time after the last task the encoder goes, since the worker may live on for other work."""
+
+    _end: Timer | None = None
+
+    def __init__(self, tokenizer_json: str) -> None:
+        self._tokenizer_json = tokenizer_json
+
+    def __enter__(self) -> WordIds:
+        if EncoderLease._end:
+            EncoderLease._end.cancel()
+        return worker_encoder(self._tokenizer_json)
+
+    def __exit__(self, *_: object) -> None:
+        EncoderLease._end = Timer(IDLE_SECONDS, _drop_encoder)
+        EncoderLease._end.daemon = True
+        EncoderLease._end.start()
+
+
 def _cut(ids: np.ndarray, first: np.ndarray, capacity: int, end_id: int) -> tuple[np.ndarray, ...]:
     """Append the end id to every text and cut it: all ids, and per piece its text, number, start and length."""
     n = len(first) - 1
@@ -219,25 +246,26 @@ def tokenized_pieces(
     shared = spark.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, seen = worker_encoder(shared.value), np.zeros(capacity + 1, dtype=np.int64)
+        seen = np.zeros(capacity + 1, dtype=np.int64)
         task = TaskContext.get().partitionId()
-        for rows in row_groups(batches, "text"):
-            ids, text, number, start, length = _cut(*encode(rows["text"]), capacity, end_id)
-            ends = np.cumsum(length)
-            data = memoryview(ids.astype("<u4").tobytes())
-            crc = [zlib.crc32(data[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), length.tolist(), strict=True)]
-            columns = {
-                "doc_id": rows["doc_id"].take(pa.array(text)),
-                "piece": pa.array(number, pa.int32()),
-                "start": pa.array(start, pa.int64()),
-                "length": pa.array(length, pa.int64()),
-                "ids_crc32": pa.array(crc, pa.int64()),
-                "task": pa.array(np.full(len(text), task), pa.int32()),
-                "rank": pa.array(_ranks(length, seen), pa.int64()),
-            }
-            if keep_ids:
-                columns["ids"] = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_pydict(columns)
+        with EncoderLease(shared.value) as encode:
+            for rows in row_groups(batches, "text"):
+                ids, text, number, start, length = _cut(*encode(rows["text"]), capacity, end_id)
+                ends = np.cumsum(length)
+                data = memoryview(ids.astype("<u4").tobytes())
+                crc = [zlib.crc32(data[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), length.tolist(), strict=True)]
+                columns = {
+                    "doc_id": rows["doc_id"].take(pa.array(text)),
+                    "piece": pa.array(number, pa.int32()),
+                    "start": pa.array(start, pa.int64()),
+                    "length": pa.array(length, pa.int64()),
+                    "ids_crc32": pa.array(crc, pa.int64()),
+                    "task": pa.array(np.full(len(text), task), pa.int32()),
+                    "rank": pa.array(_ranks(length, seen), pa.int64()),
+                }
+                if keep_ids:
+                    columns["ids"] = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_pydict(columns)
 
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, task int, rank bigint"
     narrow = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))

@@ -7,6 +7,7 @@ proportion to its number of words, not to its bytes times the width of the arith
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -181,8 +182,19 @@ def windows(words: Words, size: int, seed: int = 1) -> np.ndarray:
     return mix(out)
 
 
+def return_memory() -> None:
+    """Give memory that this process has freed back to the machine: Spark keeps its Python workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def row_groups(batches: Iterator[pa.RecordBatch], column: str, most: int = GROUP_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into groups of rows holding about `most` bytes of text each."""
+    """Cut Arrow batches into groups of rows holding about `most` bytes of text each.
+
+    Once all are read, memory freed since is returned.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -192,3 +204,5 @@ def row_groups(batches: Iterator[pa.RecordBatch], column: str, most: int = GROUP
             to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + most, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+        del batch
+    return_memory()

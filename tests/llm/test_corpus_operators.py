@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -245,6 +246,18 @@ def test_packing_round_trip(docs, no_docs, texts):
     assert packing.pack_documents(no_docs, tokenizer_json).count() == 0
 
 
+def test_idle_workers_drop_their_encoder(monkeypatch):
+    monkeypatch.setattr(packing, "IDLE_SECONDS", 0.2)
+    text = queries.tokenizer_text()
+    with packing.EncoderLease(text) as first:
+        pass
+    with packing.EncoderLease(text) as second:
+        time.sleep(0.4)
+        assert first is second and packing.worker_encoder.cache_info().currsize == 1
+    time.sleep(0.6)
+    assert packing.worker_encoder.cache_info().currsize == 0
+
+
 def test_secret_rules_and_learned_formats(spark):
     # Made-up credentials; none was ever in use.
     rng = random.Random(3)
