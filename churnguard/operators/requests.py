@@ -37,21 +37,20 @@ def body_reason(body: Column, required: Sequence[str] = presets.REQUIRED_BODY_FI
     for bodies with the characters that call for them. A required field must be
     present as a key; a JSON null counts.
     """
-    trimmed = F.trim(body, F.lit(" \t\n\r\f\u000b"))
-    keys = F.json_object_keys(body)
+    blank = F.lit(" \t\n\r\f\u000b")
+    opens = body.startswith("{") | F.ltrim(body, blank).startswith("{")
+    closes = body.endswith("}") | F.rtrim(body, blank).endswith("}")
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
     quoted = F.regexp_replace(body, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "").contains("'")
     whole = F.coalesce(followed & (~body.contains("]") | alone) & (~body.contains("'") | ~quoted), F.lit(False))
-    is_object = keys.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}") & whole
-    has_all = F.lit(True)
-    for f in required:
-        has_all = has_all & F.array_contains(keys, F.lit(f))
+    # The keys are named once, since every mention would parse the body again; without keys the result is null.
+    absent = F.array_except(F.array(*map(F.lit, required)).cast("array<string>"), F.json_object_keys(body))
+    has_all = F.elt(F.least(F.array_size(absent), F.lit(1)) + 1, F.lit("ok"), F.lit("missing_field"))
     return (
-        F.when(body.isNull() | (trimmed == ""), "empty")
-        .when(~is_object, "not_json")
-        .when(~has_all, "missing_field")
-        .otherwise("ok")
+        F.when(body.isNull() | (~opens & (F.trim(body, blank) == "")), "empty")
+        .when(~(opens & closes & whole), "not_json")
+        .otherwise(F.coalesce(has_all, F.lit("not_json")))
     )
 
 
@@ -66,10 +65,11 @@ def validated(df: DataFrame, body: str = "body") -> DataFrame:
 
 
 def parsed_fields(df: DataFrame, body: str = "body", schema: T.StructType = presets.BODY_SCHEMA) -> DataFrame:
-    """Add the body's fields as top-level columns (body customerID as body_customerID)."""
-    parsed = parse_body(F.col(body), schema)
-    cols = {}
-    for f in schema.fields:
-        name = "body_customerID" if f.name == presets.CUSTOMER else f.name
-        cols[name] = parsed.getField(f.name)
-    return df.withColumns(cols)
+    """Add the body's fields as top-level columns (body customerID as body_customerID).
+
+    The body is parsed in a step of its own: fields taken straight from the parser
+    would each parse it again.
+    """
+    names = {f.name: "body_customerID" if f.name == presets.CUSTOMER else f.name for f in schema.fields}
+    parsed = df.withColumn("_parsed", parse_body(F.col(body), schema))
+    return parsed.withColumns({name: F.col("_parsed").getField(f) for f, name in names.items()}).drop("_parsed")

@@ -16,7 +16,7 @@ each request_id exactly once in the result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,23 +37,40 @@ def registry_state(versions: DataFrame, codes: DataFrame, model_name: str = pres
     return scoring.load_models(scoring.effective_intervals(versions, model_name), codes)
 
 
-def score_valid_requests(valid: DataFrame, state: scoring.Models, at: str = "received_at", attach_in_effect: bool = True) -> DataFrame:
+def score_valid_requests(
+    valid: DataFrame, state: scoring.Models, at: str = "received_at", attach_in_effect: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
     """Score parsed valid messages. With attach_in_effect, each row uses the version
-    in effect at `at`; otherwise `state` is one version applied to every row."""
+    in effect at `at`; otherwise `state` is one version applied to every row.
+    `keep` names further columns to keep."""
     rows = requests.parsed_fields(valid)
     if attach_in_effect:
         rows = scoring.attach_model_in_effect(rows, state, at)
     scored = scoring.score_raw(
-        rows, None if attach_in_effect else state, keep=("request_id", "received_at", "sent_at", "client", "body_customerID")
+        rows, None if attach_in_effect else state, keep=("request_id", "received_at", "sent_at", "client", "body_customerID", *keep)
     )
-    return scored.withColumnRenamed("body_customerID", "customerID").select(*SCORE_COLUMNS)
+    return scored.withColumnRenamed("body_customerID", "customerID").select(*SCORE_COLUMNS, *keep)
+
+
+def judge_requests(raw: DataFrame, state: scoring.Models) -> DataFrame:
+    """Every stored message with its scores, or with the reason and body if it is invalid.
+
+    Bodies are most of the log. Valid ones are left behind here, before copies are
+    dropped, so that they are neither shuffled nor cached.
+    """
+    checked = requests.validated(raw).withColumn("rejected", F.when(~F.col("valid"), F.col("body")))
+    return score_valid_requests(checked.withColumn("body", F.when(F.col("valid"), F.col("body"))), state, keep=("valid", "reason", "rejected"))
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Judged messages as (scores of valid ones, quarantined ones)."""
+    quarantined = judged.where(~F.col("valid")).select("request_id", "received_at", "reason", F.col("rejected").alias("body"))
+    return judged.where(F.col("valid")).select(*SCORE_COLUMNS), quarantined
 
 
 def score_requests_batch(raw: DataFrame, state: scoring.Models) -> tuple[DataFrame, DataFrame]:
     """Batch form of the stream: (scores of valid distinct messages, quarantined messages)."""
-    checked = requests.validated(requests.dedupe(raw))
-    quarantined = checked.where(~F.col("valid")).select("request_id", "received_at", "reason", "body")
-    return score_valid_requests(checked.where(F.col("valid")), state), quarantined
+    return split_judged(requests.dedupe(judge_requests(raw, state)))
 
 
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -91,19 +108,18 @@ def start_scoring_stream(
     seen = f"{scores_path}_seen"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = requests.validated(unseen(batch, batch_id, seen)).persist()
+        versions, codes = load_registry()
+        judged = judge_requests(batch, registry_state(versions, codes, model_name))
+        fresh = unseen(batch, batch_id, seen, judged).persist()
         try:
-            versions, codes = load_registry()
-            state = registry_state(versions, codes, model_name)
-            bad = checked.where(~F.col("valid")).select("request_id", "received_at", "reason", "body")
+            good, bad = split_judged(fresh)
             write_batch_partition(bad, quarantine_path, batch_id)
-            good = score_valid_requests(checked.where(F.col("valid")), state)
             write_batch_partition(good, scores_path, batch_id)
             if after_batch:
                 after_batch(good.sparkSession.read.parquet(f"{scores_path}/batch_id={batch_id}"), batch_id)
-            mark_seen(checked, batch_id, seen)
+            mark_seen(fresh, batch_id, seen)
         finally:
-            checked.unpersist()
+            fresh.unpersist()
 
     writer = request_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(each_batch).option(
         "checkpointLocation", checkpoint

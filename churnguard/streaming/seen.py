@@ -38,9 +38,12 @@ def read_days(spark: SparkSession, path: str, days: Collection[dt.date], schema:
     return spark.read.schema(schema).option("basePath", path).parquet(*found)
 
 
-def unseen(batch: DataFrame, batch_id: int, index: str) -> DataFrame:
-    """The batch's distinct messages that no earlier batch has taken."""
-    distinct = requests.dedupe(batch)
+def unseen(batch: DataFrame, batch_id: int, index: str, derived: DataFrame | None = None) -> DataFrame:
+    """The batch's distinct messages that no earlier batch has taken.
+
+    `derived` may hold what was made of each message (with its request_id), to be returned instead.
+    """
+    distinct = requests.dedupe(batch if derived is None else derived)
     if not batch_id:
         return distinct
     touched = batch.selectExpr(*_PLACE).groupBy("day").agg(F.collect_set("part").alias("parts")).collect()

@@ -3,9 +3,10 @@ filters and column pruning reaching the Parquet scan."""
 
 from __future__ import annotations
 
-from churnguard.operators import drift, scoring, split
+from churnguard.operators import drift, requests, scoring, split
 from churnguard.plans import drift as drift_jobs
 from churnguard.plans.common import latest_state, table
+from churnguard.streaming.scoring import score_valid_requests
 
 
 def _plan(df) -> str:
@@ -38,6 +39,12 @@ def test_scoring_is_one_projection_without_shuffle_or_udf(spark, small):
     assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
 
 
+def test_a_message_is_parsed_once_for_all_its_fields(spark, small):
+    log, state = table(spark, small, "score_requests"), latest_state(spark, small)
+    valid = score_valid_requests(requests.validated(log).where("valid"), state, attach_in_effect=False)
+    assert _plan(valid).count("from_json(") == 1
+
+
 def test_split_orders_only_the_cut_bucket(spark, small):
     sided = split.exact_split(table(spark, small, "churn_base"), "record_id")
     plan = _plan(sided)

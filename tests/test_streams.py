@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnguard.operators.requests import body_reason
 from churnguard.plans.common import table
-from churnguard.streaming.scoring import read_batches, registry_state, score_requests_batch, start_scoring_stream
+from churnguard.streaming.scoring import judge_requests, read_batches, registry_state, score_requests_batch, start_scoring_stream
 
 
 def _run(spark, source, load, work):
@@ -88,3 +88,14 @@ def test_only_one_whole_json_object_is_a_message(spark):
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     found = rows.select("i", body_reason(F.col("body"), required=["a"]).alias("r")).orderBy("i").collect()
     assert [r.r for r in found] == ["ok", *["not_json"] * 6, "empty", "empty"]
+
+
+def test_only_invalid_messages_keep_their_bodies(spark, small):
+    # Made-up bodies: a good one with a number of the wrong type, one without its required fields, and a damaged one.
+    bodies = ['{"tenure": 3, "MonthlyCharges": 20.5, "SeniorCitizen": "x", "customerID": "c1"}', '{"tenure": 3}', '{"tenure": 3']
+    log = table(spark, small, "score_requests").limit(1).drop("request_id", "body")
+    raw = log.crossJoin(spark.createDataFrame(list(enumerate(bodies)), "request_id bigint, body string"))
+    judged = judge_requests(raw, registry_state(table(spark, small, "model_versions"), table(spark, small, "model_codes")))
+    found = judged.select("request_id", "reason", "rejected", "customerID").orderBy("request_id").collect()
+    assert "body" not in judged.columns
+    assert [tuple(r) for r in found] == [(0, "ok", None, "c1"), (1, "missing_field", bodies[1], None), (2, "not_json", bodies[2], None)]
