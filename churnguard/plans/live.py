@@ -159,42 +159,75 @@ def live_accuracy_daily(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- skew between training and serving
 
 
+#: Customers with more training records than this have their values looked up instead of every record compared.
+MOST_RECORDS = 16
+
+
 def _comparable(df: DataFrame) -> dict[str, str]:
-    """SQL text of each feature such that equal values have equal text: numbers as doubles, NaN as null."""
+    """SQL of each feature such that values count as equal when they are: numbers as doubles, NaN as null."""
     types = dict(df.dtypes)
     out = {}
     for f in presets.FEATURES:
         if f in presets.STRING_FEATURES:
             out[f] = q(f)
         else:
-            number = parse_decimal_sql(q(f)) if types[f] == "string" else nan_to_null_sql(f"CAST({q(f)} AS DOUBLE)")
-            out[f] = f"CAST({number} + 0D AS STRING)"  # adding 0 turns -0 into 0
+            out[f] = parse_decimal_sql(q(f)) if types[f] == "string" else nan_to_null_sql(f"CAST({q(f)} AS DOUBLE)")
     return out
 
 
-def feature_skew(served: DataFrame, training: DataFrame, customer: str = "body_customerID") -> DataFrame:
-    """Per feature, how many requests carry a value that none of the customer's training records has.
+def _skew_by_record(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """Compare each message with each of its customer's records: feature, _all, _other.
+
+    What is left of a comparison is one bit per feature, set if the values differ. A
+    message differs where all its comparisons do, however often it or a record is stored.
+    """
+    differs = " | ".join(f"shiftleft(CAST(NOT (s.{q(f)} <=> k.{q(f)}) AS INT), {i})" for i, f in enumerate(presets.FEATURES))
+    pairs = asked.alias("s").join(known.alias("k"), "_customer").selectExpr("_message", f"{differs} AS _bits")
+    messages = pairs.groupBy("_message").agg(F.bit_and("_bits").alias("_bits"))
+    totals = messages.selectExpr("count(*) AS _all", *[f"count_if(getbit(_bits, {i}) = 1) AS _{i}" for i in range(len(presets.FEATURES))])
+    entries = ", ".join(f"named_struct('feature', {text(f)}, '_all', _all, '_other', _{i})" for i, f in enumerate(presets.FEATURES))
+    return totals.selectExpr(f"inline(array({entries}))")
+
+
+def _skew_by_value(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """The same for customers with very many records: feature, _all, _other.
 
-    Both sides are reduced to distinct (customer, feature, value) before they
-    meet, so a customer with very many requests or records is no hot key.
+    Both sides are reduced to distinct (customer, feature, value) before they meet,
+    so that messages aren't multiplied by records.
     """
-    def values(df: DataFrame, key: str) -> DataFrame:
-        entries = ", ".join(f"named_struct('feature', {text(f)}, 'value', {v})" for f, v in _comparable(df).items())
-        long = df.where(F.col(key).isNotNull()).selectExpr(f"{q(key)} AS _customer", f"inline(array({entries}))")
-        return long.groupBy("_customer", "feature", "value").agg(F.count(F.lit(1)).alias("_n"))
+    def values(df: DataFrame) -> DataFrame:
+        # Adding 0 turns -0 into 0.
+        same_text = {f: q(f) if f in presets.STRING_FEATURES else f"CAST({q(f)} + 0D AS STRING)" for f in presets.FEATURES}
+        entries = ", ".join(f"named_struct('feature', {text(f)}, 'value', {v})" for f, v in same_text.items())
+        return df.selectExpr("_customer", f"inline(array({entries}))").groupBy("_customer", "feature", "value").agg(F.count(F.lit(1)).alias("_n"))
 
-    known = materialize(values(training, presets.CUSTOMER).drop("_n"))
-    asked = values(served, customer).join(known.select("_customer").distinct(), "_customer", "left_semi").alias("s")
     same = F.expr("s._customer = k._customer AND s.feature = k.feature AND s.value <=> k.value")
-    met = asked.join(known.withColumn("_same", F.lit(True)).alias("k"), same, "left")
-    counts = met.groupBy("s.feature").agg(F.sum("_n").alias("_all"), F.sum(F.expr("CASE WHEN _same IS NULL THEN _n END")).alias("_other"))
-    listed = served.sparkSession.createDataFrame([(f,) for f in presets.FEATURES], "feature string")
-    return listed.join(counts, "feature", "left").selectExpr(
-        "feature", "coalesce(_all, 0L) AS n", "coalesce(_other, 0L) AS n_differ",
-        "CAST(coalesce(_other, 0L) AS DOUBLE) / _all AS share",
-    )
+    listed = values(known).drop("_n").withColumn("_same", F.lit(True))
+    met = values(requests.dedupe(asked, "_message")).alias("s").join(listed.alias("k"), same, "left")
+    return met.groupBy("s.feature").agg(F.sum("_n").alias("_all"), F.sum(F.expr("CASE WHEN _same IS NULL THEN _n ELSE 0 END")).alias("_other"))
+
+
+def feature_skew(served: DataFrame, training: DataFrame, customer: str = "body_customerID", message: str = "request_id") -> DataFrame:
+    """Per feature, how many messages carry a value that none of the customer's training records has.
+
+    `served` may hold copies of a message; they count once.
+    """
+    def values(df: DataFrame, key: str, *more: str) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).selectExpr(f"{q(key)} AS _customer", *more, *[f"{v} AS {q(f)}" for f, v in _comparable(df).items()])
+
+    asked, known = values(served, customer, f"{q(message)} AS _message"), values(training, presets.CUSTOMER)
+    many = materialize(known.groupBy("_customer").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > MOST_RECORDS).select("_customer"))
+    if many.isEmpty():
+        counts = _skew_by_record(asked, known)
+    else:
+        counts = _skew_by_record(asked, known.join(many, "_customer", "left_anti")).unionByName(
+            _skew_by_value(asked.join(many, "_customer", "left_semi"), known.join(many, "_customer", "left_semi"))
+        )
+    sums = counts.groupBy("feature").agg(F.sum("_all").alias("n"), F.sum("_other").alias("n_differ"))
+    return sums.selectExpr("feature", "n", "n_differ", "CAST(n_differ AS DOUBLE) / nullif(n, 0L) AS share")
 
 
 def training_serving_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Features that callers send differently from the same customers' training records."""
-    return feature_skew(requests.parsed_fields(_valid_requests(spark, folder)), table(spark, folder, "churn_base"))
+    valid = requests.validated(table(spark, folder, "score_requests")).where("valid")
+    return feature_skew(requests.parsed_fields(valid), table(spark, folder, "churn_base"))

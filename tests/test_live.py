@@ -5,7 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from churnguard import presets
 from churnguard.operators import perturb
+from churnguard.plans import live
 from churnguard.plans.live import log_checks, read_checks
 from churnguard.streaming import customers
 
@@ -41,3 +46,29 @@ def test_large_domains_are_redrawn_like_small_ones(spark, monkeypatch):
     monkeypatch.setattr(perturb, "ARRAY_DOMAIN_LIMIT", 10)
     large = perturb.perturb_categorical(rows, ["text"], "id").collect()
     assert sorted(map(tuple, small)) == sorted(map(tuple, large)) != sorted(map(tuple, rows.collect()))
+
+
+@pytest.mark.parametrize("most", [16, 1, 0])
+def test_skew_counts_each_message_once_against_all_records(spark, monkeypatch, most):
+    monkeypatch.setattr(live, "MOST_RECORDS", most)
+
+    def table(rows, key):
+        given = spark.createDataFrame(rows, f"{key}, Contract string, MonthlyCharges double, TotalCharges string, tenure int")
+        types = {f.name: f.dataType for f in presets.EXTRACT_SCHEMA.fields}
+        return given.withColumns({f: F.lit(None).cast(types[f]) for f in presets.FEATURES if f not in given.columns})
+
+    nan = float("nan")
+    training = table([("a", "One year", 0.0, "5", 1), ("a", "Two year", nan, "x", 2), ("a", "Two year", nan, "x", 2), ("b", None, 7.5, "1e1", 3)], "customerID string")
+    served = [
+        (1, "a", "One year", -0.0, "5.0", 2),  # every value stands in one of the records
+        (2, "a", "one year", None, " ", 3),
+        (3, "b", "", 7.5, "10", 3),
+        (4, "nobody", None, 1.0, "1", 1),
+        (5, None, None, 1.0, "1", 1),
+    ]
+    skew = live.feature_skew(table([*served, *served[1:3]], "request_id bigint, body_customerID string"), training)
+    found = {r["feature"]: tuple(r)[1:] for r in skew.collect()}
+    differ = {"Contract": 2, "tenure": 1}
+    assert found == {f: (3, differ.get(f, 0), differ.get(f, 0) / 3) for f in presets.FEATURES}
+    empty = live.feature_skew(table([], "request_id bigint, body_customerID string"), training).collect()
+    assert sorted(map(tuple, empty)) == sorted((f, 0, 0, None) for f in presets.FEATURES)
